@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import checkpoint_root
+from kestrel.operators.materialize import materialize
 
 
 def edges(links: DataFrame, head: str = "hero_id", listed: str = "linked") -> DataFrame:
@@ -85,7 +85,6 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     out-list by sqrt(2m), so the path join stays near-linear even around hub nodes.
     """
     und = undirected_edges(links)
-    und.persist(StorageLevel.MEMORY_AND_DISK)
     ends = und.select(F.col("a").alias("node")).unionByName(und.select(F.col("b").alias("node")))
     deg = ends.groupBy("node").agg(F.count(F.lit(1)).alias("d"))
     with_deg = (
@@ -105,10 +104,9 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     return members.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and truncate its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _cut(df: DataFrame, label: str) -> DataFrame:
+    """Materialise ``df`` as a table in the shared checkpoint folder, cutting its plan."""
+    return materialize(df, label)[0]
 
 
 @dataclass
@@ -143,14 +141,17 @@ def breadth_first_search(wedges: DataFrame, start: int, bound: int, target: int
     while not reached_target and r < bound:
         r += 1
         expanded = frontier.join(adj, frontier["node"] == adj["src"]).select("dst", "w")
-        fresh = _cut(expanded.select(F.col("dst").alias("node")).distinct().join(visited, "node", "left_anti"))
         hit = (F.col("node") == F.lit(target)) if target is not None else F.lit(False)
-        stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max(hit).alias("hit")).first()
+        fresh, stats = materialize(
+            expanded.select(F.col("dst").alias("node")).distinct().join(visited, "node", "left_anti"),
+            "search-frontier",
+            {"n": F.count(F.lit(1)), "hit": F.max(hit)},
+        )
         result.rounds = r
-        if stats["n"] == 0:
+        if not stats.get("n"):
             break
         levels.append(fresh.select("node", F.lit(r).alias("distance")))
-        if stats["hit"]:
+        if stats.get("hit"):
             reached_target = True
             result.distance = r
             into = expanded.where(F.col("dst") == F.lit(target)).agg(F.sum("w")).first()[0]
@@ -158,6 +159,7 @@ def breadth_first_search(wedges: DataFrame, start: int, bound: int, target: int
             break
         visited = visited.unionByName(fresh)
         frontier = fresh
+    adj.unpersist()
     distances = levels[0]
     for level in levels[1:]:
         distances = distances.unionByName(level)
@@ -189,7 +191,7 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     both = und.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         und.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = _cut(nodes(links).select("node", F.col("node").alias("label")))
+    labels = _cut(nodes(links).select("node", F.col("node").alias("label")), "component-labels")
     for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
         lowest = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
@@ -198,10 +200,14 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
             .join(lowest.alias("l"), F.col("n.label") == F.col("l.node"), "left")
             .select(F.col("n.node").alias("node"), F.least(F.col("n.label"), F.coalesce(F.col("l.label"), F.col("n.label"))).alias("label"))
         )
-        updated = _cut(jumped)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).count()
-        labels = updated
-        if changed == 0:
+        compared = jumped.join(labels.withColumnRenamed("label", "_old"), "node")
+        updated, stats = materialize(
+            compared.select("node", "label", "_old"),
+            "component-labels",
+            {"changed": F.count(F.when(F.col("label") != F.col("_old"), 1))},
+        )
+        labels = updated.select("node", "label")
+        if not stats.get("changed"):
             break
     both.unpersist()
     return labels.select("node", F.col("label").alias("component"))
@@ -211,45 +217,50 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
     """``(node, rank)``: PageRank with multiplicity-weighted links; the rank of nodes without
     out-links is spread evenly over all nodes. Ranks are positive and sum to 1.
 
-    Power iteration until the largest relative change of any rank is below ``tol``. Each
-    iteration's state is checkpointed (it feeds both sides of the next join, so an
-    uncut plan would double per iteration); the dangling mass and the largest change are
-    the only values collected.
+    Power iteration until the largest relative change of any rank in one step is below
+    ``tol`` (the remaining error is then of the same order). Each step's state is written
+    as a table (it feeds both sides of the next join, so an uncut plan would double per
+    step); the dangling mass for the next step and the largest change are observed during
+    that write and are the only values collected.
     """
     spark = links.sparkSession
     w = weighted_edges(links)
     outs = w.groupBy("src").agg(F.sum("w").alias("_out"))
     probs = w.join(outs, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
     probs = probs.persist(StorageLevel.MEMORY_AND_DISK)
-    all_nodes = nodes(links)
-    n_nodes = all_nodes.count()
-    if n_nodes == 0:
-        return spark.createDataFrame([], "node bigint, rank double")
     has_out = outs.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    state = _cut(
-        all_nodes.join(has_out, "node", "left").select(
-            "node", F.col("_has_out").isNull().alias("dangling"), F.lit(1.0 / n_nodes).alias("rank")
-        )
+    state, stats = materialize(
+        nodes(links).join(has_out, "node", "left").select("node", F.col("_has_out").isNull().alias("dangling")),
+        "pagerank-nodes",
+        {"n": F.count(F.lit(1)), "dangling": F.count(F.when(F.col("dangling"), 1))},
     )
-    dangling_mass = state.agg(F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()[0]
+    n_nodes = stats.get("n") or 0
+    if n_nodes == 0:
+        probs.unpersist()
+        return spark.createDataFrame([], "node bigint, rank double")
+    state = state.withColumn("rank", F.lit(1.0 / n_nodes))
+    dangling_mass = (stats.get("dangling") or 0) / n_nodes
     base = (1.0 - damping) / n_nodes
     for _ in range(max_iter):
-        contrib = probs.join(state.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("_c")
+        # One shuffle per step: each node's own row (flag, previous rank) and the rank its
+        # in-links carry meet in a single aggregation.
+        carried = probs.join(state.select(F.col("node").alias("src"), "rank"), "src").select(
+            F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("dangling"),
+            F.lit(None).cast("double").alias("_prev"), (F.col("rank") * F.col("p")).alias("_c"),
+        )
+        own = state.select("node", "dangling", F.col("rank").alias("_prev"), F.lit(0.0).alias("_c"))
+        summed = own.unionByName(carried).groupBy("node").agg(
+            F.max("dangling").alias("dangling"), F.max("_prev").alias("_prev"), F.sum("_c").alias("_c")
         )
-        spread = F.lit(damping) * (F.coalesce(F.col("_c"), F.lit(0.0)) + F.lit(dangling_mass / n_nodes))
-        nxt = _cut(
-            state.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-                "node", "dangling", (F.lit(base) + spread).alias("rank"), F.col("rank").alias("_prev")
-            )
+        rank = F.lit(base) + F.lit(damping) * (F.col("_c") + F.lit(dangling_mass / n_nodes))
+        nxt, stats = materialize(
+            summed.select("node", "dangling", rank.alias("rank"), (F.abs(rank - F.col("_prev")) / rank).alias("_delta")),
+            "pagerank-state",
+            {"dm": F.sum(F.when(F.col("dangling"), F.col("rank"))), "delta": F.max("_delta")},
         )
-        stats = nxt.agg(
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm"),
-            F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("delta"),
-        ).first()
         state = nxt.select("node", "dangling", "rank")
-        dangling_mass = stats["dm"]
-        if stats["delta"] < tol:
+        dangling_mass = stats.get("dm") or 0.0
+        if (stats.get("delta") or 0.0) < tol:
             break
     probs.unpersist()
     return state.select("node", "rank")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import WHITESPACE_CLASS, line_tokens, word_tokens
+from kestrel.functions.text import WHITESPACE_CLASS, line_tokens, normalize_word, word_tokens
 from kestrel.operators.ordering import running_count
 from kestrel.operators.relational import count_by_key, ordered, top_k
 from kestrel.sources.tables import read_table
@@ -23,8 +23,12 @@ HEADING_PATTERN = r"^CHAPTER [0-9]+$"
 
 
 def words(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """One row per word occurrence: ``(word)``, empty words included."""
-    return lines.select(F.explode(word_tokens(F.col(line_col))).alias("word"))
+    """One row per word occurrence: ``(word)``, empty words included.
+
+    Tokens are exploded first and normalised row by row, which keeps the normalisation in
+    generated code (a lambda over the token array would be interpreted)."""
+    tokens = lines.select(F.explode(line_tokens(F.col(line_col))).alias("_t"))
+    return tokens.select(normalize_word(F.col("_t")).alias("word"))
 
 
 def word_counts(lines: DataFrame) -> DataFrame:

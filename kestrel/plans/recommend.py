@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.numeric import valid_score
+from kestrel.operators.materialize import materialize
 from kestrel.operators.relational import lookup_join, unique_lookup
 from kestrel.session import scratch_location
 from kestrel.sources.tables import read_table
@@ -151,8 +152,10 @@ def item_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10, ran
     ranked = candidates.withColumn(
         "rank", F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())).cast("int")
     ).where(F.col("rank") <= k)
-    named = lookup_join(ranked, titles, "item_id")
-    return named.select("user_id", "rank", "item_id", "title", "score")
+    named = lookup_join(ranked, titles, "item_id").select("user_id", "rank", "item_id", "title", "score")
+    table, _ = materialize(named, "item-recommendations")
+    seen.unpersist()
+    return table
 
 
 def item_similarity(ratings: DataFrame, min_co_raters: int = 20, block: int = 1024) -> DataFrame:
@@ -198,8 +201,12 @@ def item_similarity(ratings: DataFrame, min_co_raters: int = 20, block: int = 10
         sim = d[rows, cols] / (np.sqrt(q[rows, cols]) * np.sqrt(qt[rows, cols]))
         return [(int(i), int(j), int(n), float(s)) for i, j, n, s in zip(a, b, c[rows, cols], sim)]
 
-    result = joined.flatMap(pairs)
-    return spark.createDataFrame(result, "item_a bigint, item_b bigint, co_raters bigint, similarity double")
+    result = spark.createDataFrame(joined.flatMap(pairs), "item_a bigint, item_b bigint, co_raters bigint, similarity double")
+    table, _ = materialize(result, "item-similarity")
+    for cached in (x, ones, squares):
+        cached.blocks.unpersist()
+    scores.unpersist()
+    return table
 
 
 def _ratings(spark, base):
