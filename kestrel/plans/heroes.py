@@ -63,6 +63,17 @@ def out_degree_distribution(links: DataFrame) -> DataFrame:
     return ordered(dist, "out_degree")
 
 
+def node_degrees(links: DataFrame) -> DataFrame:
+    """Per character of the graph (heads and listed ids): incoming and outgoing links,
+    with multiplicity, 0 where there are none."""
+    both = graph.nodes(links).join(graph.in_degree(links), "node", "left").join(graph.out_degree(links), "node", "left")
+    return both.select(
+        "node",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("in_degree"),
+        F.coalesce(F.col("out_degree"), F.lit(0)).cast("bigint").alias("out_degree"),
+    )
+
+
 def dangling_links(links: DataFrame) -> DataFrame:
     """Listed characters that head no row, with how often they are listed."""
     heads = links.select(F.col("hero_id").alias("node"))
@@ -135,6 +146,10 @@ def run_out_degree_distribution(spark: SparkSession, base_dir: str) -> DataFrame
     return out_degree_distribution(_links(spark, base_dir))
 
 
+def run_node_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
+    return node_degrees(_links(spark, base_dir))
+
+
 def run_dangling_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return dangling_links(_links(spark, base_dir))
 
@@ -209,6 +224,13 @@ SELECT out_degree, COUNT(*)::BIGINT AS nodes FROM (
 GROUP BY out_degree ORDER BY out_degree
 """
 
+NODE_DEGREES_SQL = f"""
+WITH {_INDEG_CTE}, {_NODES_CTE},
+outd AS (SELECT hero_id AS node, SUM(len(linked))::BIGINT AS k FROM hero_links GROUP BY hero_id)
+SELECT node, COALESCE(i.n, 0)::BIGINT AS in_degree, COALESCE(o.k, 0)::BIGINT AS out_degree
+FROM nodes LEFT JOIN indeg i USING (node) LEFT JOIN outd o USING (node)
+"""
+
 DANGLING_LINKS_SQL = f"""
 WITH {_INDEG_CTE}
 SELECT node, n FROM indeg WHERE node NOT IN (SELECT hero_id FROM hero_links)

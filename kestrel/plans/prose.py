@@ -136,6 +136,10 @@ def run_word_line_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_line_index(_lines(spark, base_dir, ["line_id", "line"]))
 
 
+def run_word_line_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return word_line_postings(_lines(spark, base_dir, ["line_id", "line"]))
+
+
 def run_chapter_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return chapter_word_counts(_lines(spark, base_dir, ["line_id", "line"]))
 
@@ -192,3 +196,8 @@ SELECT chapter::BIGINT AS chapter, MAX(CASE WHEN is_heading THEN trimmed END) AS
        COALESCE(SUM(k) FILTER (WHERE NOT is_heading), 0)::BIGINT AS n_words
 FROM c GROUP BY chapter
 """
+
+WORD_LINE_POSTINGS_SQL = f"""
+WITH {_WORDS_CTE}
+SELECT DISTINCT line_id, word FROM words WHERE word <> ''
+"""

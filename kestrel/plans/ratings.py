@@ -88,6 +88,18 @@ def top_rated_items(ratings: DataFrame, movies: DataFrame, k: int = 10, min_vali
     return named.select("rank", "item_id", "title", "n_valid", "mean_rating").orderBy("rank")
 
 
+def item_score_distribution(ratings: DataFrame) -> DataFrame:
+    """Per rated movie: how many valid rows carry each score 1 to 5 (0 when none).
+
+    The pivot values are fixed, so Spark needs no extra job to discover them and the
+    five counts come from one partially aggregated pass."""
+    scored = ratings.select("item_id", valid_score("rating").alias("_score"))
+    counts = scored.groupBy("item_id").pivot("_score", [1, 2, 3, 4, 5]).agg(F.count(F.lit(1)))
+    return counts.select(
+        "item_id", *[F.coalesce(F.col(str(s)), F.lit(0)).cast("bigint").alias(f"n_{s}") for s in range(1, 6)]
+    )
+
+
 def user_rating_stats(ratings: DataFrame) -> DataFrame:
     """Per user: rows, valid rows, mean valid score, first and last rating time."""
     scored = ratings.select("user_id", "rated_at", valid_score("rating").alias("_score"))
@@ -252,6 +264,10 @@ def run_top_rated_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_rated_items(_ratings(spark, base_dir, ["item_id", "rating"]), _movies(spark, base_dir))
 
 
+def run_item_score_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return item_score_distribution(_ratings(spark, base_dir, ["item_id", "rating"]))
+
+
 def run_user_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return user_rating_stats(_ratings(spark, base_dir, ["user_id", "rating", "rated_at"]))
 
@@ -341,6 +357,16 @@ WHERE s.n_valid >= 50
 ORDER BY s.mean_rating DESC, s.n_valid DESC, s.item_id LIMIT 10
 """
 
+ITEM_SCORE_DISTRIBUTION_SQL = f"""
+SELECT item_id,
+       COUNT(*) FILTER (WHERE {_VALID_SCORE_SQL} = 1)::BIGINT AS n_1,
+       COUNT(*) FILTER (WHERE {_VALID_SCORE_SQL} = 2)::BIGINT AS n_2,
+       COUNT(*) FILTER (WHERE {_VALID_SCORE_SQL} = 3)::BIGINT AS n_3,
+       COUNT(*) FILTER (WHERE {_VALID_SCORE_SQL} = 4)::BIGINT AS n_4,
+       COUNT(*) FILTER (WHERE {_VALID_SCORE_SQL} = 5)::BIGINT AS n_5
+FROM ratings GROUP BY item_id
+"""
+
 USER_RATING_STATS_SQL = f"""
 SELECT user_id, COUNT(*)::BIGINT AS n_rows, COUNT({_VALID_SCORE_SQL})::BIGINT AS n_valid,
        AVG({_VALID_SCORE_SQL}) AS mean_rating, MIN(rated_at) AS first_at, MAX(rated_at) AS last_at

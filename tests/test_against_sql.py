@@ -17,6 +17,9 @@ CASES = {
     "top_popular_items": (ratings.run_top_popular_items, ratings.TOP_POPULAR_ITEMS_SQL, True),
     "item_rating_summary": (ratings.run_item_rating_summary, ratings.ITEM_RATING_SUMMARY_SQL, False),
     "top_rated_items": (ratings.run_top_rated_items, ratings.TOP_RATED_ITEMS_SQL, True),
+    "item_score_distribution": (ratings.run_item_score_distribution, ratings.ITEM_SCORE_DISTRIBUTION_SQL, False),
+    "word_line_postings": (prose.run_word_line_postings, prose.WORD_LINE_POSTINGS_SQL, False),
+    "node_degrees": (heroes.run_node_degrees, heroes.NODE_DEGREES_SQL, False),
     "user_rating_stats": (ratings.run_user_rating_stats, ratings.USER_RATING_STATS_SQL, False),
     "latest_rating_per_user_item": (ratings.run_latest_rating_per_user_item, ratings.LATEST_RATINGS_SQL, False),
     "rating_quarantine": (ratings.run_rating_quarantine, ratings.RATING_QUARANTINE_SQL, False),
