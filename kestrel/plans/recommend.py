@@ -158,55 +158,131 @@ def item_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10, ran
     return table
 
 
-def item_similarity(ratings: DataFrame, min_co_raters: int = 20, block: int = 1024) -> DataFrame:
+# Block shape for item-item sums: users per block and items per block. A group of the
+# block product holds at most USERS_PER_BLOCK x 2 * ITEMS_PER_BLOCK scores.
+USERS_PER_BLOCK = 8192
+ITEMS_PER_BLOCK = 512
+
+_PAIR_SCHEMA = "item_a bigint, item_b bigint, co double, dot double, sq_a double, sq_b double"
+
+
+def block_pair_sums(items_per_block: int, max_pairs: int = 4_000_000):
+    """The per-group function of :func:`item_similarity` for the given block width.
+
+    It is returned as a closure over plain numbers so that Spark ships it to Python
+    workers by value; workers need numpy and pandas but not this package.
+
+    For one (user block, item block A, item block B) group it pairs, user by user, the
+    user's scores in block A with those in block B (vectorised with numpy, a bounded
+    number of pairs at a time) and accumulates the co-raters, sum(x*y), sum(x*x) and
+    sum(y*y) of every item pair of the two blocks into a fixed grid of
+    ``items_per_block`` squared cells; only cells with co-raters leave the task."""
+
+    def sums(pdf):
+        import numpy as np
+        import pandas as pd
+
+        block_a, block_b = int(pdf["ba"].iloc[0]), int(pdf["bb"].iloc[0])
+        cells = items_per_block * items_per_block
+        acc = {k: np.zeros(cells) for k in ("co", "dot", "sq_a", "sq_b")}
+        ids_a = np.full(items_per_block, -1, dtype=np.int64)
+        ids_b = np.full(items_per_block, -1, dtype=np.int64)
+
+        def side(block, ids):
+            rows = pdf[pdf["ib"] == block].sort_values("lu", kind="stable")
+            ids[rows["li"].to_numpy()] = rows["item_id"].to_numpy()
+            return rows["lu"].to_numpy(), rows["li"].to_numpy(), rows["x"].to_numpy()
+
+        ua, la, xa = side(block_a, ids_a)
+        ub, lb, xb = side(block_b, ids_b)
+        start = np.searchsorted(ub, ua, side="left")
+        count = np.searchsorted(ub, ua, side="right") - start
+        ends = np.cumsum(count)
+        first = 0
+        while first < len(ua):
+            # Take A entries until about max_pairs pairs are due (at least one entry).
+            base = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, base + max_pairs, side="right")))
+            take = np.arange(first, min(last, len(ua)))
+            reps = count[take]
+            a_idx = np.repeat(take, reps)
+            offsets = np.cumsum(reps) - reps
+            b_idx = start[a_idx] + (np.arange(reps.sum()) - np.repeat(offsets, reps))
+            keep = la[a_idx] < lb[b_idx] if block_a == block_b else np.ones(a_idx.size, dtype=bool)
+            a_idx, b_idx = a_idx[keep], b_idx[keep]
+            cell = la[a_idx] * items_per_block + lb[b_idx]
+            va, vb = xa[a_idx], xb[b_idx]
+            acc["co"] += np.bincount(cell, minlength=cells)
+            acc["dot"] += np.bincount(cell, weights=va * vb, minlength=cells)
+            acc["sq_a"] += np.bincount(cell, weights=va * va, minlength=cells)
+            acc["sq_b"] += np.bincount(cell, weights=vb * vb, minlength=cells)
+            first = take[-1] + 1
+        hit = np.nonzero(acc["co"])[0]
+        return pd.DataFrame(
+            {
+                "item_a": ids_a[hit // items_per_block],
+                "item_b": ids_b[hit % items_per_block],
+                **{k: v[hit] for k, v in acc.items()},
+            }
+        )
+
+    return sums
+
+
+def item_similarity(
+    ratings: DataFrame,
+    min_co_raters: int = 20,
+    users_per_block: int = USERS_PER_BLOCK,
+    items_per_block: int = ITEMS_PER_BLOCK,
+    max_pairs: int = 4_000_000,
+) -> DataFrame:
     """``(item_a, item_b, co_raters, similarity)``: cosine similarity over co-raters for
     every movie pair with at least ``min_co_raters`` users scoring both.
 
     With X the user-by-movie score matrix, I its 0/1 pattern and S = X squared
     elementwise, the pair sums are matrix products: sum(x*y) = (X^T X)[a,b], co-raters =
-    (I^T I)[a,b], sum(x*x) over co-raters = (S^T I)[a,b] and sum(y*y) = (S^T I)[b,a]. They
-    are computed as distributed block-matrix products, so no user's ratings are ever
-    expanded into per-user pairs; each result block is filtered with numpy before any
-    row leaves it.
+    (I^T I)[a,b], sum(x*x) over co-raters = (S^T I)[a,b] and sum(y*y) = (I^T S)[a,b].
+    They are computed block by block: movies get dense positions (in id order) cut into
+    blocks of ``items_per_block``, users are cut into blocks of ``users_per_block`` ids, and
+    each score is sent to every (user block, movie block pair) it takes part in. Every
+    group is bounded by the block shape whatever a user's or movie's activity; inside it
+    the pair sums accumulate in a fixed grid of cells and only cells with co-raters are
+    emitted, so a user's pairs never become Spark rows. A partially aggregated sum over
+    user blocks then gives the totals.
     """
-    from pyspark.mllib.linalg.distributed import CoordinateMatrix
-
-    spark = ratings.sparkSession
-    scores = latest_scores(ratings).select("user_id", "item_id", F.col("rating").cast("double").alias("x")).persist()
-    triples = scores.rdd.map(lambda r: (int(r[0]), int(r[1]), float(r[2])))
-
-    def blocks(rdd) -> object:
-        return CoordinateMatrix(rdd).toBlockMatrix(block, block).cache()
-
-    x = blocks(triples)
-    ones = blocks(triples.map(lambda t: (t[0], t[1], 1.0)))
-    squares = blocks(triples.map(lambda t: (t[0], t[1], t[2] * t[2])))
-    dot = x.transpose().multiply(x)
-    co = ones.transpose().multiply(ones)
-    sq = squares.transpose().multiply(ones)
-    sq_t = sq.transpose()
-    joined = co.blocks.join(dot.blocks).join(sq.blocks).join(sq_t.blocks)
-    threshold = float(min_co_raters)
-
-    def pairs(kv):
-        import numpy as np
-
-        (bi, bj), (((c, d), q), qt) = kv
-        c, d, q, qt = c.toArray(), d.toArray(), q.toArray(), qt.toArray()
-        rows, cols = np.nonzero(c >= threshold)
-        a = rows + bi * block
-        b = cols + bj * block
-        keep = a < b
-        rows, cols, a, b = rows[keep], cols[keep], a[keep], b[keep]
-        sim = d[rows, cols] / (np.sqrt(q[rows, cols]) * np.sqrt(qt[rows, cols]))
-        return [(int(i), int(j), int(n), float(s)) for i, j, n, s in zip(a, b, c[rows, cols], sim)]
-
-    result = spark.createDataFrame(joined.flatMap(pairs), "item_a bigint, item_b bigint, co_raters bigint, similarity double")
-    table, _ = materialize(result, "item-similarity")
-    for cached in (x, ones, squares):
-        cached.blocks.unpersist()
-    scores.unpersist()
-    return table
+    from kestrel.operators.ordering import dense_rank_desc
+
+    scores = latest_scores(ratings).select("user_id", "item_id", F.col("rating").cast("double").alias("x"))
+    items = scores.select("item_id").distinct().withColumn("_neg", -F.col("item_id"))
+    n_items = items.count()
+    if n_items < 2:
+        return ratings.sparkSession.createDataFrame([], "item_a bigint, item_b bigint, co_raters bigint, similarity double")
+    positions = dense_rank_desc(items, "_neg", "_pos", n_items).select("item_id", (F.col("_pos") - 1).alias("_pos"))
+    n_blocks = (n_items + items_per_block - 1) // items_per_block
+    placed = scores.join(positions, "item_id").select(
+        "item_id",
+        "x",
+        F.floor(F.col("user_id") / users_per_block).alias("ub"),
+        F.pmod(F.col("user_id"), F.lit(users_per_block)).cast("int").alias("lu"),
+        (F.col("_pos") / items_per_block).cast("int").alias("ib"),
+        F.pmod(F.col("_pos"), F.lit(items_per_block)).cast("int").alias("li"),
+    )
+    partners = placed.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    keyed = partners.select(
+        "ub", F.least("ib", "_k").alias("ba"), F.greatest("ib", "_k").alias("bb"), "ib", "lu", "li", "x", "item_id"
+    )
+    per_block = block_pair_sums(items_per_block, max_pairs)
+    sums = keyed.groupBy("ub", "ba", "bb").applyInPandas(per_block, _PAIR_SCHEMA)
+    totals = sums.groupBy("item_a", "item_b").agg(
+        F.sum("co").alias("co"), F.sum("dot").alias("dot"), F.sum("sq_a").alias("sq_a"), F.sum("sq_b").alias("sq_b")
+    )
+    kept = totals.where(F.col("co") >= min_co_raters)
+    return kept.select(
+        "item_a",
+        "item_b",
+        F.col("co").cast("bigint").alias("co_raters"),
+        (F.col("dot") / (F.sqrt("sq_a") * F.sqrt("sq_b"))).alias("similarity"),
+    )
 
 
 def _ratings(spark, base):
