@@ -67,7 +67,9 @@ class RatingModel:
         )
         scored = self.factors.setPredictionCol("_f").transform(with_bias)
         factor = F.when(F.isnan("_f") | F.col("_f").isNull(), F.lit(0.0)).otherwise(F.col("_f"))
-        return scored.withColumn("prediction", F.col("_base") + factor).drop("bu", "bi", "_base", "_f")
+        # ALS reads ids as 32-bit integers (it rejects larger ones); restore the 64-bit type.
+        restored = scored.withColumn("user_id", F.col("user_id").cast("bigint")).withColumn("item_id", F.col("item_id").cast("bigint"))
+        return restored.withColumn("prediction", F.col("_base") + factor).drop("bu", "bi", "_base", "_f")
 
     def save(self, path: str) -> None:
         spark = self.user_bias.sparkSession
