@@ -109,6 +109,32 @@ def _cut(df: DataFrame, label: str) -> DataFrame:
     return materialize(df, label)[0]
 
 
+def search_seed(all_nodes: DataFrame, start: int) -> DataFrame:
+    """``(node, distance)``: the start at distance 0 and every other node unreached (null)."""
+    start_row = all_nodes.sparkSession.createDataFrame([(int(start),)], "node bigint")
+    everyone = all_nodes.select("node").unionByName(start_row).distinct()
+    return everyone.select("node", F.when(F.col("node") == F.lit(int(start)), F.lit(0)).cast("int").alias("distance"))
+
+
+def expand_frontier(frontier: DataFrame, wedges: DataFrame) -> DataFrame:
+    """``(node, w)``: one row per distinct edge leaving a frontier node, keyed by its
+    destination, with the edge multiplicity ``w``."""
+    return frontier.select(F.col("node").alias("src")).join(wedges, "src").select(F.col("dst").alias("node"), "w")
+
+
+def unvisited(expanded: DataFrame, visited: DataFrame) -> DataFrame:
+    """``(node)``: destinations of an expansion not visited before, once each."""
+    return expanded.select("node").distinct().join(visited.select("node"), "node", "left_anti")
+
+
+def merge_distances(state: DataFrame, reached: DataFrame) -> DataFrame:
+    """``(node, distance)``: per node the smallest known distance; a node already at a
+    distance keeps it, an unreached node (null) takes the smallest newly offered one."""
+    return state.unionByName(reached.select("node", F.col("distance").cast("int"))).groupBy("node").agg(
+        F.min("distance").alias("distance")
+    )
+
+
 @dataclass
 class SearchResult:
     """Outcome of a breadth-first search."""
@@ -140,12 +166,10 @@ def breadth_first_search(wedges: DataFrame, start: int, bound: int, target: int
     r = 0
     while not reached_target and r < bound:
         r += 1
-        expanded = frontier.join(adj, frontier["node"] == adj["src"]).select("dst", "w")
+        expanded = expand_frontier(frontier, adj)
         hit = (F.col("node") == F.lit(target)) if target is not None else F.lit(False)
         fresh, stats = materialize(
-            expanded.select(F.col("dst").alias("node")).distinct().join(visited, "node", "left_anti"),
-            "search-frontier",
-            {"n": F.count(F.lit(1)), "hit": F.max(hit)},
+            unvisited(expanded, visited), "search-frontier", {"n": F.count(F.lit(1)), "hit": F.max(hit)}
         )
         result.rounds = r
         if not stats.get("n"):
@@ -154,7 +178,7 @@ def breadth_first_search(wedges: DataFrame, start: int, bound: int, target: int
         if stats.get("hit"):
             reached_target = True
             result.distance = r
-            into = expanded.where(F.col("dst") == F.lit(target)).agg(F.sum("w")).first()[0]
+            into = expanded.where(F.col("node") == F.lit(target)).agg(F.sum("w")).first()[0]
             result.hits = int(into or 0)
             break
         visited = visited.unionByName(fresh)

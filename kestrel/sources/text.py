@@ -41,23 +41,47 @@ def latin1_lines(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("line"))
 
 
+_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _checked_number(text: Column, what: str, cast: str) -> Column:
+    """``text`` cast to a fractional type, failing the query when it is not a number; an
+    empty field reads as null."""
+    bad = F.raise_error(F.concat(F.lit(f"{what}: not a number: '"), text, F.lit("'")))
+    parsed = F.when(text.rlike(_DECIMAL), text.cast(cast)).otherwise(bad.cast(cast))
+    return F.when(text.isNull() | (text == ""), F.lit(None).cast(cast)).otherwise(parsed)
+
+
+def project_typed_fields(lines: DataFrame, separator: str, fields: list[tuple[int, str, str]], line_col: str = "line") -> DataFrame:
+    """Typed columns picked by position from delimited text lines.
+
+    ``fields`` lists ``(position, name, type)``; the line is split at every match of
+    ``separator``. Integer and fractional fields are validated (an empty field is null),
+    text fields are kept as they are, and a line with too few fields fails the query.
+    Fields not listed are never parsed."""
+    parts = F.split(F.col(line_col), separator, -1)
+    needed = max(pos for pos, _, _ in fields) + 1
+    short = F.raise_error(F.concat(F.lit(f"record with fewer than {needed} fields: '"), F.col(line_col), F.lit("'")))
+    checked = lines.select(F.when(F.size(parts) >= needed, parts).otherwise(short.cast("array<string>")).alias("_f"))
+    cols = []
+    for pos, name, kind in fields:
+        raw = F.col("_f")[pos]
+        if kind in ("int", "bigint", "smallint", "tinyint"):
+            cols.append(_checked_integer(raw, name, kind, empty_is_null=True).alias(name))
+        elif kind in ("double", "float") or kind.startswith("decimal"):
+            cols.append(_checked_number(raw, name, kind).alias(name))
+        else:
+            cols.append(raw.cast(kind).alias(name))
+    return checked.select(*cols)
+
+
 def scan_comma_delimited(spark: SparkSession, path: str) -> DataFrame:
     """Headerless ``person_id,name,age,num_friends`` records by field position.
 
     Fields are split at every comma; an empty numeric field reads as null, extra fields
     are ignored, and a line with fewer than four fields or a non-integer number fails."""
-    lines = scan_text_lines(spark, path)
-    fields = F.split(F.col("line"), ",", -1)
-    short = F.raise_error(F.concat(F.lit("comma record with fewer than 4 fields: '"), F.col("line"), F.lit("'")))
-    checked = lines.select(
-        "line", F.when(F.size(fields) >= 4, fields).otherwise(short.cast("array<string>")).alias("_f")
-    )
-    return checked.select(
-        _checked_integer(F.col("_f")[0], "person_id", "bigint", empty_is_null=True).alias("person_id"),
-        F.col("_f")[1].alias("name"),
-        _checked_integer(F.col("_f")[2], "age", "int", empty_is_null=True).alias("age"),
-        _checked_integer(F.col("_f")[3], "num_friends", "bigint", empty_is_null=True).alias("num_friends"),
-    )
+    spec = [(0, "person_id", "bigint"), (1, "name", "string"), (2, "age", "int"), (3, "num_friends", "bigint")]
+    return project_typed_fields(scan_text_lines(spark, path), ",", spec)
 
 
 def scan_whitespace_delimited(spark: SparkSession, path: str) -> DataFrame:
@@ -100,14 +124,21 @@ def scan_adjacency(spark: SparkSession, path: str) -> DataFrame:
 
     Lines are trimmed and blank ones skipped; each remaining line is one row, so rows
     sharing a head stay separate. A non-integer token fails the query."""
-    trimmed = F.regexp_replace(F.col("line"), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
-    lines = scan_text_lines(spark, path).select(trimmed.alias("_t")).where(F.col("_t") != "")
+    return adjacency_rows(scan_text_lines(spark, path))
+
+
+def adjacency_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``(hero_id, linked)`` from adjacency text lines (see :func:`scan_adjacency`)."""
+    trimmed = F.regexp_replace(F.col(line_col), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    kept = lines.select(trimmed.alias("_t")).where(F.col("_t") != "")
     tokens = F.split(F.col("_t"), WHITESPACE_CLASS + "+", -1)
     bad = F.raise_error(F.concat(F.lit("adjacency line with a non-integer token: '"), F.col("_t"), F.lit("'")))
-    checked = lines.select(
+    checked = kept.select(
         F.when(F.forall(tokens, lambda t: t.rlike(_INTEGER)), tokens).otherwise(bad.cast("array<string>")).alias("_k")
     )
-    return checked.select(
-        F.col("_k")[0].cast("bigint").alias("hero_id"),
-        F.slice(F.col("_k"), 2, F.size("_k")).cast("array<bigint>").alias("linked"),
-    )
+    return checked.select(F.col("_k")[0].cast("bigint").alias("hero_id"), array_tail_ids(F.col("_k")).alias("linked"))
+
+
+def array_tail_ids(tokens: Column) -> Column:
+    """Every token but the first, as 64-bit ids (empty when there is only a head)."""
+    return F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))).cast("array<bigint>")

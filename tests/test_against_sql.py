@@ -6,7 +6,7 @@ import os
 import pytest
 from oracle import assert_same
 
-from kestrel.plans import friends, heroes, lookups, prose, purchases, ratings, recommend, weather
+from kestrel.plans import friends, heroes, lookups, primitives, prose, purchases, ratings, recommend, weather
 from kestrel.streaming import runs as streams
 
 # (query function, SQL stating its result, whether row order is part of the result)
@@ -20,6 +20,27 @@ CASES = {
     "item_score_distribution": (ratings.run_item_score_distribution, ratings.ITEM_SCORE_DISTRIBUTION_SQL, False),
     "word_line_postings": (prose.run_word_line_postings, prose.WORD_LINE_POSTINGS_SQL, False),
     "node_degrees": (heroes.run_node_degrees, heroes.NODE_DEGREES_SQL, False),
+    "filter_equals": (primitives.run_filter_equals, primitives.FILTER_EQUALS_SQL, False),
+    "explode_tokens": (primitives.run_explode_tokens, primitives.EXPLODE_TOKENS_SQL, False),
+    "explode_edges": (primitives.run_explode_edges, primitives.EXPLODE_EDGES_SQL, False),
+    "broadcast_lookup_join": (primitives.run_broadcast_lookup_join, primitives.BROADCAST_LOOKUP_JOIN_SQL, False),
+    "count_by_key": (primitives.run_count_by_key, primitives.COUNT_BY_KEY_SQL, False),
+    "int_mean_by_key": (primitives.run_int_mean_by_key, primitives.INT_MEAN_BY_KEY_SQL, False),
+    "money_sum_by_key": (primitives.run_money_sum_by_key, primitives.MONEY_SUM_BY_KEY_SQL, False),
+    "min_by_key": (primitives.run_min_by_key, primitives.MIN_BY_KEY_SQL, False),
+    "sort_by_key": (primitives.run_sort_by_key, primitives.SORT_BY_KEY_SQL, True),
+    "sort_by_measure": (primitives.run_sort_by_measure, primitives.SORT_BY_MEASURE_SQL, True),
+    "top1_by_measure": (primitives.run_top1_by_measure, primitives.TOP1_BY_MEASURE_SQL, False),
+    "split_text_column": (primitives.run_split_text_column, primitives.SPLIT_TEXT_COLUMN_SQL, False),
+    "normalize_words": (primitives.run_normalize_words, primitives.NORMALIZE_WORDS_SQL, False),
+    "extract_quoted_name": (primitives.run_extract_quoted_name, primitives.EXTRACT_QUOTED_NAME_SQL, False),
+    "convert_temperature": (primitives.run_convert_temperature, primitives.CONVERT_TEMPERATURE_SQL, False),
+    "round_to_hundredths": (primitives.run_round_to_hundredths, primitives.ROUND_TO_HUNDREDTHS_SQL, False),
+    "bfs_seed": (primitives.run_bfs_seed, primitives.BFS_SEED_SQL, False),
+    "bfs_expand": (primitives.run_bfs_expand, primitives.BFS_EXPAND_SQL, False),
+    "bfs_merge": (primitives.run_bfs_merge, primitives.BFS_MERGE_SQL, False),
+    "write_text_report": (primitives.run_write_text_report, primitives.WRITE_TEXT_REPORT_SQL, True),
+    "bfs_target_hits": (primitives.run_bfs_target_hits, primitives.BFS_TARGET_HITS_SQL, False),
     "user_rating_stats": (ratings.run_user_rating_stats, ratings.USER_RATING_STATS_SQL, False),
     "latest_rating_per_user_item": (ratings.run_latest_rating_per_user_item, ratings.LATEST_RATINGS_SQL, False),
     "rating_quarantine": (ratings.run_rating_quarantine, ratings.RATING_QUARANTINE_SQL, False),
