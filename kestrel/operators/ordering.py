@@ -6,6 +6,7 @@ at approximate quantiles (a small list of boundaries computed once and then used
 literals, so a bucket is a pure function of the key and a recomputed task lands every
 row in the same bucket). Each bucket is ordered by its own task, and the per-bucket
 totals, one row per bucket, give the offset every bucket adds to its local positions.
+Input that fits a single bucket (it is counted first) is ordered by one task directly.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.materialize import materialize
+
 # Rows a single bucket should hold; buckets are ordered in memory-sized windows.
 ROWS_PER_BUCKET = 2_000_000
 
@@ -47,13 +50,18 @@ def _bucket_offsets(per_bucket: DataFrame, size_col: str) -> DataFrame:
 def dense_rank_desc(df: DataFrame, col: str, rank_name: str, n_rows: int | None = None) -> DataFrame:
     """Add ``rank_name``: the dense rank of ``col`` in descending order (1 for the largest).
 
-    Rows with a null ``col`` are dropped. ``n_rows`` sizes the buckets (counted when omitted).
+    Rows with a null ``col`` are dropped. The input is written once as a table (under the
+    checkpoint folder) so that the distinct values, their buckets and the final join all
+    read it instead of recomputing it. ``n_rows`` is accepted for symmetry and ignored.
     """
-    values = df.where(F.col(col).isNotNull())
-    distinct = values.select(col).distinct()
-    if n_rows is None:
-        n_rows = distinct.count()
-    bounds = _boundaries(distinct.select(F.col(col).cast("double").alias(col)), col, n_rows)
+    values, _ = materialize(df.where(F.col(col).isNotNull()), "rank-input")
+    distinct, stats = materialize(values.select(col).distinct(), "rank-values", {"n": F.count(F.lit(1))})
+    n_distinct = stats.get("n") or 0
+    bounds = _boundaries(distinct.select(F.col(col).cast("double").alias(col)), col, n_distinct)
+    if not bounds:
+        # At most ROWS_PER_BUCKET distinct values (counted above): one ordered task suffices.
+        ranked = distinct.select(col, F.row_number().over(Window.orderBy(F.col(col).desc())).cast("int").alias(rank_name))
+        return values.join(ranked, col, "inner")
     # Descending ranks: bucket 0 holds the largest values.
     bucketed = distinct.withColumn("_bucket", F.lit(len(bounds)) - bucket_of(F.col(col).cast("double"), bounds))
     local = bucketed.withColumn(
@@ -76,9 +84,12 @@ def running_count(df: DataFrame, order_col: str, flag: Column, name: str, n_rows
     if n_rows is None:
         n_rows = df.count()
     bounds = _boundaries(df.select(F.col(order_col).cast("double").alias(order_col)), order_col, n_rows)
-    tagged = df.withColumn("_bucket", bucket_of(F.col(order_col).cast("double"), bounds)).withColumn(
-        "_flag", F.when(flag, 1).otherwise(0)
-    )
+    flagged = df.withColumn("_flag", F.when(flag, 1).otherwise(0))
+    if not bounds:
+        # At most ROWS_PER_BUCKET rows (counted above): one ordered task suffices.
+        w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return flagged.withColumn(name, F.sum("_flag").over(w).cast("bigint")).drop("_flag")
+    tagged = flagged.withColumn("_bucket", bucket_of(F.col(order_col).cast("double"), bounds))
     local = tagged.withColumn(
         "_local",
         F.sum("_flag").over(

@@ -61,21 +61,26 @@ def duplicate_keys(df: DataFrame, key: str, name: str = "n") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
 
 
-def unique_lookup(dim: DataFrame, key: str, values: Sequence[str], what: str) -> DataFrame:
-    """The lookup ``dim`` reduced to one row per ``key``, failing the query if a key repeats.
+class DuplicateKey(ValueError):
+    """A lookup table holds a key in more than one row."""
 
-    The check is part of the plan (a filter that raises), so it costs no extra job and
-    cannot be skipped by column pruning; the result is guaranteed unique on ``key``, which
-    keeps a later join many-to-one.
-    """
-    grouped = dim.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.first(v).alias(v) for v in values]
-    )
-    guard = F.when(
-        F.col("_copies") > 1,
-        F.raise_error(F.concat(F.lit(f"{what} holds {key} "), F.col(key).cast("string"), F.lit(" more than once"))),
-    ).otherwise(F.lit(True))
-    return grouped.where(guard.cast("boolean")).select(key, *values)
+
+def assert_unique(dim: DataFrame, key: str, what: str) -> None:
+    """Raise :class:`DuplicateKey` when ``key`` repeats in ``dim``.
+
+    The check reads only the key column and is a hash aggregate (partial per task, then
+    one exchange); it stops at the first repeated key found."""
+    repeated = duplicate_keys(dim.select(key), key).select(key).limit(1).collect()
+    if repeated:
+        raise DuplicateKey(f"{what} holds {key} {repeated[0][0]} more than once")
+
+
+def unique_lookup(dim: DataFrame, key: str, values: Sequence[str], what: str) -> DataFrame:
+    """The lookup ``dim`` restricted to ``key`` and ``values``, after checking that no key
+    repeats (a repeat would duplicate the facts joined to it). The table itself goes to
+    the join unaggregated, so Spark can broadcast it straight from the scan when small."""
+    assert_unique(dim, key, what)
+    return dim.select(key, *values)
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, on: str, how: str = "left") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import WHITESPACE_CLASS, line_tokens, normalize_word, word_tokens
+from kestrel.operators.materialize import materialize
 from kestrel.operators.ordering import running_count
 from kestrel.operators.relational import count_by_key, ordered, top_k
 from kestrel.sources.tables import read_table
@@ -93,19 +94,24 @@ def chapter_word_counts(lines: DataFrame) -> DataFrame:
     A line's chapter is the number of heading lines at or before it in ``line_id`` order,
     a running count computed bucket by bucket (no single-partition window)."""
     trimmed = F.regexp_replace(F.col("line"), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    is_heading = trimmed.rlike(HEADING_PATTERN)
     tagged = lines.select(
         "line_id",
-        trimmed.rlike(HEADING_PATTERN).alias("_heading"),
-        trimmed.alias("_trimmed"),
+        is_heading.alias("_heading"),
+        F.when(is_heading, trimmed).alias("_trimmed"),
         F.coalesce(F.size(line_tokens(F.col("line"))), F.lit(0)).alias("_tokens"),
     )
-    numbered = running_count(tagged, "line_id", F.col("_heading"), "chapter")
+    # Written once (numbers per line, text only on heading lines) and read by both branches.
+    numbered, _ = materialize(running_count(tagged, "line_id", F.col("_heading"), "chapter"), "chapter-lines")
     body = ~F.col("_heading")
-    return numbered.groupBy("chapter").agg(
-        F.max(F.when(F.col("_heading"), F.col("_trimmed"))).alias("heading"),
+    # Numeric totals only (a hash aggregate); each chapter's heading text comes from its
+    # one heading row instead of a string aggregate over every line.
+    totals = numbered.groupBy("chapter").agg(
         F.count(F.when(body, F.lit(1))).alias("n_lines"),
         F.coalesce(F.sum(F.when(body, F.col("_tokens"))), F.lit(0)).cast("bigint").alias("n_words"),
     )
+    headings = numbered.where(F.col("_heading")).select("chapter", F.col("_trimmed").alias("heading"))
+    return totals.join(headings, "chapter", "left").select("chapter", "heading", "n_lines", "n_words")
 
 
 def _lines(spark, base, cols=("line",)):
