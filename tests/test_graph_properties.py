@@ -1,4 +1,4 @@
-"""Graph operators against plain-Python reference computations on random small graphs."""
+"""Graph operators against straightforward plain-Python computations on random small graphs."""
 
 from collections import defaultdict, deque
 
