@@ -24,6 +24,29 @@ from kestrel.sources.tables import read_table
 HOLDOUT_START = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
 # Shrinkage of user and movie biases toward zero, in pseudo-ratings.
 BIAS_SHRINKAGE = 10.0
+# Spark ML's ALS stores ids as 32-bit integers.
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+
+
+def id_index(df: DataFrame, col: str) -> DataFrame | None:
+    """``(col, _idx)`` mapping 64-bit ids to dense 32-bit positions, or ``None`` when every
+    id already fits a 32-bit integer (then the id is its own position)."""
+    from kestrel.operators.ordering import dense_rank_desc
+
+    bounds = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    if bounds["lo"] is None or (bounds["lo"] >= INT_MIN and bounds["hi"] <= INT_MAX):
+        return None
+    ranked = dense_rank_desc(df.select(col).distinct(), col, "_rank")
+    return ranked.select(col, (F.col("_rank") - 1).cast("int").alias("_idx"))
+
+
+def with_position(df: DataFrame, col: str, index: DataFrame | None, out: str) -> DataFrame:
+    """``df`` plus column ``out``: the 32-bit position of ``col``. Ids unknown to the index
+    get ``INT_MAX``, a position no model row has, so they are scored as unknown."""
+    if index is None:
+        return df.withColumn(out, F.col(col).cast("int"))
+    positioned = df.join(index.withColumnRenamed("_idx", out), col, "left")
+    return positioned.withColumn(out, F.coalesce(F.col(out), F.lit(INT_MAX)))
 
 
 def scored_ratings(ratings: DataFrame) -> DataFrame:
@@ -56,7 +79,9 @@ class RatingModel:
     mean: float
     user_bias: DataFrame  # (user_id, bu)
     item_bias: DataFrame  # (item_id, bi)
-    factors: object  # pyspark.ml.recommendation.ALSModel over bias residuals
+    factors: object  # pyspark.ml.recommendation.ALSModel over bias residuals, on positions _u, _i
+    user_index: DataFrame | None = None  # (user_id, _idx) when user ids exceed 32 bits
+    item_index: DataFrame | None = None  # (item_id, _idx) when item ids exceed 32 bits
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a ``prediction`` column."""
@@ -65,11 +90,10 @@ class RatingModel:
             .join(self.item_bias, "item_id", "left")
             .withColumn("_base", F.lit(self.mean) + F.coalesce(F.col("bu"), F.lit(0.0)) + F.coalesce(F.col("bi"), F.lit(0.0)))
         )
-        scored = self.factors.setPredictionCol("_f").transform(with_bias)
+        positioned = with_position(with_position(with_bias, "user_id", self.user_index, "_u"), "item_id", self.item_index, "_i")
+        scored = self.factors.setPredictionCol("_f").transform(positioned)
         factor = F.when(F.isnan("_f") | F.col("_f").isNull(), F.lit(0.0)).otherwise(F.col("_f"))
-        # ALS reads ids as 32-bit integers (it rejects larger ones); restore the 64-bit type.
-        restored = scored.withColumn("user_id", F.col("user_id").cast("bigint")).withColumn("item_id", F.col("item_id").cast("bigint"))
-        return restored.withColumn("prediction", F.col("_base") + factor).drop("bu", "bi", "_base", "_f")
+        return scored.withColumn("prediction", F.col("_base") + factor).drop("bu", "bi", "_base", "_f", "_u", "_i")
 
     def save(self, path: str) -> None:
         spark = self.user_bias.sparkSession
@@ -77,17 +101,27 @@ class RatingModel:
         self.user_bias.write.mode("overwrite").parquet(os.path.join(path, "user_bias"))
         self.item_bias.write.mode("overwrite").parquet(os.path.join(path, "item_bias"))
         self.factors.write().overwrite().save(os.path.join(path, "factors"))
+        for name, index in (("user_index", self.user_index), ("item_index", self.item_index)):
+            if index is not None:
+                index.write.mode("overwrite").parquet(os.path.join(path, name))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "RatingModel":
         from pyspark.ml.recommendation import ALSModel
 
         mean = spark.read.parquet(os.path.join(path, "mean")).first()["mean"]
+
+        def optional(name):
+            where = os.path.join(path, name)
+            return spark.read.parquet(where) if os.path.exists(where) else None
+
         return RatingModel(
             mean,
             spark.read.parquet(os.path.join(path, "user_bias")),
             spark.read.parquet(os.path.join(path, "item_bias")),
             ALSModel.load(os.path.join(path, "factors")),
+            optional("user_index"),
+            optional("item_index"),
         )
 
 
@@ -101,11 +135,13 @@ def fit_rating_model(train: DataFrame, rank: int = 10, reg: float = 0.3, iterati
     after_user = centred.join(user_bias, "user_id").select("user_id", "item_id", (F.col("_r") - F.col("bu")).alias("_r"))
     item_bias = after_user.groupBy("item_id").agg((F.sum("_r") / (F.count(F.lit(1)) + F.lit(BIAS_SHRINKAGE))).alias("bi"))
     residual = after_user.join(item_bias, "item_id").select("user_id", "item_id", (F.col("_r") - F.col("bi")).alias("residual"))
+    users, items = id_index(train, "user_id"), id_index(train, "item_id")
+    positioned = with_position(with_position(residual, "user_id", users, "_u"), "item_id", items, "_i")
     als = ALS(
         rank=rank, regParam=reg, maxIter=iterations, seed=seed,
-        userCol="user_id", itemCol="item_id", ratingCol="residual", coldStartStrategy="nan",
+        userCol="_u", itemCol="_i", ratingCol="residual", coldStartStrategy="nan",
     )
-    return RatingModel(float(mean), user_bias, item_bias, als.fit(residual))
+    return RatingModel(float(mean), user_bias, item_bias, als.fit(positioned), users, items)
 
 
 def rating_prediction(ratings: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -135,22 +171,30 @@ def item_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10, ran
 
     titles = unique_lookup(movies.select("item_id", "title"), "item_id", ["title"], "movies")
     seen = latest_scores(ratings).join(titles.select("item_id"), "item_id", "left_semi").persist()
-    model = ALS(rank=rank, regParam=reg, maxIter=10, seed=seed, userCol="user_id", itemCol="item_id", ratingCol="rating").fit(seen)
-    counts = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen"))
+    users, items = id_index(seen, "user_id"), id_index(seen, "item_id")
+    positioned = with_position(with_position(seen, "user_id", users, "_u"), "item_id", items, "_i")
+    model = ALS(rank=rank, regParam=reg, maxIter=10, seed=seed, userCol="_u", itemCol="_i", ratingCol="rating").fit(positioned)
+    counts = with_position(seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen")), "user_id", users, "_u")
     light_cap = int(counts.approxQuantile("_seen", [0.99], 0.0)[0] or 0)
     heavy = counts.where(F.col("_seen") > light_cap)
     heavy_cap = heavy.agg(F.max("_seen")).first()[0]
 
+    def back_to_ids(df: DataFrame, col: str, index: DataFrame | None, pos: str) -> DataFrame:
+        if index is None:
+            return df.withColumn(col, F.col(pos).cast("bigint"))
+        return df.join(index.withColumnRenamed("_idx", pos), pos, "inner")
+
     def unseen_top(recs: DataFrame) -> DataFrame:
-        flat = recs.select("user_id", F.explode("recommendations").alias("_r")).select(
-            F.col("user_id").cast("bigint").alias("user_id"), F.col("_r.item_id").cast("bigint").alias("item_id"), F.col("_r.rating").cast("double").alias("score")
+        flat = recs.select("_u", F.explode("recommendations").alias("_r")).select(
+            "_u", F.col("_r._i").alias("_i"), F.col("_r.rating").cast("double").alias("score")
         )
-        return flat.join(seen.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+        named = back_to_ids(back_to_ids(flat, "user_id", users, "_u"), "item_id", items, "_i")
+        return named.select("user_id", "item_id", "score").join(seen.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
 
     light_users = counts.where(F.col("_seen") <= light_cap).select("user_id")
     candidates = unseen_top(model.recommendForAllUsers(k + light_cap)).join(light_users, "user_id", "left_semi")
     if heavy_cap is not None:
-        candidates = candidates.unionByName(unseen_top(model.recommendForUserSubset(heavy.select("user_id"), k + int(heavy_cap))))
+        candidates = candidates.unionByName(unseen_top(model.recommendForUserSubset(heavy.select("_u"), k + int(heavy_cap))))
     ranked = candidates.withColumn(
         "rank", F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())).cast("int")
     ).where(F.col("rank") <= k)

@@ -68,3 +68,25 @@ def test_recommendations_are_unseen_catalogued_and_ten_per_user(spark, data_root
     assert recs.join(movies, "item_id", "left_anti").count() == 0
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("top"))
     assert per_user.where((F.col("n") != 10) | (F.col("top") != 10)).count() == 0
+
+
+def test_models_accept_ids_beyond_32_bits(spark, scratch):
+    rnd = random.Random(2)
+    big = 10**12
+    when = dt.datetime(2026, 3, 1)
+    late = dt.datetime(2026, 12, 1)
+    rows = []
+    for user in range(30):
+        for item in rnd.sample(range(15), 8):
+            rows.append((big + user, big + item, str(rnd.randint(1, 5)), when))
+    rows += [(big + 1, big + 14, "4", late), (big + 99, big + 3, "2", late)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating string, rated_at timestamp")
+    predicted = recommend.rating_prediction(ratings, os.path.join(scratch, "model")).collect()
+    assert sorted(r.user_id for r in predicted) == [big + 1, big + 99]
+    assert all(math.isfinite(r.prediction) for r in predicted)
+    movies = spark.createDataFrame([(big + i, f"m{i}") for i in range(15)], "item_id bigint, title string")
+    recs = recommend.item_recommendations(ratings, movies, k=3)
+    got = recs.collect()
+    assert {r.user_id for r in got} == {big + u for u in range(30)} | {big + 99}
+    seen = {(r[0], r[1]) for r in rows}
+    assert all((r.user_id, r.item_id) not in seen and r.item_id >= big for r in got)
