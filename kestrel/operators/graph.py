@@ -105,7 +105,7 @@ def triangle_counts(links: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame, label: str) -> DataFrame:
-    """Materialise ``df`` as a table in the shared checkpoint folder, cutting its plan."""
+    """Checkpoint ``df`` into the shared checkpoint folder, cutting its plan."""
     return materialize(df, label)[0]
 
 
@@ -243,9 +243,9 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
 
     Power iteration until the largest relative change of any rank in one step is below
     ``tol`` (the remaining error is then of the same order). Each step's state is written
-    as a table (it feeds both sides of the next join, so an uncut plan would double per
-    step); the dangling mass for the next step and the largest change are observed during
-    that write and are the only values collected.
+    into the shared checkpoint folder (it feeds both sides of the next join, so an uncut plan would double per
+    step); the dangling mass for the next step and the largest change are observed while
+    it is checkpointed and are the only values collected.
     """
     spark = links.sparkSession
     w = weighted_edges(links)

@@ -28,16 +28,22 @@ BIAS_SHRINKAGE = 10.0
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
-def id_index(df: DataFrame, col: str) -> DataFrame | None:
-    """``(col, _idx)`` mapping 64-bit ids to dense 32-bit positions, or ``None`` when every
-    id already fits a 32-bit integer (then the id is its own position)."""
+def id_indexes(df: DataFrame, cols: list[str]) -> list[DataFrame | None]:
+    """Per column of ``cols``: ``(col, _idx)`` mapping 64-bit ids to dense 32-bit positions,
+    or ``None`` when every id already fits a 32-bit integer (the id is its own position).
+    The id ranges of all columns come from one aggregate pass."""
     from kestrel.operators.ordering import dense_rank_desc
 
-    bounds = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    if bounds["lo"] is None or (bounds["lo"] >= INT_MIN and bounds["hi"] <= INT_MAX):
-        return None
-    ranked = dense_rank_desc(df.select(col).distinct(), col, "_rank")
-    return ranked.select(col, (F.col("_rank") - 1).cast("int").alias("_idx"))
+    bounds = df.agg(*[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols]).first()
+    out = []
+    for c in cols:
+        lo, hi = bounds[f"lo_{c}"], bounds[f"hi_{c}"]
+        if lo is None or (lo >= INT_MIN and hi <= INT_MAX):
+            out.append(None)
+            continue
+        ranked = dense_rank_desc(df.select(c).distinct(), c, "_rank")
+        out.append(ranked.select(c, (F.col("_rank") - 1).cast("int").alias("_idx")))
+    return out
 
 
 def with_position(df: DataFrame, col: str, index: DataFrame | None, out: str) -> DataFrame:
@@ -135,7 +141,7 @@ def fit_rating_model(train: DataFrame, rank: int = 10, reg: float = 0.3, iterati
     after_user = centred.join(user_bias, "user_id").select("user_id", "item_id", (F.col("_r") - F.col("bu")).alias("_r"))
     item_bias = after_user.groupBy("item_id").agg((F.sum("_r") / (F.count(F.lit(1)) + F.lit(BIAS_SHRINKAGE))).alias("bi"))
     residual = after_user.join(item_bias, "item_id").select("user_id", "item_id", (F.col("_r") - F.col("bi")).alias("residual"))
-    users, items = id_index(train, "user_id"), id_index(train, "item_id")
+    users, items = id_indexes(train, ["user_id", "item_id"])
     positioned = with_position(with_position(residual, "user_id", users, "_u"), "item_id", items, "_i")
     als = ALS(
         rank=rank, regParam=reg, maxIter=iterations, seed=seed,
@@ -164,20 +170,17 @@ def item_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10, ran
     each user has not scored, from ALS factors of the latest valid scores.
 
     ALS ranks every movie for a user. A user's top ``k + s`` movies contain at least ``k``
-    unseen ones when the user has seen ``s`` movies, so most users are served with
-    ``s`` = the 99th percentile of movies seen, and the heavier users in a second pass
-    sized by their own largest count: the result is exact for every user."""
+    unseen ones when the user has seen at most ``s`` movies, so users are served in tiers
+    of movies seen (up to the median, the 90th and 99th percentiles, and the maximum),
+    each tier asking for ``k`` plus its upper bound: exact for every user, while light
+    users are not charged the candidates of heavy ones."""
     from pyspark.ml.recommendation import ALS
 
     titles = unique_lookup(movies.select("item_id", "title"), "item_id", ["title"], "movies")
     seen = latest_scores(ratings).join(titles.select("item_id"), "item_id", "left_semi").persist()
-    users, items = id_index(seen, "user_id"), id_index(seen, "item_id")
+    users, items = id_indexes(seen, ["user_id", "item_id"])
     positioned = with_position(with_position(seen, "user_id", users, "_u"), "item_id", items, "_i")
     model = ALS(rank=rank, regParam=reg, maxIter=10, seed=seed, userCol="_u", itemCol="_i", ratingCol="rating").fit(positioned)
-    counts = with_position(seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen")), "user_id", users, "_u")
-    light_cap = int(counts.approxQuantile("_seen", [0.99], 0.0)[0] or 0)
-    heavy = counts.where(F.col("_seen") > light_cap)
-    heavy_cap = heavy.agg(F.max("_seen")).first()[0]
 
     def back_to_ids(df: DataFrame, col: str, index: DataFrame | None, pos: str) -> DataFrame:
         if index is None:
@@ -191,15 +194,28 @@ def item_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10, ran
         named = back_to_ids(back_to_ids(flat, "user_id", users, "_u"), "item_id", items, "_i")
         return named.select("user_id", "item_id", "score").join(seen.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
 
-    light_users = counts.where(F.col("_seen") <= light_cap).select("user_id")
-    candidates = unseen_top(model.recommendForAllUsers(k + light_cap)).join(light_users, "user_id", "left_semi")
-    if heavy_cap is not None:
-        candidates = candidates.unionByName(unseen_top(model.recommendForUserSubset(heavy.select("_u"), k + int(heavy_cap))))
+    counts = with_position(seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen")), "user_id", users, "_u")
+    counts = counts.persist()
+    # Any cut points keep the result exact (each tier uses its own bound), so approximate
+    # quantiles suffice; their summary stays small however many users there are.
+    cuts = counts.approxQuantile("_seen", [0.5, 0.9, 0.99], 0.01)
+    most = counts.agg(F.max("_seen")).first()[0] or 0
+    # Users are served in tiers of movies seen; a tier asks ALS for k plus its largest
+    # count, which always leaves k unseen movies (or every unseen one).
+    bounds = sorted({int(c) for c in cuts if c is not None} | {int(most)})
+    candidates = None
+    lower = -1
+    for upper in bounds:
+        tier = counts.where((F.col("_seen") > lower) & (F.col("_seen") <= upper)).select("_u")
+        found = unseen_top(model.recommendForUserSubset(tier, k + upper))
+        candidates = found if candidates is None else candidates.unionByName(found)
+        lower = upper
     ranked = candidates.withColumn(
         "rank", F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())).cast("int")
     ).where(F.col("rank") <= k)
     named = lookup_join(ranked, titles, "item_id").select("user_id", "rank", "item_id", "title", "score")
     table, _ = materialize(named, "item-recommendations")
+    counts.unpersist()
     seen.unpersist()
     return table
 
