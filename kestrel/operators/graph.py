@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.materialize import materialize
+from kestrel.operators.materialize import bucketed_table, drop_table, fits_broadcast, materialize
 
 
 def edges(links: DataFrame, head: str = "hero_id", listed: str = "linked") -> DataFrame:
@@ -237,21 +237,34 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return labels.select("node", F.col("label").alias("component"))
 
 
+# Bytes per row of the rank table (node id, rank, flag) as it is broadcast.
+_RANK_ROW_BYTES = 32
+
+
 def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 500) -> DataFrame:
     """``(node, rank)``: PageRank with multiplicity-weighted links; the rank of nodes without
     out-links is spread evenly over all nodes. Ranks are positive and sum to 1.
 
     Power iteration until the largest relative change of any rank in one step is below
-    ``tol`` (the remaining error is then of the same order). Each step's state is written
-    into the shared checkpoint folder (it feeds both sides of the next join, so an uncut plan would double per
-    step); the dangling mass for the next step and the largest change are observed while
-    it is checkpointed and are the only values collected.
+    ``tol`` (the remaining error is then of the same order). Each step joins the rank
+    table to the transition table ``(src, dst, p)`` by source, then sums the carried rank
+    per destination with a map-side partial aggregate. The join never moves the links:
+
+    - when the observed node count puts the rank table under the broadcast threshold,
+      the links are cached once and the rank table is broadcast to them;
+    - otherwise the links are written once as a table bucketed by source, and each
+      step's ranks are written bucketed by node into as many buckets, so the join
+      reads matching buckets side by side.
+
+    Each step's state is written to the shared checkpoint folder (a checkpoint or the
+    bucketed table). That cuts the plan, which would otherwise double per step, and
+    survives lost executors. The dangling mass for the next step and the largest change
+    are observed during the write and are the only values collected.
     """
     spark = links.sparkSession
     w = weighted_edges(links)
     outs = w.groupBy("src").agg(F.sum("w").alias("_out"))
     probs = w.join(outs, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
-    probs = probs.persist(StorageLevel.MEMORY_AND_DISK)
     has_out = outs.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     state, stats = materialize(
         nodes(links).join(has_out, "node", "left").select("node", F.col("_has_out").isNull().alias("dangling")),
@@ -260,31 +273,49 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
     )
     n_nodes = stats.get("n") or 0
     if n_nodes == 0:
-        probs.unpersist()
         return spark.createDataFrame([], "node bigint, rank double")
+    small = fits_broadcast(spark, n_nodes, _RANK_ROW_BYTES)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tables: list[str] = []
+    if small:
+        probs = probs.persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        probs, _, name, _ = bucketed_table(probs, "src", buckets, "pagerank-links")
+        tables.append(name)
     state = state.withColumn("rank", F.lit(1.0 / n_nodes))
+    last_path = None
     dangling_mass = (stats.get("dangling") or 0) / n_nodes
     base = (1.0 - damping) / n_nodes
     for _ in range(max_iter):
-        # One shuffle per step: each node's own row (flag, previous rank) and the rank its
-        # in-links carry meet in a single aggregation.
-        carried = probs.join(state.select(F.col("node").alias("src"), "rank"), "src").select(
+        ranks = state.select(F.col("node").alias("src"), "rank")
+        carried = probs.join(F.broadcast(ranks) if small else ranks, "src").select(
             F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("dangling"),
             F.lit(None).cast("double").alias("_prev"), (F.col("rank") * F.col("p")).alias("_c"),
         )
+        # Each node's own row (flag, previous rank) and the rank its in-links carry meet
+        # in one aggregation.
         own = state.select("node", "dangling", F.col("rank").alias("_prev"), F.lit(0.0).alias("_c"))
         summed = own.unionByName(carried).groupBy("node").agg(
             F.max("dangling").alias("dangling"), F.max("_prev").alias("_prev"), F.sum("_c").alias("_c")
         )
         rank = F.lit(base) + F.lit(damping) * (F.col("_c") + F.lit(dangling_mass / n_nodes))
-        nxt, stats = materialize(
-            summed.select("node", "dangling", rank.alias("rank"), (F.abs(rank - F.col("_prev")) / rank).alias("_delta")),
-            "pagerank-state",
-            {"dm": F.sum(F.when(F.col("dangling"), F.col("rank"))), "delta": F.max("_delta")},
-        )
-        state = nxt.select("node", "dangling", "rank")
+        step = summed.select("node", "dangling", rank.alias("rank"), (F.abs(rank - F.col("_prev")) / rank).alias("_delta"))
+        metrics = {"dm": F.sum(F.when(F.col("dangling"), F.col("rank"))), "delta": F.max("_delta")}
+        if small:
+            state, stats = materialize(step, "pagerank-state", metrics)
+        else:
+            state, stats, name, last_path = bucketed_table(step, "node", buckets, "pagerank-state", metrics)
+            if len(tables) > 1:
+                drop_table(spark, tables.pop())
+            tables.append(name)
         dangling_mass = stats.get("dm") or 0.0
         if (stats.get("delta") or 0.0) < tol:
             break
-    probs.unpersist()
-    return state.select("node", "rank")
+    if small:
+        probs.unpersist()
+        return state.select("node", "rank")
+    # The result reads the last state's folder directly, so the catalog entries can go.
+    result = spark.read.parquet(last_path).select("node", "rank")
+    for name in tables:
+        drop_table(spark, name)
+    return result

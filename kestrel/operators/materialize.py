@@ -9,9 +9,11 @@ loop are gathered by ``Observation`` in the same action that fills the checkpoin
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+import uuid
 
-from kestrel.session import checkpoint_root
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from kestrel.session import checkpoint_root, scratch_location
 
 
 def materialize(df: DataFrame, label: str, metrics: dict[str, Column] | None = None) -> tuple[DataFrame, dict]:
@@ -29,3 +31,48 @@ def materialize(df: DataFrame, label: str, metrics: dict[str, Column] | None = N
     df.unpersist()
     values = dict(observation.get) if observation is not None else {}
     return saved, values
+
+
+
+def bucketed_table(df: DataFrame, key: str, buckets: int, label: str, metrics: dict[str, Column] | None = None) -> tuple[DataFrame, dict, str, str]:
+    """Write ``df`` as a table bucketed by ``key`` into a new folder under the shared
+    checkpoint folder; return the table, the values of ``metrics`` from the same write,
+    the table's name (drop it with ``drop_table`` once it is no longer read) and its
+    folder.
+
+    Two tables bucketed by their join keys into the same number of buckets join without
+    moving either side, which a checkpoint or a cache cannot promise: neither keeps its
+    layout known to the planner. Iterative jobs write the large side once and each
+    round's state this way, so a round shuffles only what it must regroup.
+    """
+    spark = df.sparkSession
+    name = f"kestrel_{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    observation = None
+    if metrics:
+        observation = Observation(label)
+        df = df.observe(observation, *[expr.alias(n) for n, expr in metrics.items()])
+    path = scratch_location(spark, label)
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    values = dict(observation.get) if observation is not None else {}
+    return spark.table(name), values, name, path
+
+
+def drop_table(spark, name: str) -> None:
+    """Forget a table written by ``bucketed_table`` (its files stay with the checkpoints)."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes (-1 when broadcasting is off)."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
+    digits = text.rstrip("kmgb")
+    return int(float(digits) * _UNITS.get(text[len(digits):] or "b", 1))
+
+
+def fits_broadcast(spark: SparkSession, rows: int, row_bytes: int) -> bool:
+    """Whether ``rows`` rows of about ``row_bytes`` bytes each fit the broadcast threshold."""
+    limit = broadcast_limit(spark)
+    return 0 <= rows * row_bytes <= limit

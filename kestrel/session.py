@@ -49,6 +49,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        # A folder on one machine cannot hold state that other executors read back.
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can read")
     local = tempfile.mkdtemp(prefix="kestrel-checkpoints-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

@@ -3,10 +3,13 @@
 from collections import defaultdict, deque
 
 import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kestrel.operators import graph
+from kestrel.operators.materialize import bucketed_table, drop_table
 from kestrel.plans import heroes
 
 # Random adjacency rows: a head id and its listed ids (repeats and self-links allowed).
@@ -103,7 +106,9 @@ def test_mutual_pairs_match_counts(spark, rows):
     assert got == expected
 
 
-def test_pagerank_matches_linear_solve(spark):
+@pytest.mark.parametrize("broadcast_threshold", ["10485760b", "-1"])
+def test_pagerank_matches_linear_solve(spark, broadcast_threshold):
+    # "-1" turns broadcasting off, so the links and ranks are written as bucketed tables.
     rows = [(1, [2, 3, 3]), (2, [3]), (3, [1]), (4, [4, 1]), (5, []), (1, [6])]
     nodes = sorted({h for h, _ in rows} | {d for _, d in edge_list(rows)})
     idx = {v: i for i, v in enumerate(nodes)}
@@ -113,7 +118,31 @@ def test_pagerank_matches_linear_solve(spark):
         w[idx[a], idx[b]] += 1
     m = np.array([0.85 * w[i] / w[i].sum() if w[i].sum() else np.full(n, 0.85 / n) for i in range(n)])
     exact = np.linalg.solve(np.eye(n) - m.T, np.full(n, 0.15 / n))
-    got = {r.node: r.rank for r in graph.pagerank(links_df(spark, rows)).collect()}
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+    try:
+        got = {r.node: r.rank for r in graph.pagerank(links_df(spark, rows)).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v in nodes:
         assert abs(got[v] - exact[idx[v]]) / exact[idx[v]] < 1e-7
+
+
+def test_bucketed_tables_join_without_moving_either_side(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 2000).select((F.col("id") % 50).alias("src"), (F.col("id") % 7).alias("dst"))
+        small = spark.range(0, 50).select(F.col("id").alias("node"), F.lit(1.0).alias("rank"))
+        left, _, left_name, _ = bucketed_table(big, "src", 4, "test-links")
+        right, stats, right_name, _ = bucketed_table(small, "node", 4, "test-ranks", {"n": F.count(F.lit(1))})
+        joined = left.join(right.select(F.col("node").alias("src"), "rank"), "src")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert stats["n"] == 50
+        assert joined.count() == 2000
+        assert "Exchange" not in plan
+        drop_table(spark, left_name)
+        drop_table(spark, right_name)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
