@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.materialize import bucketed_table, drop_table, fits_broadcast, materialize
+from kestrel.operators.materialize import RoundLayout, materialize
 
 
 def edges(links: DataFrame, head: str = "hero_id", listed: str = "linked") -> DataFrame:
@@ -104,11 +104,6 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     return members.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
 
 
-def _cut(df: DataFrame, label: str) -> DataFrame:
-    """Checkpoint ``df`` into the shared checkpoint folder, cutting its plan."""
-    return materialize(df, label)[0]
-
-
 def search_seed(all_nodes: DataFrame, start: int) -> DataFrame:
     """``(node, distance)``: the start at distance 0 and every other node unreached (null)."""
     start_row = all_nodes.sparkSession.createDataFrame([(int(start),)], "node bigint")
@@ -203,6 +198,10 @@ def round_stats(distances: DataFrame, out_degrees: DataFrame, rounds: int) -> Da
     )
 
 
+# Bytes per row of a per-round state table (a node id and one or two values) as broadcast.
+_STATE_ROW_BYTES = 32
+
+
 def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``(node, component)``: the smallest id of each node's undirected component.
 
@@ -210,14 +209,26 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     label among itself and its neighbours, then the label of its label. Labels only fall
     and always name a node of the same component, so the fixpoint is the component's
     smallest id; pointer jumping shortens long chains to logarithmically many rounds.
+    The edge table is laid out once for the per-round join with the labels (see
+    ``RoundLayout``): cached with the labels broadcast when they are small, else both
+    bucketed by node. The pointer-jumping join is keyed by label, which a giant component
+    makes skewed; adaptive execution splits that partition.
     """
+    spark = links.sparkSession
     und = undirected_edges(links)
     both = und.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         und.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = _cut(nodes(links).select("node", F.col("node").alias("label")), "component-labels")
+    )
+    labels, stats = materialize(
+        nodes(links).select("node", F.col("node").alias("label")), "component-labels", {"n": F.count(F.lit(1))}
+    )
+    layout = RoundLayout(spark, stats.get("n") or 0, _STATE_ROW_BYTES, "components")
+    both = layout.fixed(both, "src")
+    result = labels
     for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
+        offers = both.join(layout.side(labels.withColumnRenamed("node", "src")), "src").select(
+            F.col("dst").alias("node"), "label"
+        )
         lowest = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
         jumped = (
             lowest.alias("n")
@@ -225,20 +236,16 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
             .select(F.col("n.node").alias("node"), F.least(F.col("n.label"), F.coalesce(F.col("l.label"), F.col("n.label"))).alias("label"))
         )
         compared = jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-        updated, stats = materialize(
-            compared.select("node", "label", "_old"),
-            "component-labels",
+        updated, stats, result = layout.state(
+            compared.select("node", "label", "_old"), "node",
             {"changed": F.count(F.when(F.col("label") != F.col("_old"), 1))},
         )
         labels = updated.select("node", "label")
         if not stats.get("changed"):
             break
-    both.unpersist()
-    return labels.select("node", F.col("label").alias("component"))
-
-
-# Bytes per row of the rank table (node id, rank, flag) as it is broadcast.
-_RANK_ROW_BYTES = 32
+    out = result.select("node", F.col("label").alias("component"))
+    layout.close()
+    return out
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 500) -> DataFrame:
@@ -248,18 +255,16 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
     Power iteration until the largest relative change of any rank in one step is below
     ``tol`` (the remaining error is then of the same order). Each step joins the rank
     table to the transition table ``(src, dst, p)`` by source, then sums the carried rank
-    per destination with a map-side partial aggregate. The join never moves the links:
-
-    - when the observed node count puts the rank table under the broadcast threshold,
-      the links are cached once and the rank table is broadcast to them;
-    - otherwise the links are written once as a table bucketed by source, and each
-      step's ranks are written bucketed by node into as many buckets, so the join
-      reads matching buckets side by side.
-
-    Each step's state is written to the shared checkpoint folder (a checkpoint or the
-    bucketed table). That cuts the plan, which would otherwise double per step, and
-    survives lost executors. The dangling mass for the next step and the largest change
-    are observed during the write and are the only values collected.
+    per destination with a map-side partial aggregate. The join never moves the links
+    (see ``RoundLayout``): when the observed node count puts the rank table under the
+    broadcast threshold, the links are cached and the ranks broadcast to them; otherwise
+    the links are written once bucketed by source and each step's ranks bucketed by node
+    into as many buckets, so the join reads matching buckets side by side.
+
+    Each step's state is written to the shared checkpoint folder, which cuts the plan
+    (it would otherwise double per step) and survives lost executors. The dangling mass
+    for the next step and the largest change are observed during the write and are the
+    only values collected.
     """
     spark = links.sparkSession
     w = weighted_edges(links)
@@ -274,21 +279,15 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
     n_nodes = stats.get("n") or 0
     if n_nodes == 0:
         return spark.createDataFrame([], "node bigint, rank double")
-    small = fits_broadcast(spark, n_nodes, _RANK_ROW_BYTES)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tables: list[str] = []
-    if small:
-        probs = probs.persist(StorageLevel.MEMORY_AND_DISK)
-    else:
-        probs, _, name, _ = bucketed_table(probs, "src", buckets, "pagerank-links")
-        tables.append(name)
+    layout = RoundLayout(spark, n_nodes, _STATE_ROW_BYTES, "pagerank")
+    probs = layout.fixed(probs, "src")
     state = state.withColumn("rank", F.lit(1.0 / n_nodes))
-    last_path = None
+    result = state
     dangling_mass = (stats.get("dangling") or 0) / n_nodes
     base = (1.0 - damping) / n_nodes
     for _ in range(max_iter):
-        ranks = state.select(F.col("node").alias("src"), "rank")
-        carried = probs.join(F.broadcast(ranks) if small else ranks, "src").select(
+        ranks = layout.side(state.select(F.col("node").alias("src"), "rank"))
+        carried = probs.join(ranks, "src").select(
             F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("dangling"),
             F.lit(None).cast("double").alias("_prev"), (F.col("rank") * F.col("p")).alias("_c"),
         )
@@ -299,23 +298,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
             F.max("dangling").alias("dangling"), F.max("_prev").alias("_prev"), F.sum("_c").alias("_c")
         )
         rank = F.lit(base) + F.lit(damping) * (F.col("_c") + F.lit(dangling_mass / n_nodes))
-        step = summed.select("node", "dangling", rank.alias("rank"), (F.abs(rank - F.col("_prev")) / rank).alias("_delta"))
-        metrics = {"dm": F.sum(F.when(F.col("dangling"), F.col("rank"))), "delta": F.max("_delta")}
-        if small:
-            state, stats = materialize(step, "pagerank-state", metrics)
-        else:
-            state, stats, name, last_path = bucketed_table(step, "node", buckets, "pagerank-state", metrics)
-            if len(tables) > 1:
-                drop_table(spark, tables.pop())
-            tables.append(name)
+        state, stats, result = layout.state(
+            summed.select("node", "dangling", rank.alias("rank"), (F.abs(rank - F.col("_prev")) / rank).alias("_delta")),
+            "node",
+            {"dm": F.sum(F.when(F.col("dangling"), F.col("rank"))), "delta": F.max("_delta")},
+        )
         dangling_mass = stats.get("dm") or 0.0
         if (stats.get("delta") or 0.0) < tol:
             break
-    if small:
-        probs.unpersist()
-        return state.select("node", "rank")
-    # The result reads the last state's folder directly, so the catalog entries can go.
-    result = spark.read.parquet(last_path).select("node", "rank")
-    for name in tables:
-        drop_table(spark, name)
-    return result
+    out = result.select("node", "rank")
+    layout.close()
+    return out

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.session import checkpoint_root, scratch_location
 
@@ -76,3 +78,56 @@ def fits_broadcast(spark: SparkSession, rows: int, row_bytes: int) -> bool:
     """Whether ``rows`` rows of about ``row_bytes`` bytes each fit the broadcast threshold."""
     limit = broadcast_limit(spark)
     return 0 <= rows * row_bytes <= limit
+
+
+class RoundLayout:
+    """Storage for an iterative job that joins per-round state to a fixed large table.
+
+    ``rows`` bounds the state's row count (observed by the caller). When that many rows
+    of ``row_bytes`` fit the broadcast threshold, the fixed table is cached and the state
+    is checkpointed each round and broadcast to it. Otherwise both are written as tables
+    bucketed by their join keys into the same number of buckets, so the per-round join
+    moves neither side. Either way each round's state lands in the shared checkpoint
+    folder, which cuts the plan and survives lost executors.
+    """
+
+    def __init__(self, spark: SparkSession, rows: int, row_bytes: int, label: str):
+        self.spark = spark
+        self.small = fits_broadcast(spark, rows, row_bytes)
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.label = label
+        self._tables: list[str] = []
+        self._cached: list[DataFrame] = []
+
+    def fixed(self, df: DataFrame, key: str) -> DataFrame:
+        """Lay out the large table read every round, keyed by ``key``."""
+        if self.small:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._cached.append(df)
+            return df
+        table, _, name, _ = bucketed_table(df, key, self.buckets, f"{self.label}-fixed")
+        self._tables.append(name)
+        return table
+
+    def state(self, df: DataFrame, key: str, metrics: dict[str, Column] | None = None) -> tuple[DataFrame, dict, DataFrame]:
+        """Write one round's state keyed by ``key``. Return it for the next round's joins,
+        the observed metrics, and the same rows read from their files, which stay
+        readable after ``close`` (use that one in results)."""
+        if self.small:
+            saved, values = materialize(df, f"{self.label}-state", metrics)
+            return saved, values, saved
+        table, values, name, path = bucketed_table(df, key, self.buckets, f"{self.label}-state", metrics)
+        self._tables.append(name)
+        return table, values, self.spark.read.parquet(path)
+
+    def side(self, df: DataFrame) -> DataFrame:
+        """The state as the build side of its join with the fixed table."""
+        return F.broadcast(df) if self.small else df
+
+    def close(self) -> None:
+        """Release cached tables and forget written ones (files stay with the checkpoints)."""
+        for df in self._cached:
+            df.unpersist()
+        for name in self._tables:
+            drop_table(self.spark, name)
+        self._cached, self._tables = [], []

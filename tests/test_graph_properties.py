@@ -1,6 +1,7 @@
 """Graph operators against straightforward plain-Python computations on random small graphs."""
 
 from collections import defaultdict, deque
+from contextlib import contextmanager
 
 import numpy as np
 import pytest
@@ -52,9 +53,7 @@ def test_search_matches_queue_search(spark, rows, bound):
     assert got == python_bfs(rows, start, bound)
 
 
-@SETTINGS
-@given(rows=ROWS)
-def test_components_match_union_find(spark, rows):
+def union_find_components(rows):
     nodes = {h for h, _ in rows} | {d for _, d in edge_list(rows)}
     parent = {v: v for v in nodes}
 
@@ -70,9 +69,33 @@ def test_components_match_union_find(spark, rows):
     smallest = {}
     for v in nodes:
         smallest[find(v)] = min(smallest.get(find(v), v), v)
-    expected = {v: smallest[find(v)] for v in nodes}
+    return {v: smallest[find(v)] for v in nodes}
+
+
+@contextmanager
+def broadcast_threshold(spark, value):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", value)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+@SETTINGS
+@given(rows=ROWS)
+def test_components_match_union_find(spark, rows):
     got = {r.node: r.component for r in graph.connected_components(links_df(spark, rows)).collect()}
-    assert got == expected
+    assert got == union_find_components(rows)
+
+
+def test_components_with_bucketed_layout(spark):
+    # A long chain needs several rounds; "-1" turns broadcasting off, so the edges and
+    # labels are written as bucketed tables.
+    rows = [(i, [i - 1]) for i in range(30, 0, -1)] + [(40, [41, 41]), (42, [])]
+    with broadcast_threshold(spark, "-1"):
+        got = {r.node: r.component for r in graph.connected_components(links_df(spark, rows)).collect()}
+    assert got == union_find_components(rows)
 
 
 @SETTINGS
@@ -106,8 +129,8 @@ def test_mutual_pairs_match_counts(spark, rows):
     assert got == expected
 
 
-@pytest.mark.parametrize("broadcast_threshold", ["10485760b", "-1"])
-def test_pagerank_matches_linear_solve(spark, broadcast_threshold):
+@pytest.mark.parametrize("threshold", ["10485760b", "-1"])
+def test_pagerank_matches_linear_solve(spark, threshold):
     # "-1" turns broadcasting off, so the links and ranks are written as bucketed tables.
     rows = [(1, [2, 3, 3]), (2, [3]), (3, [1]), (4, [4, 1]), (5, []), (1, [6])]
     nodes = sorted({h for h, _ in rows} | {d for _, d in edge_list(rows)})
@@ -118,21 +141,15 @@ def test_pagerank_matches_linear_solve(spark, broadcast_threshold):
         w[idx[a], idx[b]] += 1
     m = np.array([0.85 * w[i] / w[i].sum() if w[i].sum() else np.full(n, 0.85 / n) for i in range(n)])
     exact = np.linalg.solve(np.eye(n) - m.T, np.full(n, 0.15 / n))
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
-    try:
+    with broadcast_threshold(spark, threshold):
         got = {r.node: r.rank for r in graph.pagerank(links_df(spark, rows)).collect()}
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v in nodes:
         assert abs(got[v] - exact[idx[v]]) / exact[idx[v]] < 1e-7
 
 
 def test_bucketed_tables_join_without_moving_either_side(spark):
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
+    with broadcast_threshold(spark, "-1"):
         big = spark.range(0, 2000).select((F.col("id") % 50).alias("src"), (F.col("id") % 7).alias("dst"))
         small = spark.range(0, 50).select(F.col("id").alias("node"), F.lit(1.0).alias("rank"))
         left, _, left_name, _ = bucketed_table(big, "src", 4, "test-links")
@@ -144,5 +161,3 @@ def test_bucketed_tables_join_without_moving_either_side(spark):
         assert "Exchange" not in plan
         drop_table(spark, left_name)
         drop_table(spark, right_name)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
