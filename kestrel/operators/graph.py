@@ -104,6 +104,10 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     return members.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
 
 
+# Bytes per row of a per-round state table (a node id and one or two values) as broadcast.
+_STATE_ROW_BYTES = 32
+
+
 def search_seed(all_nodes: DataFrame, start: int) -> DataFrame:
     """``(node, distance)``: the start at distance 0 and every other node unreached (null)."""
     start_row = all_nodes.sparkSession.createDataFrame([(int(start),)], "node bigint")
@@ -144,13 +148,20 @@ def breadth_first_search(wedges: DataFrame, start: int, bound: int, target: int
     """Shortest directed hop counts from ``start`` over ``wedges (src, dst, w)``, at most ``bound``.
 
     Each round joins the frontier (nodes first reached in the previous round) to the edge
-    table, keeps the destinations not visited yet and checkpoints them. The search stops
-    when the frontier empties, after ``bound`` rounds or, with a ``target``, on reaching
-    it; the hit count is then the multiplicity of edges from the frontier into the target.
-    No side is forced into a broadcast: a frontier can grow to the size of the graph.
+    table, keeps the destinations not visited yet and writes them to the checkpoint
+    folder. The search stops when the frontier empties, after ``bound`` rounds or, with a
+    ``target``, on reaching it; the hit count is then the multiplicity of edges from the
+    frontier into the target. A frontier can grow to the size of the graph, so the edge
+    count (at least the number of nodes any frontier can hold, less one) decides the
+    layout: cached edges with broadcast frontiers when that bound fits the broadcast
+    threshold, else edges and frontiers bucketed alike so the join moves neither.
     """
     spark: SparkSession = wedges.sparkSession
     adj = wedges.select("src", "dst", "w").persist(StorageLevel.MEMORY_AND_DISK)
+    layout = RoundLayout(spark, adj.count() + 1, _STATE_ROW_BYTES, "search")
+    links = layout.fixed(adj, "src")
+    if not layout.small:
+        adj.unpersist()
     frontier = spark.createDataFrame([(int(start),)], "node bigint")
     levels = [frontier.select("node", F.lit(0).alias("distance"))]
     visited = frontier
@@ -161,15 +172,15 @@ def breadth_first_search(wedges: DataFrame, start: int, bound: int, target: int
     r = 0
     while not reached_target and r < bound:
         r += 1
-        expanded = expand_frontier(frontier, adj)
+        expanded = expand_frontier(layout.side(frontier), links)
         hit = (F.col("node") == F.lit(target)) if target is not None else F.lit(False)
-        fresh, stats = materialize(
-            unvisited(expanded, visited), "search-frontier", {"n": F.count(F.lit(1)), "hit": F.max(hit)}
+        fresh, stats, kept = layout.state(
+            unvisited(expanded, visited), "node", {"n": F.count(F.lit(1)), "hit": F.max(hit)}
         )
         result.rounds = r
         if not stats.get("n"):
             break
-        levels.append(fresh.select("node", F.lit(r).alias("distance")))
+        levels.append(kept.select("node", F.lit(r).alias("distance")))
         if stats.get("hit"):
             reached_target = True
             result.distance = r
@@ -178,7 +189,7 @@ def breadth_first_search(wedges: DataFrame, start: int, bound: int, target: int
             break
         visited = visited.unionByName(fresh)
         frontier = fresh
-    adj.unpersist()
+    layout.close()
     distances = levels[0]
     for level in levels[1:]:
         distances = distances.unionByName(level)
@@ -198,10 +209,6 @@ def round_stats(distances: DataFrame, out_degrees: DataFrame, rounds: int) -> Da
     )
 
 
-# Bytes per row of a per-round state table (a node id and one or two values) as broadcast.
-_STATE_ROW_BYTES = 32
-
-
 def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``(node, component)``: the smallest id of each node's undirected component.
 

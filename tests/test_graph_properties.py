@@ -53,6 +53,17 @@ def test_search_matches_queue_search(spark, rows, bound):
     assert got == python_bfs(rows, start, bound)
 
 
+def test_search_with_bucketed_layout(spark):
+    # A chain with a shortcut and a branch; "-1" turns broadcasting off, so the edges and
+    # frontiers are written as bucketed tables.
+    rows = [(i, [i + 1]) for i in range(1, 12)] + [(1, [5, 5]), (5, [20]), (20, [21, 1])]
+    with broadcast_threshold(spark, "-1"):
+        found = graph.breadth_first_search(graph.weighted_edges(links_df(spark, rows)), 1, 10, 21)
+        got = {r.node: r.distance for r in found.distances.collect()}
+    assert (found.distance, found.hits) == (3, 1)
+    assert got == {v: d for v, d in python_bfs(rows, 1, 10).items() if d <= 3}
+
+
 def union_find_components(rows):
     nodes = {h for h, _ in rows} | {d for _, d in edge_list(rows)}
     parent = {v: v for v in nodes}
