@@ -6,7 +6,7 @@ alone on a natural input, so it can be run, timed and checked in isolation:
 - projections, filters and generators: ``filter_equals``, ``explode_tokens``, ``explode_edges``;
 - joins and keyed aggregates: ``broadcast_lookup_join``, ``count_by_key``,
   ``int_mean_by_key``, ``money_sum_by_key``, ``min_by_key``;
-- orderings: ``sort_by_key``, ``sort_by_measure``, ``top1_by_measure``;
+- orderings: ``sort_by_key``, ``sort_by_measure``, ``top_one_by_measure``;
 - column transforms: ``split_text_column``, ``normalize_words``, ``extract_quoted_name``,
   ``convert_temperature``, ``round_to_hundredths``;
 - search steps: ``bfs_seed``, ``bfs_expand``, ``bfs_merge``, ``bfs_target_hits``;
@@ -85,7 +85,7 @@ def run_sort_by_measure(spark: SparkSession, base_dir: str) -> DataFrame:
     return ordered(count_by_key(read_table(spark, base_dir, "ratings", ["user_id"]), "user_id"), "n", "user_id")
 
 
-def run_top1_by_measure(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_top_one_by_measure(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(user_id, n)``: the most active rater, the smallest id winning a tie."""
     counts = count_by_key(read_table(spark, base_dir, "ratings", ["user_id"]), "user_id")
     return top_k(counts, 1, [F.col("n").desc(), F.col("user_id").asc()]).select("user_id", "n")
@@ -196,7 +196,7 @@ SORT_BY_KEY_SQL = "SELECT age, COUNT(*)::BIGINT AS n FROM friends GROUP BY age O
 
 SORT_BY_MEASURE_SQL = "SELECT user_id, COUNT(*)::BIGINT AS n FROM ratings GROUP BY user_id ORDER BY n, user_id"
 
-TOP1_BY_MEASURE_SQL = "SELECT user_id, COUNT(*)::BIGINT AS n FROM ratings GROUP BY user_id ORDER BY n DESC, user_id LIMIT 1"
+TOP_ONE_BY_MEASURE_SQL = "SELECT user_id, COUNT(*)::BIGINT AS n FROM ratings GROUP BY user_id ORDER BY n DESC, user_id LIMIT 1"
 
 SPLIT_TEXT_COLUMN_SQL = f"SELECT line_id, {_TOKENS_SQL} AS tokens FROM book_lines"
 

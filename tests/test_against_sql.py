@@ -30,7 +30,7 @@ CASES = {
     "min_by_key": (primitives.run_min_by_key, primitives.MIN_BY_KEY_SQL, False),
     "sort_by_key": (primitives.run_sort_by_key, primitives.SORT_BY_KEY_SQL, True),
     "sort_by_measure": (primitives.run_sort_by_measure, primitives.SORT_BY_MEASURE_SQL, True),
-    "top1_by_measure": (primitives.run_top1_by_measure, primitives.TOP1_BY_MEASURE_SQL, False),
+    "top_one_by_measure": (primitives.run_top_one_by_measure, primitives.TOP_ONE_BY_MEASURE_SQL, False),
     "split_text_column": (primitives.run_split_text_column, primitives.SPLIT_TEXT_COLUMN_SQL, False),
     "normalize_words": (primitives.run_normalize_words, primitives.NORMALIZE_WORDS_SQL, False),
     "extract_quoted_name": (primitives.run_extract_quoted_name, primitives.EXTRACT_QUOTED_NAME_SQL, False),
