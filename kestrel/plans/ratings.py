@@ -182,6 +182,28 @@ def ratings_per_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def genre_monthly_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre of a catalogued movie and UTC calendar month of ``rated_at``: rating rows,
+    valid rows and mean valid score, to follow each genre's popularity over time.
+
+    Rows without a time belong to no month and are left out. Ratings are first reduced to
+    one row per (movie, month) with partial sums, so the fan-out to genres multiplies
+    movie-months, not rating rows, and the hot movie costs one row per task and month."""
+    timed = ratings.where(F.col("rated_at").isNotNull()).select(
+        "item_id", F.trunc(utc_day(F.col("rated_at")), "month").alias("month_start"), valid_score("rating").alias("_score")
+    )
+    per_item_month = timed.groupBy("item_id", "month_start").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("_score").alias("_valid"), F.sum("_score").alias("_sum")
+    )
+    genres = movies.select("item_id", F.explode(F.array_distinct("genres")).alias("genre"))
+    joined = per_item_month.join(genres, "item_id", "inner")
+    return joined.groupBy("genre", "month_start").agg(
+        F.sum("_rows").alias("n_ratings"),
+        F.sum("_valid").alias("n_valid"),
+        (F.sum("_sum") / F.sum("_valid")).alias("mean_rating"),
+    )
+
+
 def release_year(release_date) -> F.Column:
     """The four-digit year of a ``dd-Mon-yyyy`` date text; null for null."""
     return F.element_at(F.split(release_date, "-"), -1).cast("int")
@@ -292,6 +314,12 @@ def run_ratings_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     return ratings_per_genre(_ratings(spark, base_dir, ["item_id", "rating"]), _movies(spark, base_dir, ["item_id", "genres"]))
 
 
+def run_genre_monthly_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    return genre_monthly_trends(
+        _ratings(spark, base_dir, ["item_id", "rating", "rated_at"]), _movies(spark, base_dir, ["item_id", "genres"])
+    )
+
+
 def run_ratings_by_release_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return ratings_by_release_year(_ratings(spark, base_dir, ["item_id"]), _movies(spark, base_dir, ["item_id", "release_date"]))
 
@@ -409,6 +437,16 @@ FROM ratings r JOIN g USING (item_id)
 GROUP BY g.genre
 """
 
+GENRE_MONTHLY_TRENDS_SQL = f"""
+WITH g AS (SELECT DISTINCT item_id, UNNEST(genres) AS genre FROM movies)
+SELECT g.genre, CAST(date_trunc('month', timezone('UTC', r.rated_at)) AS DATE) AS month_start,
+       COUNT(*)::BIGINT AS n_ratings, COUNT({_VALID_SCORE_SQL})::BIGINT AS n_valid,
+       AVG({_VALID_SCORE_SQL}) AS mean_rating
+FROM ratings r JOIN g USING (item_id)
+WHERE r.rated_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
 RATINGS_BY_RELEASE_YEAR_SQL = """
 SELECT CAST(right(m.release_date, 4) AS INTEGER) AS release_year,
        COUNT(DISTINCT r.item_id)::BIGINT AS n_movies, COUNT(*)::BIGINT AS n_ratings
