@@ -125,6 +125,27 @@ def coldest_day_per_station(weather: DataFrame) -> DataFrame:
     return best.select("station_id", F.col("_m.obs_date").alias("obs_date"), F.col("_m.value").alias("tmin"))
 
 
+def station_coverage(weather: DataFrame) -> DataFrame:
+    """Per station: days with any reading row, days with a value of each known reading
+    type (exact labels), the first and last day with a row, and the longest run of
+    consecutive days without any row between those two (0 when there is none).
+
+    Rows are first reduced to one row per station-day with one flag per type (combined on
+    the map side), so the per-station window that finds the gaps orders days, not
+    readings, and the final per-station aggregate reuses the window's partitioning."""
+    typed = [F.max((F.col("entry_type") == t) & F.col("value").isNotNull()).alias(f"_has_{t.lower()}") for t in KNOWN_TYPES]
+    days = weather.groupBy("station_id", "obs_date").agg(*typed)
+    by_day = Window.partitionBy("station_id").orderBy("obs_date")
+    gaps = days.withColumn("_gap", F.datediff("obs_date", F.lag("obs_date").over(by_day)) - 1)
+    return gaps.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("days_any"),
+        *[F.count(F.when(F.col(f"_has_{t.lower()}"), 1)).alias(f"days_{t.lower()}") for t in KNOWN_TYPES],
+        F.min("obs_date").alias("first_day"),
+        F.max("obs_date").alias("last_day"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("int").alias("longest_gap_days"),
+    )
+
+
 def _weather(spark, base, cols=None):
     return read_table(spark, base, "weather", cols)
 
@@ -161,6 +182,10 @@ def run_rolling_7day_mean_tmax(spark: SparkSession, base_dir: str) -> DataFrame:
     return rolling_7day_mean_tmax(_weather(spark, base_dir, ["station_id", "obs_date", "entry_type", "value"]))
 
 
+def run_station_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_coverage(_weather(spark, base_dir, ["station_id", "obs_date", "entry_type", "value"]))
+
+
 def run_coldest_day_per_station(spark: SparkSession, base_dir: str) -> DataFrame:
     return coldest_day_per_station(_weather(spark, base_dir, ["station_id", "obs_date", "entry_type", "value"]))
 
@@ -224,3 +249,24 @@ WHERE entry_type = 'TMIN' AND value IS NOT NULL
                AND x.entry_type = 'TMIN' AND x.value IS NOT NULL)
 GROUP BY station_id
 """
+
+STATION_COVERAGE_SQL = """
+WITH d AS (
+  SELECT station_id, obs_date,
+         bool_or(entry_type = 'TMAX' AND value IS NOT NULL) AS has_tmax,
+         bool_or(entry_type = 'TMIN' AND value IS NOT NULL) AS has_tmin,
+         bool_or(entry_type = 'PRCP' AND value IS NOT NULL) AS has_prcp,
+         bool_or(entry_type = 'SNOW' AND value IS NOT NULL) AS has_snow
+  FROM weather GROUP BY station_id, obs_date
+), g AS (
+  SELECT *, obs_date - LAG(obs_date) OVER (PARTITION BY station_id ORDER BY obs_date) - 1 AS gap FROM d
+)
+SELECT station_id, COUNT(*)::BIGINT AS days_any,
+       COUNT(*) FILTER (WHERE has_tmax)::BIGINT AS days_tmax,
+       COUNT(*) FILTER (WHERE has_tmin)::BIGINT AS days_tmin,
+       COUNT(*) FILTER (WHERE has_prcp)::BIGINT AS days_prcp,
+       COUNT(*) FILTER (WHERE has_snow)::BIGINT AS days_snow,
+       MIN(obs_date) AS first_day, MAX(obs_date) AS last_day,
+       COALESCE(MAX(gap), 0)::INTEGER AS longest_gap_days
+FROM g GROUP BY station_id
+"""

@@ -62,6 +62,7 @@ CASES = {
     "weather_corrections": (weather.run_weather_corrections, weather.WEATHER_CORRECTIONS_SQL, False),
     "rolling_7day_mean_tmax": (weather.run_rolling_7day_mean_tmax, weather.ROLLING_7DAY_MEAN_TMAX_SQL, False),
     "coldest_day_per_station": (weather.run_coldest_day_per_station, weather.COLDEST_DAY_SQL, False),
+    "station_coverage": (weather.run_station_coverage, weather.STATION_COVERAGE_SQL, False),
     "customer_spend": (purchases.run_customer_spend, purchases.CUSTOMER_SPEND_SQL, True),
     "top_customers": (purchases.run_top_customers, purchases.TOP_CUSTOMERS_SQL, True),
     "customer_spend_rank": (purchases.run_customer_spend_rank, purchases.CUSTOMER_SPEND_RANK_SQL, False),
