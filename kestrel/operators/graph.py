@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.materialize import RoundLayout, materialize
@@ -174,6 +174,10 @@ def breadth_first_search(wedges: DataFrame, start: int, bound: int, target: int
         r += 1
         expanded = expand_frontier(layout.side(frontier), links)
         hit = (F.col("node") == F.lit(target)) if target is not None else F.lit(False)
+        # Edges into the target are summed on the expansion, before destinations are made
+        # distinct, in the same job that writes the round.
+        into = Observation(f"search-into-{r}")
+        expanded = expanded.observe(into, F.sum(F.when(hit, F.col("w"))).alias("w"))
         fresh, stats, kept = layout.state(
             unvisited(expanded, visited), "node", {"n": F.count(F.lit(1)), "hit": F.max(hit)}
         )
@@ -184,8 +188,7 @@ def breadth_first_search(wedges: DataFrame, start: int, bound: int, target: int
         if stats.get("hit"):
             reached_target = True
             result.distance = r
-            into = expanded.where(F.col("node") == F.lit(target)).agg(F.sum("w")).first()[0]
-            result.hits = int(into or 0)
+            result.hits = int(into.get.get("w") or 0)
             break
         visited = visited.unionByName(fresh)
         frontier = fresh
