@@ -154,6 +154,8 @@ def test_pagerank_matches_linear_solve(spark, threshold):
     exact = np.linalg.solve(np.eye(n) - m.T, np.full(n, 0.15 / n))
     with broadcast_threshold(spark, threshold):
         got = {r.node: r.rank for r in graph.pagerank(links_df(spark, rows)).collect()}
+    # The round tables' catalog entries are gone once the result is returned.
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("kestrel_")]
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v in nodes:
         assert abs(got[v] - exact[idx[v]]) / exact[idx[v]] < 1e-7
