@@ -9,6 +9,7 @@ loop are gathered by ``Observation`` in the same action that fills the checkpoin
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark import StorageLevel
@@ -80,15 +81,20 @@ def fits_broadcast(spark: SparkSession, rows: int, row_bytes: int) -> bool:
     return 0 <= rows * row_bytes <= limit
 
 
+# Rows of the fixed table per bucket in the bucketed layout (about 100 MB of edge rows).
+ROWS_PER_BUCKET = 4_000_000
+
+
 class RoundLayout:
     """Storage for an iterative job that joins per-round state to a fixed large table.
 
     ``rows`` bounds the state's row count (observed by the caller). When that many rows
     of ``row_bytes`` fit the broadcast threshold, the fixed table is cached and the state
     is checkpointed each round and broadcast to it. Otherwise both are written as tables
-    bucketed by their join keys into the same number of buckets, so the per-round join
-    moves neither side. Either way each round's state lands in the shared checkpoint
-    folder, which cuts the plan and survives lost executors.
+    bucketed by their join keys into the same number of buckets (at least
+    ``spark.sql.shuffle.partitions``, more when the fixed table is larger), so the
+    per-round join moves neither side. Either way each round's state lands in the shared
+    checkpoint folder, which cuts the plan and survives lost executors.
     """
 
     def __init__(self, spark: SparkSession, rows: int, row_bytes: int, label: str):
@@ -100,12 +106,18 @@ class RoundLayout:
         self._cached: list[DataFrame] = []
 
     def fixed(self, df: DataFrame, key: str) -> DataFrame:
-        """Lay out the large table read every round, keyed by ``key``."""
+        """Lay out the large table read every round, keyed by ``key``.
+
+        For the bucketed layout the table is counted while it is cached, and the bucket
+        count is raised to keep about ``ROWS_PER_BUCKET`` rows per bucket: a bucketed
+        scan reads one bucket per task, and adaptive execution cannot split it."""
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         if self.small:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._cached.append(df)
             return df
+        self.buckets = max(self.buckets, math.ceil(df.count() / ROWS_PER_BUCKET))
         table, _, name, _ = bucketed_table(df, key, self.buckets, f"{self.label}-fixed")
+        df.unpersist()
         self._tables.append(name)
         return table
 

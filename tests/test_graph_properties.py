@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kestrel.operators import graph
+from kestrel.operators import graph, materialize
 from kestrel.operators.materialize import bucketed_table, drop_table
 from kestrel.plans import heroes
 
@@ -100,9 +100,11 @@ def test_components_match_union_find(spark, rows):
     assert got == union_find_components(rows)
 
 
-def test_components_with_bucketed_layout(spark):
+def test_components_with_bucketed_layout(spark, monkeypatch):
     # A long chain needs several rounds; "-1" turns broadcasting off, so the edges and
-    # labels are written as bucketed tables.
+    # labels are written as bucketed tables, and four rows per bucket asks for more
+    # buckets than there are shuffle partitions.
+    monkeypatch.setattr(materialize, "ROWS_PER_BUCKET", 4)
     rows = [(i, [i - 1]) for i in range(30, 0, -1)] + [(40, [41, 41]), (42, [])]
     with broadcast_threshold(spark, "-1"):
         got = {r.node: r.component for r in graph.connected_components(links_df(spark, rows)).collect()}
