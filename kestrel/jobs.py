@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.plans.weather import REPORT_YEAR
-from kestrel.session import build_session
+from kestrel.session import STREAMING_CONF, build_session
 from kestrel.sources.report import write_text_report
 from kestrel.sources.tables import read_table
 
@@ -275,7 +275,7 @@ def _stream_job(job: str, description: str, start: Callable, table: str):
         p.add_argument("--interval", default="1 minute")
         p.add_argument("--master", default=None)
         args = p.parse_args(argv)
-        spark = build_session(f"kestrel-{job}", args.master)
+        spark = build_session(f"kestrel-{job}", args.master, STREAMING_CONF)
         query = start(spark, args.source, args.checkpoint, args.output, glob=args.glob,
                       available_now=not args.continuous, interval=args.interval)
         wait(query)

@@ -19,6 +19,16 @@ DEFAULT_CONF = {
 }
 
 
+# State for the streaming jobs: keyed aggregates, sessions and de-duplication keep state
+# for every key they have seen, which outgrows executor memory at scale. RocksDB keeps it
+# on local disk and, with changelog checkpointing, uploads only each batch's changes to
+# the query's checkpoint folder.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app_name: str, master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Return a session configured for kestrel jobs.
 

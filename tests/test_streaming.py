@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from kestrel.plans import purchases, ratings
+from kestrel.session import STREAMING_CONF
 from kestrel.streaming import reports
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -108,3 +109,26 @@ def test_customer_spend_stream_equals_batch(spark, scratch):
         reports.wait(reports.start_customer_spend(spark, src, ck, out))
     expected = purchases.customer_totals(spark.read.parquet(src))
     assert as_set(reports.customer_spend_table(spark, out)) == as_set(expected)
+
+
+def test_state_on_rocksdb_resumes_without_loss_or_copies(spark, scratch):
+    # The streaming jobs keep their state in RocksDB; de-duplication and sessions must
+    # resume from it as they do from the default store.
+    previous = {k: spark.conf.get(k, None) for k in STREAMING_CONF}
+    for key, value in STREAMING_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        src, ck, out = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/out"
+        land_ratings(src, "a.parquet", FIRST)
+        reports.wait(reports.start_ratings_dedup(spark, src, ck, out))
+        land_ratings(src, "b.parquet", SECOND + FIRST)
+        reports.wait(reports.start_ratings_dedup(spark, src, ck, out))
+        assert as_set(reports.ratings_dedup_table(spark, out)) == as_set(spark.read.parquet(src).distinct())
+        state_files = [f for _, _, files in os.walk(f"{ck}/state") for f in files]
+        assert any(f.endswith(".changelog") for f in state_files)
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
