@@ -36,7 +36,6 @@ def materialize(df: DataFrame, label: str, metrics: dict[str, Column] | None = N
     return saved, values
 
 
-
 def bucketed_table(df: DataFrame, key: str, buckets: int, label: str, metrics: dict[str, Column] | None = None) -> tuple[DataFrame, dict, str, str]:
     """Write ``df`` as a table bucketed by ``key`` into a new folder under the shared
     checkpoint folder; return the table, the values of ``metrics`` from the same write,
@@ -60,7 +59,7 @@ def bucketed_table(df: DataFrame, key: str, buckets: int, label: str, metrics: d
     return spark.table(name), values, name, path
 
 
-def drop_table(spark, name: str) -> None:
+def drop_table(spark: SparkSession, name: str) -> None:
     """Forget a table written by ``bucketed_table`` (its files stay with the checkpoints)."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
