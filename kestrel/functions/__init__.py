@@ -11,6 +11,7 @@ from kestrel.functions.numeric import (
 from kestrel.functions.text import (
     field_split,
     line_tokens,
+    nonempty_word_tokens,
     normalize_word,
     quoted_name,
     word_tokens,
@@ -21,6 +22,7 @@ __all__ = [
     "fahrenheit_hundredths",
     "field_split",
     "line_tokens",
+    "nonempty_word_tokens",
     "normalize_word",
     "quoted_name",
     "round_half_up_hundredths",

@@ -57,6 +57,16 @@ def word_tokens(line: Column | str) -> Column:
     return F.transform(line_tokens(line), normalize_word)
 
 
+def nonempty_word_tokens(line: Column | str) -> Column:
+    """Non-empty normalised words of a line, in line order.
+
+    Normalising deletes characters but never white space, so normalising the whole line
+    and then splitting it at white-space runs yields the same non-empty words as splitting
+    first and normalising each token; only tokens that become empty can merge, and those
+    are removed. This order keeps the work in generated code, with no per-element lambda."""
+    return F.array_remove(F.split(normalize_word(line), _WS_RUN, -1), "")
+
+
 def quoted_name(label: Column | str) -> Column:
     """The name inside a raw label: the leftmost, then shortest, double-quoted span with at
     least one character inside, quotes included; '' when there is none; null for null."""

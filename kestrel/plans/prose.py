@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import WHITESPACE_CLASS, line_tokens, normalize_word, word_tokens
+from kestrel.functions.text import WHITESPACE_CLASS, line_tokens, nonempty_word_tokens, normalize_word
 from kestrel.operators.materialize import materialize
 from kestrel.operators.ordering import running_count
 from kestrel.operators.relational import count_by_key, ordered, top_k
@@ -59,23 +59,20 @@ def distinct_words_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     return words(lines).agg(F.approx_count_distinct("word", rsd).alias("words"))
 
 
-def _nonempty_words(line_col: str = "line") -> F.Column:
-    return F.filter(word_tokens(F.col(line_col)), lambda w: w != "")
-
-
 def bigram_frequency(lines: DataFrame) -> DataFrame:
     """Counts of adjacent non-empty word pairs within a line."""
-    w = _nonempty_words()
+    words = lines.select(nonempty_word_tokens(F.col("line")).alias("_w"))
+    w = F.col("_w")
     pairs_len = F.greatest(F.size(w) - 1, F.lit(0))
     pairs = F.zip_with(F.slice(w, 1, pairs_len), F.slice(w, 2, pairs_len), lambda a, b: F.struct(a.alias("first"), b.alias("second")))
-    exploded = lines.select(F.explode(pairs).alias("_p")).select("_p.first", "_p.second")
+    exploded = words.select(F.explode(pairs).alias("_p")).select("_p.first", "_p.second")
     return count_by_key(exploded, ["first", "second"])
 
 
 def word_line_postings(lines: DataFrame) -> DataFrame:
     """``(word, line_id)`` for each distinct non-empty word of each line: the inverted
     index in its distributed, unbounded-safe form."""
-    return lines.select("line_id", F.explode(F.array_distinct(_nonempty_words())).alias("word"))
+    return lines.select("line_id", F.explode(F.array_distinct(nonempty_word_tokens(F.col("line")))).alias("word"))
 
 
 def word_line_index(lines: DataFrame) -> DataFrame:

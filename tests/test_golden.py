@@ -121,6 +121,22 @@ def test_word_tokens_edge_cases(spark):
     assert got == [[], ["a"], ["k"], ["x", "y"]]
 
 
+def test_nonempty_words_match_token_by_token_normalising(spark):
+    from kestrel.functions.text import nonempty_word_tokens, word_tokens
+
+    cases = [
+        "a -- b", "-- a --", "  lead and trail  ", "\t\x0b\f", "", "x\t\ty\r", "Caf\u00e9 d\u00e9j\u00e0",
+        "a\u00a0b", "\u0130stanbul \u212a", "don't -- 'quoted' word_3 42", "* * *", "\u03a3\u039f\u03a3 ab",
+    ]
+    lines = spark.createDataFrame([(s,) for s in cases], "line string")
+    got = lines.select(
+        nonempty_word_tokens(F.col("line")).alias("fast"),
+        F.filter(word_tokens(F.col("line")), lambda w: w != "").alias("plain"),
+    ).collect()
+    for row in got:
+        assert row.fast == row.plain
+
+
 def test_bigrams_skip_empty_words_and_stay_in_line(spark):
     lines = spark.createDataFrame([(1, "a -- b a"), (2, "b"), (3, "a b")], "line_id bigint, line string")
     got = sorted(tuple(r) for r in prose.bigram_frequency(lines).collect())
