@@ -41,7 +41,7 @@ def friends_validation(friends: DataFrame) -> DataFrame:
 
 def name_key(name) -> F.Column:
     """A first name with surrounding white space removed, lower-cased."""
-    return F.lower(F.regexp_replace(name, r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$", ""))
+    return F.lower(F.regexp_replace(name, r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z", ""))
 
 
 def name_summary(friends: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from kestrel.operators.relational import count_by_key, ordered, top_k
 from kestrel.sources.tables import read_table
 
 # A chapter heading, once surrounding white space is removed.
-HEADING_PATTERN = r"^CHAPTER [0-9]+$"
+HEADING_PATTERN = r"^CHAPTER [0-9]+\z"
 
 
 def words(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -90,7 +90,7 @@ def chapter_word_counts(lines: DataFrame) -> DataFrame:
 
     A line's chapter is the number of heading lines at or before it in ``line_id`` order,
     a running count computed bucket by bucket (no single-partition window)."""
-    trimmed = F.regexp_replace(F.col("line"), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    trimmed = F.regexp_replace(F.col("line"), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z", "")
     is_heading = trimmed.rlike(HEADING_PATTERN)
     tagged = lines.select(
         "line_id",

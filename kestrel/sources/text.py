@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import WHITESPACE_CLASS, field_split, quoted_name
 from kestrel.operators.relational import unique_lookup
 
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _checked_integer(text: Column, what: str, cast: str = "bigint", empty_is_null: bool = False) -> Column:
@@ -41,7 +41,7 @@ def latin1_lines(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("line"))
 
 
-_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _checked_number(text: Column, what: str, cast: str) -> Column:
@@ -129,7 +129,7 @@ def scan_adjacency(spark: SparkSession, path: str) -> DataFrame:
 
 def adjacency_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``(hero_id, linked)`` from adjacency text lines (see :func:`scan_adjacency`)."""
-    trimmed = F.regexp_replace(F.col(line_col), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    trimmed = F.regexp_replace(F.col(line_col), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z", "")
     kept = lines.select(trimmed.alias("_t")).where(F.col("_t") != "")
     tokens = F.split(F.col("_t"), WHITESPACE_CLASS + "+", -1)
     bad = F.raise_error(F.concat(F.lit("adjacency line with a non-integer token: '"), F.col("_t"), F.lit("'")))

@@ -33,6 +33,21 @@ def test_whitespace_records_fail_on_bad_ids(spark, scratch):
         text.scan_whitespace_delimited(spark, folder).collect()
 
 
+@pytest.mark.parametrize("field", ["12 ", " 12", "12\u2028", "1 2", "+"])
+def test_comma_records_fail_on_padded_or_malformed_numbers(spark, scratch, field):
+    # A number with padding or a trailing line separator is not an integer field.
+    line = f"1,Ann,{field},5\n2,Bo,30,7\n"
+    folder = write_bytes(f"{scratch}/c", line.encode())
+    with pytest.raises(Exception, match="age"):
+        text.scan_comma_delimited(spark, folder).collect()
+
+
+def test_comma_records_read_empty_numbers_as_null(spark, scratch):
+    folder = write_bytes(f"{scratch}/c", b"1,Ann ,,5\n2,Bo,30,\n3,Cy,-4,+7\n")
+    got = sorted(tuple(r) for r in text.scan_comma_delimited(spark, folder).collect())
+    assert got == [(1, "Ann ", None, 5), (2, "Bo", 30, None), (3, "Cy", -4, 7)]
+
+
 def test_adjacency_skips_blank_lines_and_keeps_repeats(spark, scratch):
     folder = write_bytes(f"{scratch}/a", b" 1 2 2 1 \n\n   \n3\n1 5\n")
     got = sorted((r.hero_id, r.linked) for r in text.scan_adjacency(spark, folder).collect())
