@@ -119,6 +119,15 @@ def scan_quoted_lookup(spark: SparkSession, path: str) -> DataFrame:
     return unique_lookup(pairs, "hero_id", ["name"], "lookup")
 
 
+# In a trimmed line of white-space separated tokens, a token that is not [+-]?[0-9]+ shows
+# up as one of: a character other than a digit, a sign or white space; a sign right after
+# a digit or sign; or a sign followed by white space or the end. One search over the line
+# finds any of them, with no repeated group (so no deep recursion on long lines).
+_NON_INTEGER_TOKEN = (
+    rf"[^0-9+\-{WHITESPACE_CLASS[1:-1]}]|[0-9+\-][+\-]|[+\-](?:{WHITESPACE_CLASS}|\z)"
+)
+
+
 def scan_adjacency(spark: SparkSession, path: str) -> DataFrame:
     """``(hero_id, linked)`` from lines of a node id followed by its neighbour ids.
 
@@ -134,7 +143,7 @@ def adjacency_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
     tokens = F.split(F.col("_t"), WHITESPACE_CLASS + "+", -1)
     bad = F.raise_error(F.concat(F.lit("adjacency line with a non-integer token: '"), F.col("_t"), F.lit("'")))
     checked = kept.select(
-        F.when(F.forall(tokens, lambda t: t.rlike(_INTEGER)), tokens).otherwise(bad.cast("array<string>")).alias("_k")
+        F.when(~F.col("_t").rlike(_NON_INTEGER_TOKEN), tokens).otherwise(bad.cast("array<string>")).alias("_k")
     )
     return checked.select(F.col("_k")[0].cast("bigint").alias("hero_id"), array_tail_ids(F.col("_k")).alias("linked"))
 

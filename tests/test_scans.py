@@ -1,8 +1,10 @@
 """Raw text scans: line endings, field rules, encodings and malformed input."""
 
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.sources import text
 
@@ -60,6 +62,24 @@ def test_adjacency_fails_on_bad_token(spark, scratch):
         text.scan_adjacency(spark, folder).collect()
 
 
+def test_adjacency_token_check_matches_token_by_token(spark):
+    tokens = ["1", "23", "+4", "-5", "+", "-", "--6", "7-", "8+9", "x", "1.5", "\u0663", "0", "+-1"]
+    lines = []
+    for i, a in enumerate(tokens):
+        for j, b in enumerate(tokens):
+            lines.append(f"{a}{' ' if (i + j) % 2 else chr(9) + ' '}{b} 12")
+    expected = {line: any(not re.fullmatch(r"[+-]?[0-9]+", t) for t in line.split()) for line in lines}
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = {r.line: r.bad for r in df.select("line", F.col("line").rlike(text._NON_INTEGER_TOKEN).alias("bad")).collect()}
+    assert got == expected
+
+
+def test_adjacency_reads_signed_ids(spark, scratch):
+    folder = write_bytes(f"{scratch}/a", b"  +1 -2\t3  \n")
+    got = [tuple(r) for r in text.scan_adjacency(spark, folder).collect()]
+    assert got == [(1, [-2, 3])]
+
+
 def test_latin1_lookups_keep_accents_and_empty_titles(spark, scratch):
     names = write_bytes(f"{scratch}/n", '7 "ÉCLAIR/ÂNE" \n8 ""\n9 plain\n'.encode("iso-8859-1"))
     got = sorted(tuple(r) for r in text.scan_quoted_lookup(spark, names).collect())
