@@ -53,8 +53,14 @@ def normalize_word(token: Column | str) -> Column:
 
 
 def word_tokens(line: Column | str) -> Column:
-    """Normalised words of a line, empty words included, in line order."""
-    return F.transform(line_tokens(line), normalize_word)
+    """Normalised words of a line, empty words included, in line order.
+
+    Tokens never contain white space and normalising never deletes it, so the tokens are
+    joined by single spaces, normalised in one pass and split at single spaces again: one
+    piece per token, empty ones included, with no per-element lambda."""
+    tokens = line_tokens(line)
+    rejoined = F.split(normalize_word(F.array_join(tokens, " ")), " ", -1)
+    return F.when(F.size(tokens) == 0, tokens).otherwise(rejoined)
 
 
 def nonempty_word_tokens(line: Column | str) -> Column:

@@ -121,20 +121,24 @@ def test_word_tokens_edge_cases(spark):
     assert got == [[], ["a"], ["k"], ["x", "y"]]
 
 
-def test_nonempty_words_match_token_by_token_normalising(spark):
-    from kestrel.functions.text import nonempty_word_tokens, word_tokens
+def test_words_match_token_by_token_normalising(spark):
+    from kestrel.functions.text import line_tokens, nonempty_word_tokens, normalize_word, word_tokens
 
     cases = [
         "a -- b", "-- a --", "  lead and trail  ", "\t\x0b\f", "", "x\t\ty\r", "Caf\u00e9 d\u00e9j\u00e0",
         "a\u00a0b", "\u0130stanbul \u212a", "don't -- 'quoted' word_3 42", "* * *", "\u03a3\u039f\u03a3 ab",
+        " --", "-- ", "\u00a0", None,
     ]
     lines = spark.createDataFrame([(s,) for s in cases], "line string")
+    per_token = F.transform(line_tokens(F.col("line")), normalize_word)
     got = lines.select(
-        nonempty_word_tokens(F.col("line")).alias("fast"),
-        F.filter(word_tokens(F.col("line")), lambda w: w != "").alias("plain"),
+        nonempty_word_tokens(F.col("line")).alias("nonempty"),
+        word_tokens(F.col("line")).alias("words"),
+        per_token.alias("plain"),
     ).collect()
     for row in got:
-        assert row.fast == row.plain
+        assert row.words == row.plain
+        assert row.nonempty == (None if row.plain is None else [w for w in row.plain if w != ""])
 
 
 def test_bigrams_skip_empty_words_and_stay_in_line(spark):
