@@ -63,9 +63,9 @@ def bigram_frequency(lines: DataFrame) -> DataFrame:
     """Counts of adjacent non-empty word pairs within a line."""
     words = lines.select(nonempty_word_tokens(F.col("line")).alias("_w"))
     w = F.col("_w")
-    pairs_len = F.greatest(F.size(w) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(w, 1, pairs_len), F.slice(w, 2, pairs_len), lambda a, b: F.struct(a.alias("first"), b.alias("second")))
-    exploded = words.select(F.explode(pairs).alias("_p")).select("_p.first", "_p.second")
+    # Every word but the last, with its 0-based position; its successor is the next element.
+    firsts = words.select(w, F.posexplode(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0)))).alias("_i", "first"))
+    exploded = firsts.select("first", F.element_at(w, F.col("_i") + 2).alias("second"))
     return count_by_key(exploded, ["first", "second"])
 
 
