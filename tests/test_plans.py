@@ -55,3 +55,18 @@ def test_no_python_in_the_hot_path(spark, base, capsys, run):
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in plan
     assert "[codegen id : " in plan
+
+
+@pytest.mark.parametrize(
+    "run",
+    [
+        prose.run_word_frequency,
+        prose.run_bigram_frequency,
+        prose.run_word_line_postings,
+        prose.run_word_line_index,
+    ],
+)
+def test_word_reports_use_no_lambda_functions(spark, base, capsys, run):
+    # Lambda functions (transform, filter, zip_with, forall) run outside generated code.
+    plan = plan_of(run(spark, base), capsys)
+    assert "lambdafunction" not in plan.lower()
