@@ -8,7 +8,7 @@ by partial aggregation before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.numeric import valid_score
@@ -204,6 +204,24 @@ def genre_monthly_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def item_rating_drift(ratings: DataFrame) -> DataFrame:
+    """Per movie and UTC calendar quarter of ``rated_at``: valid ratings, mean valid score
+    and its change from the movie's previous quarter with ratings, to spot movies whose
+    reception shifts.
+
+    Rows without a time are left out; a quarter with no valid score has a null mean and
+    change. Ratings are reduced to one row per movie-quarter (combined map-side) before
+    the per-movie window, so the hot movie's window holds one row per quarter."""
+    timed = ratings.where(F.col("rated_at").isNotNull()).select(
+        "item_id", F.trunc(utc_day(F.col("rated_at")), "quarter").alias("quarter_start"), valid_score("rating").alias("_score")
+    )
+    per_quarter = timed.groupBy("item_id", "quarter_start").agg(
+        F.count("_score").alias("n_valid"), F.avg("_score").alias("mean_rating")
+    )
+    previous = F.lag("mean_rating").over(Window.partitionBy("item_id").orderBy("quarter_start"))
+    return per_quarter.select("item_id", "quarter_start", "n_valid", "mean_rating", (F.col("mean_rating") - previous).alias("change"))
+
+
 def release_year(release_date) -> F.Column:
     """The four-digit year of a ``dd-Mon-yyyy`` date text; null for null."""
     return F.element_at(F.split(release_date, "-"), -1).cast("int")
@@ -320,6 +338,10 @@ def run_genre_monthly_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def run_item_rating_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return item_rating_drift(_ratings(spark, base_dir, ["item_id", "rating", "rated_at"]))
+
+
 def run_ratings_by_release_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return ratings_by_release_year(_ratings(spark, base_dir, ["item_id"]), _movies(spark, base_dir, ["item_id", "release_date"]))
 
@@ -447,6 +469,19 @@ WHERE r.rated_at IS NOT NULL
 GROUP BY 1, 2
 """
 
+ITEM_RATING_DRIFT_SQL = f"""
+WITH t AS (
+  SELECT item_id, CAST(date_trunc('quarter', timezone('UTC', rated_at)) AS DATE) AS quarter_start,
+         {_VALID_SCORE_SQL} AS s
+  FROM ratings WHERE rated_at IS NOT NULL
+), p AS (
+  SELECT item_id, quarter_start, COUNT(s)::BIGINT AS n_valid, AVG(s) AS mean_rating FROM t GROUP BY 1, 2
+)
+SELECT item_id, quarter_start, n_valid, mean_rating,
+       mean_rating - LAG(mean_rating) OVER (PARTITION BY item_id ORDER BY quarter_start) AS change
+FROM p
+"""
+
 RATINGS_BY_RELEASE_YEAR_SQL = """
 SELECT CAST(right(m.release_date, 4) AS INTEGER) AS release_year,
        COUNT(DISTINCT r.item_id)::BIGINT AS n_movies, COUNT(*)::BIGINT AS n_ratings

@@ -19,6 +19,7 @@ CASES = {
     "top_rated_items": (ratings.run_top_rated_items, ratings.TOP_RATED_ITEMS_SQL, True),
     "item_score_distribution": (ratings.run_item_score_distribution, ratings.ITEM_SCORE_DISTRIBUTION_SQL, False),
     "genre_monthly_trends": (ratings.run_genre_monthly_trends, ratings.GENRE_MONTHLY_TRENDS_SQL, False),
+    "item_rating_drift": (ratings.run_item_rating_drift, ratings.ITEM_RATING_DRIFT_SQL, False),
     "word_line_postings": (prose.run_word_line_postings, prose.WORD_LINE_POSTINGS_SQL, False),
     "node_degrees": (heroes.run_node_degrees, heroes.NODE_DEGREES_SQL, False),
     "filter_equals": (primitives.run_filter_equals, primitives.FILTER_EQUALS_SQL, False),
