@@ -6,7 +6,7 @@ decoded. A hash of a word is XXH3; a window's hash mixes the hashes of its words
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -85,3 +85,18 @@ def batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 20_000) -> Ite
             held = []
     if held:
         yield table(schema, zip(*held))
+
+
+def filter_by_text(docs: DataFrame, start: Callable[[], Callable[[list[bytes]], np.ndarray]], text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text passes, with all their columns and without a shuffle.
+
+    ``start`` is called once per task and returns the test: texts in, a mask of those to keep out."""
+    at = docs.columns.index(text)
+
+    def keep(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        test = start()
+        for part in parts:
+            texts = [t or b"" for t in part.column(at).cast(pa.binary()).to_pylist()]
+            yield part.filter(pa.array(test(texts), pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
