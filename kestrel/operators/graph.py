@@ -212,50 +212,45 @@ def round_stats(distances: DataFrame, out_degrees: DataFrame, rounds: int) -> Da
     )
 
 
-def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``(node, component)``: the smallest id of each node's undirected component.
-
-    Min-label propagation with pointer jumping: every round each node takes the smallest
-    label among itself and its neighbours, then the label of its label. Labels only fall
-    and always name a node of the same component, so the fixpoint is the component's
-    smallest id; pointer jumping shortens long chains to logarithmically many rounds.
-    The edge table is laid out once for the per-round join with the labels (see
-    ``RoundLayout``): cached with the labels broadcast when they are small, else both
-    bucketed by node. The pointer-jumping join is keyed by label, which a giant component
-    makes skewed; adaptive execution splits that partition.
+def component_labels(pairs: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``pairs (a, b)``: the smallest node it is linked
+    to, in any number of steps and either direction.
+
+    Every round each node takes the smallest label among its own and its neighbours', then the
+    label that this label had in the round before. Labels only fall and always name a node of
+    the same component, so they settle on its smallest node; following labels shortens long
+    chains to logarithmically many rounds. The loop ends when no label changes.
+
+    The links are dealt by node once and kept that way; each round moves only the labels. A
+    hub's label offers are combined before they are shuffled.
     """
-    spark = links.sparkSession
-    und = undirected_edges(links)
-    both = und.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        und.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    labels, stats = materialize(
-        nodes(links).select("node", F.col("node").alias("label")), "component-labels", {"n": F.count(F.lit(1))}
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
-    layout = RoundLayout(spark, stats.get("n") or 0, _STATE_ROW_BYTES, "components")
-    both = layout.fixed(both, "src")
-    result = labels
-    for _ in range(max_rounds):
-        offers = both.join(layout.side(labels.withColumnRenamed("node", "src")), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        lowest = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (
-            lowest.alias("n")
-            .join(lowest.alias("l"), F.col("n.label") == F.col("l.node"), "left")
-            .select(F.col("n.node").alias("node"), F.least(F.col("n.label"), F.coalesce(F.col("l.label"), F.col("n.label"))).alias("label"))
-        )
-        compared = jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-        updated, stats, result = layout.state(
-            compared.select("node", "label", "_old"), "node",
-            {"changed": F.count(F.when(F.col("label") != F.col("_old"), 1))},
+    links = ways.distinct().repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    first = links.groupBy("src").agg(F.min("dst").alias("label"))
+    labels, _ = materialize(first.select(F.col("src").alias("node"), F.least("src", "label").alias("label")), "component-labels")
+    while True:
+        offers = links.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
+        own = labels.select("node", "label", F.col("label").alias("before"))
+        lowest = own.unionByName(offers, allowMissingColumns=True).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("before").alias("before")
         )
+        ahead = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        moved = lowest.join(ahead, "label").select("node", F.least("label", "next").alias("label"), "before")
+        updated, stats = materialize(moved, "component-labels", {"changed": F.count(F.when(F.col("label") != F.col("before"), 1))})
         labels = updated.select("node", "label")
         if not stats.get("changed"):
-            break
-    out = result.select("node", F.col("label").alias("component"))
-    layout.close()
-    return out
+            links.unpersist()
+            return labels.withColumnRenamed("label", "component")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, component)``: the smallest id of each node's undirected component, itself for a
+    node without links."""
+    linked = component_labels(undirected_edges(links))
+    return nodes(links).join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 500) -> DataFrame:
