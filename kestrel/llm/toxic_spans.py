@@ -240,8 +240,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Model:
         found, truth = [(np.array(r["at"]), np.array(r["weight"]), r["n_words"]) for r in rows], np.array([r["toxic"] for r in rows])
         # Four parameters need fewer examples than the cues do.
         model.chain = fit_chain(Chains.of(found[:sample // 5]), truth[:sample // 5])
-        chains = Chains.of(found)
-        model.curve = fit_curve(evidence(marginals(chains, model.chain), chains.n_words), truth)
+        parts = [Chains.of(found[at:at + 1000]) for at in range(0, len(found), 1000)]
+        model.curve = fit_curve(np.vstack([evidence(marginals(part, model.chain), part.n_words) for part in parts]), truth)
     return model
 
 
