@@ -20,6 +20,7 @@ from kestrel.plans.weather import REPORT_YEAR
 from kestrel.session import STREAMING_CONF, build_session
 from kestrel.sources.report import write_text_report
 from kestrel.sources.tables import read_table
+from kestrel.sources.text import read_text_table
 
 
 def _parser(job: str, description: str) -> argparse.ArgumentParser:
@@ -30,6 +31,23 @@ def _parser(job: str, description: str) -> argparse.ArgumentParser:
     return p
 
 
+class _TextFolder(str):
+    """An input folder that holds text files instead of Parquet tables."""
+
+
+def _report_parser(job: str, description: str) -> argparse.ArgumentParser:
+    p = _parser(job, description)
+    p.add_argument("--text", dest="input_kind", action="store_const", const=_TextFolder, default=str, help="read <name>.txt text files instead of Parquet tables")
+    return p
+
+
+def _table(spark: SparkSession, base: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    if not isinstance(base, _TextFolder):
+        return read_table(spark, base, name, columns)
+    found = read_text_table(spark, base, name)
+    return found.select(*columns) if columns else found
+
+
 def _session(args, job: str) -> SparkSession:
     return build_session(f"kestrel-{job}", args.master)
 
@@ -42,9 +60,9 @@ def _report_job(job: str, description: str, build: Callable, template: str, cols
     """A job that computes one ordered result, saves it as Parquet and as a text report."""
 
     def main(argv: list[str] | None = None) -> None:
-        args = _parser(job, description).parse_args(argv)
+        args = _report_parser(job, description).parse_args(argv)
         spark = _session(args, job)
-        result: DataFrame = build(spark, args.input)
+        result: DataFrame = build(spark, args.input_kind(args.input))
         result.write.mode("overwrite").parquet(_out(args, "result"))
         saved = spark.read.parquet(_out(args, "result"))
         order = getattr(build, "order", None)
@@ -59,7 +77,7 @@ def _report_job(job: str, description: str, build: Callable, template: str, cols
 def _rating_histogram(spark, base):
     from kestrel.plans.ratings import rating_histogram
 
-    return rating_histogram(read_table(spark, base, "ratings", ["rating"]))
+    return rating_histogram(_table(spark, base, "ratings", ["rating"]))
 
 
 _rating_histogram.order = ["rating"]
@@ -68,7 +86,7 @@ _rating_histogram.order = ["rating"]
 def _avg_friends_by_age(spark, base):
     from kestrel.plans.friends import avg_friends_by_age
 
-    return avg_friends_by_age(read_table(spark, base, "friends", ["age", "num_friends"]))
+    return avg_friends_by_age(_table(spark, base, "friends", ["age", "num_friends"]))
 
 
 _avg_friends_by_age.order = ["age"]
@@ -77,19 +95,19 @@ _avg_friends_by_age.order = ["age"]
 def _min_temperature(spark, base):
     from kestrel.plans.weather import min_temperature_by_station
 
-    return min_temperature_by_station(read_table(spark, base, "weather", ["station_id", "entry_type", "value"]))
+    return min_temperature_by_station(_table(spark, base, "weather", ["station_id", "entry_type", "value"]))
 
 
 def _max_temperature(spark, base):
     from kestrel.plans.weather import max_temperature_by_station
 
-    return max_temperature_by_station(read_table(spark, base, "weather", ["station_id", "entry_type", "value"]))
+    return max_temperature_by_station(_table(spark, base, "weather", ["station_id", "entry_type", "value"]))
 
 
 def _customer_spend(spark, base):
     from kestrel.plans.purchases import customer_spend
 
-    return customer_spend(read_table(spark, base, "purchases", ["customer_id", "amount"]))
+    return customer_spend(_table(spark, base, "purchases", ["customer_id", "amount"]))
 
 
 _customer_spend.order = ["total", "customer_id"]
@@ -98,7 +116,7 @@ _customer_spend.order = ["total", "customer_id"]
 def _word_frequency(spark, base):
     from kestrel.plans.prose import word_frequency
 
-    return word_frequency(read_table(spark, base, "book_lines", ["line"]))
+    return word_frequency(_table(spark, base, "book_lines", ["line"]))
 
 
 _word_frequency.order = ["n", "word"]
@@ -107,7 +125,7 @@ _word_frequency.order = ["n", "word"]
 def _item_popularity(spark, base):
     from kestrel.plans.ratings import item_popularity
 
-    return item_popularity(read_table(spark, base, "ratings", ["item_id"]), read_table(spark, base, "movies", ["item_id", "title"]))
+    return item_popularity(_table(spark, base, "ratings", ["item_id"]), _table(spark, base, "movies", ["item_id", "title"]))
 
 
 _item_popularity.order = ["n", "item_id"]
@@ -116,7 +134,7 @@ _item_popularity.order = ["n", "item_id"]
 def _most_connected(spark, base):
     from kestrel.plans.heroes import most_connected_node
 
-    return most_connected_node(read_table(spark, base, "hero_links"), read_table(spark, base, "hero_names"))
+    return most_connected_node(_table(spark, base, "hero_links"), _table(spark, base, "hero_names"))
 
 
 
@@ -159,13 +177,13 @@ def degrees_of_separation(argv: list[str] | None = None) -> None:
     from kestrel.plans.heroes import DEFAULT_BOUND, DEFAULT_START, DEFAULT_TARGET
     from kestrel.plans.heroes import degrees_of_separation as search
 
-    p = _parser("degrees_of_separation", degrees_of_separation.__doc__)
+    p = _report_parser("degrees_of_separation", degrees_of_separation.__doc__)
     p.add_argument("--start", type=int, default=DEFAULT_START)
     p.add_argument("--target", type=int, default=DEFAULT_TARGET)
     p.add_argument("--bound", type=int, default=DEFAULT_BOUND)
     args = p.parse_args(argv)
     spark = _session(args, "degrees_of_separation")
-    verdict, rounds = search(read_table(spark, args.input, "hero_links"), args.start, args.target, args.bound)
+    verdict, rounds = search(_table(spark, args.input_kind(args.input), "hero_links"), args.start, args.target, args.bound)
     verdict.write.mode("overwrite").parquet(_out(args, "result"))
     rounds.write.mode("overwrite").parquet(_out(args, "rounds"))
     lines = [
@@ -238,16 +256,15 @@ def hero_label_issues(argv: list[str] | None = None) -> None:
 
 
 def latest_rating_per_user_item(argv: list[str] | None = None) -> None:
-    """Merge rating rows into a table keyed by (user_id, item_id), keeping the latest."""
+    """Merge rating rows into the table keyed by (user_id, item_id) that earlier runs left in the
+    output folder, keeping the latest; the result is published as the table's next version."""
     from kestrel.plans.ratings import merge_latest_ratings
+    from kestrel.sources.versions import publish, read_latest
 
-    p = _parser("latest_rating_per_user_item", latest_rating_per_user_item.__doc__)
-    p.add_argument("--current", default=None, help="the keyed table produced by an earlier run, if any")
-    args = p.parse_args(argv)
+    args = _parser("latest_rating_per_user_item", latest_rating_per_user_item.__doc__).parse_args(argv)
     spark = _session(args, "latest_rating_per_user_item")
-    current = spark.read.parquet(args.current) if args.current else None
-    merged = merge_latest_ratings(current, read_table(spark, args.input, "ratings"))
-    merged.write.mode("overwrite").parquet(_out(args, "latest_ratings"))
+    table = _out(args, "latest_ratings")
+    publish(merge_latest_ratings(read_latest(spark, table), read_table(spark, args.input, "ratings")), table)
 
 
 def rating_prediction_mf(argv: list[str] | None = None) -> None:

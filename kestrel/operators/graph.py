@@ -14,13 +14,14 @@ one round of recomputation.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.materialize import RoundLayout, materialize
+from kestrel.operators.materialize import materialize
 
 
 def edges(links: DataFrame, head: str = "hero_id", listed: str = "linked") -> DataFrame:
@@ -104,8 +105,28 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     return members.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
 
 
-# Bytes per row of a per-round state table (a node id and one or two values) as broadcast.
-_STATE_ROW_BYTES = 32
+# A node's links are spread over this many sub-keys, so that a hub's links fill several tasks.
+SUB_KEYS = 8
+
+
+class Links:
+    """The link table of an iterative job: dealt once by source and sub-key, and kept that way.
+
+    Each round joins its state to it. The state is copied to every sub-key and is the only side
+    that moves; the links stay where they are, whatever the size of either."""
+
+    def __init__(self, links: DataFrame):
+        parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sub = F.pmod(F.xxhash64("dst"), F.lit(SUB_KEYS)).cast("int")
+        self.table = links.withColumn("_sub", sub).repartition(parts, "src", "_sub").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def follow(self, state: DataFrame) -> DataFrame:
+        """``state (node, ...)`` joined to the links that leave each node."""
+        spread = state.withColumnRenamed("node", "src").withColumn("_sub", F.explode(F.array(*map(F.lit, range(SUB_KEYS)))))
+        return spread.join(self.table, ["src", "_sub"]).drop("_sub")
+
+    def close(self) -> None:
+        self.table.unpersist()
 
 
 def search_seed(all_nodes: DataFrame, start: int) -> DataFrame:
@@ -151,17 +172,10 @@ def breadth_first_search(wedges: DataFrame, start: int, bound: int, target: int
     table, keeps the destinations not visited yet and writes them to the checkpoint
     folder. The search stops when the frontier empties, after ``bound`` rounds or, with a
     ``target``, on reaching it; the hit count is then the multiplicity of edges from the
-    frontier into the target. A frontier can grow to the size of the graph, so the edge
-    count (at least the number of nodes any frontier can hold, less one) decides the
-    layout: cached edges with broadcast frontiers when that bound fits the broadcast
-    threshold, else edges and frontiers bucketed alike so the join moves neither.
+    frontier into the target.
     """
     spark: SparkSession = wedges.sparkSession
-    adj = wedges.select("src", "dst", "w").persist(StorageLevel.MEMORY_AND_DISK)
-    layout = RoundLayout(spark, adj.count() + 1, _STATE_ROW_BYTES, "search")
-    links = layout.fixed(adj, "src")
-    if not layout.small:
-        adj.unpersist()
+    links = Links(wedges.select("src", "dst", "w"))
     frontier = spark.createDataFrame([(int(start),)], "node bigint")
     levels = [frontier.select("node", F.lit(0).alias("distance"))]
     visited = frontier
@@ -172,19 +186,17 @@ def breadth_first_search(wedges: DataFrame, start: int, bound: int, target: int
     r = 0
     while not reached_target and r < bound:
         r += 1
-        expanded = expand_frontier(layout.side(frontier), links)
+        expanded = links.follow(frontier).select(F.col("dst").alias("node"), "w")
         hit = (F.col("node") == F.lit(target)) if target is not None else F.lit(False)
         # Edges into the target are summed on the expansion, before destinations are made
         # distinct, in the same job that writes the round.
         into = Observation(f"search-into-{r}")
         expanded = expanded.observe(into, F.sum(F.when(hit, F.col("w"))).alias("w"))
-        fresh, stats, kept = layout.state(
-            unvisited(expanded, visited), "node", {"n": F.count(F.lit(1)), "hit": F.max(hit)}
-        )
+        fresh, stats = materialize(unvisited(expanded, visited), "search", {"n": F.count(F.lit(1)), "hit": F.max(hit)})
         result.rounds = r
         if not stats.get("n"):
             break
-        levels.append(kept.select("node", F.lit(r).alias("distance")))
+        levels.append(fresh.select("node", F.lit(r).alias("distance")))
         if stats.get("hit"):
             reached_target = True
             result.distance = r
@@ -192,7 +204,7 @@ def breadth_first_search(wedges: DataFrame, start: int, bound: int, target: int
             break
         visited = visited.unionByName(fresh)
         frontier = fresh
-    layout.close()
+    links.close()
     distances = levels[0]
     for level in levels[1:]:
         distances = distances.unionByName(level)
@@ -221,18 +233,17 @@ def component_labels(pairs: DataFrame) -> DataFrame:
     the same component, so they settle on its smallest node; following labels shortens long
     chains to logarithmically many rounds. The loop ends when no label changes.
 
-    The links are dealt by node once and kept that way; each round moves only the labels. A
-    hub's label offers are combined before they are shuffled.
+    The links are dealt once (see ``Links``); each round moves only the labels, and offers to a
+    node are combined before they are shuffled.
     """
-    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
-    links = ways.distinct().repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    first = links.groupBy("src").agg(F.min("dst").alias("label"))
+    links = Links(ways.distinct())
+    first = links.table.groupBy("src").agg(F.min("dst").alias("label"))
     labels, _ = materialize(first.select(F.col("src").alias("node"), F.least("src", "label").alias("label")), "component-labels")
     while True:
-        offers = links.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
+        offers = links.follow(labels).select(F.col("dst").alias("node"), "label")
         own = labels.select("node", "label", F.col("label").alias("before"))
         lowest = own.unionByName(offers, allowMissingColumns=True).groupBy("node").agg(
             F.min("label").alias("label"), F.max("before").alias("before")
@@ -242,7 +253,7 @@ def component_labels(pairs: DataFrame) -> DataFrame:
         updated, stats = materialize(moved, "component-labels", {"changed": F.count(F.when(F.col("label") != F.col("before"), 1))})
         labels = updated.select("node", "label")
         if not stats.get("changed"):
-            links.unpersist()
+            links.close()
             return labels.withColumnRenamed("label", "component")
 
 
@@ -253,64 +264,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     return nodes(links).join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
-def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 500) -> DataFrame:
+def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9, steps: int = 6) -> DataFrame:
     """``(node, rank)``: PageRank with multiplicity-weighted links; the rank of nodes without
     out-links is spread evenly over all nodes. Ranks are positive and sum to 1.
 
-    Power iteration until the largest relative change of any rank in one step is below
-    ``tol`` (the remaining error is then of the same order). Each step joins the rank
-    table to the transition table ``(src, dst, p)`` by source, then sums the carried rank
-    per destination with a map-side partial aggregate. The join never moves the links
-    (see ``RoundLayout``): when the observed node count puts the rank table under the
-    broadcast threshold, the links are cached and the ranks broadcast to them; otherwise
-    the links are written once bucketed by source and each step's ranks bucketed by node
-    into as many buckets, so the join reads matching buckets side by side.
-
-    Each step's state is written to the shared checkpoint folder, which cuts the plan
-    (it would otherwise double per step) and survives lost executors. The dangling mass
-    for the next step and the largest change are observed during the write and are the
-    only values collected.
+    Every node receives the same amount from random jumps and from nodes without out-links, so
+    ranks are proportional to the solution of ``y = 1 + damping * (what in-links carry of y)``. That
+    equation needs no totals while it is iterated; ranks are scaled to sum to 1 at the end. The
+    iteration stops once no value changed by more than ``tol``, relatively, in one step.
+
+    ``steps`` steps run as one job. Its result is written to the shared checkpoint folder, which cuts
+    the plan and survives lost executors.
     """
-    spark = links.sparkSession
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     w = weighted_edges(links)
     outs = w.groupBy("src").agg(F.sum("w").alias("_out"))
-    probs = w.join(outs, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
-    has_out = outs.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    state, stats = materialize(
-        nodes(links).join(has_out, "node", "left").select("node", F.col("_has_out").isNull().alias("dangling")),
-        "pagerank-nodes",
-        {"n": F.count(F.lit(1)), "dangling": F.count(F.when(F.col("dangling"), 1))},
-    )
-    n_nodes = stats.get("n") or 0
-    if n_nodes == 0:
-        return spark.createDataFrame([], "node bigint, rank double")
-    layout = RoundLayout(spark, n_nodes, _STATE_ROW_BYTES, "pagerank")
-    probs = layout.fixed(probs, "src")
-    state = state.withColumn("rank", F.lit(1.0 / n_nodes))
-    result = state
-    dangling_mass = (stats.get("dangling") or 0) / n_nodes
-    base = (1.0 - damping) / n_nodes
-    for _ in range(max_iter):
-        ranks = layout.side(state.select(F.col("node").alias("src"), "rank"))
-        carried = probs.join(ranks, "src").select(
-            F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("dangling"),
-            F.lit(None).cast("double").alias("_prev"), (F.col("rank") * F.col("p")).alias("_c"),
-        )
-        # Each node's own row (flag, previous rank) and the rank its in-links carry meet
-        # in one aggregation.
-        own = state.select("node", "dangling", F.col("rank").alias("_prev"), F.lit(0.0).alias("_c"))
-        summed = own.unionByName(carried).groupBy("node").agg(
-            F.max("dangling").alias("dangling"), F.max("_prev").alias("_prev"), F.sum("_c").alias("_c")
-        )
-        rank = F.lit(base) + F.lit(damping) * (F.col("_c") + F.lit(dangling_mass / n_nodes))
-        state, stats, result = layout.state(
-            summed.select("node", "dangling", rank.alias("rank"), (F.abs(rank - F.col("_prev")) / rank).alias("_delta")),
-            "node",
-            {"dm": F.sum(F.when(F.col("dangling"), F.col("rank"))), "delta": F.max("_delta")},
-        )
-        dangling_mass = stats.get("dm") or 0.0
-        if (stats.get("delta") or 0.0) < tol:
-            break
-    out = result.select("node", "rank")
-    layout.close()
-    return out
+    shares = Links(w.join(outs, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("_out")).alias("p")))
+    everyone, _ = materialize(nodes(links).select("node", F.lit(1.0).alias("y")), "pagerank-nodes")
+    state, change = everyone, math.inf
+    while change > tol:
+        for _ in range(steps):
+            carried = shares.follow(state.select("node", "y")).select(F.col("dst").alias("node"), (F.col("y") * F.col("p")).alias("y"))
+            before, state = state, everyone.unionByName(carried).groupBy("node").agg(F.sum("y").alias("y"))
+        compared = state.join(before.select("node", F.col("y").alias("_before")), "node")
+        state, seen = materialize(compared, "pagerank", {"change": F.max(F.abs(F.col("y") - F.col("_before")) / F.col("y")), "total": F.sum("y")})
+        change = seen.get("change") or 0.0
+    shares.close()
+    return state.select("node", (F.col("y") / F.lit(float(seen.get("total") or 1.0))).alias("rank"))

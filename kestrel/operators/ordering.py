@@ -1,102 +1,56 @@
 """Global positions computed without funnelling every row through one task.
 
 A window with ``orderBy`` but no ``partitionBy`` makes Spark move the whole input into a
-single partition. These operators instead cut the ordering key into contiguous buckets
-at approximate quantiles (a small list of boundaries computed once and then used as
-literals, so a bucket is a pure function of the key and a recomputed task lands every
-row in the same bucket). Each bucket is ordered by its own task, and the per-bucket
-totals, one row per bucket, give the offset every bucket adds to its local positions.
-Input that fits a single bucket (it is counted first) is ordered by one task directly.
+single partition. These operators range-partition the rows by the ordering key instead,
+so that partitions follow each other in order, and store the partition number with each
+row. Each partition is then numbered on its own, and the totals of the partitions before
+it, one row per partition, give what to add to its local positions.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.materialize import materialize
 
-# Rows a single bucket should hold; buckets are ordered in memory-sized windows.
-ROWS_PER_BUCKET = 2_000_000
-
-
-def _boundaries(df: DataFrame, col: str, n_rows: int) -> list:
-    buckets = max(1, math.ceil(n_rows / ROWS_PER_BUCKET))
-    if buckets == 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(col, probs, 1.0 / (10 * buckets))
-    return sorted(set(c for c in cuts if c is not None))
 
+def _in_ranges(df: DataFrame, key: Column, partitions: int | None) -> DataFrame:
+    """``df`` in ascending ranges of ``key``, with each row's range number in ``_range``.
 
-def bucket_of(key: Column, boundaries: list) -> Column:
-    """0-based index of the bucket holding ``key``: the number of boundaries at or below it."""
-    if not boundaries:
-        return F.lit(0)
-    expr = F.lit(0)
-    for b in boundaries:
-        expr = expr + F.when(key >= F.lit(b), 1).otherwise(0)
-    return expr
+    Written out once: range boundaries come from a sample, so a second run might draw others."""
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    saved, _ = materialize(df.repartitionByRange(partitions, key).withColumn("_range", F.spark_partition_id()), "ranges")
+    return saved
 
 
-def _bucket_offsets(per_bucket: DataFrame, size_col: str) -> DataFrame:
-    """Exclusive prefix sum of ``size_col`` over buckets in bucket order (one row per bucket)."""
-    w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return per_bucket.select("_bucket", F.coalesce(F.sum(size_col).over(w), F.lit(0)).alias("_offset"))
+def _offsets(ranged: DataFrame, amount: Column) -> DataFrame:
+    """``(_range, _offset)``: the sum of ``amount`` over all earlier ranges, one row per range."""
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("_range").agg(amount.alias("_size"))
+    return sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
 
 
-def dense_rank_desc(df: DataFrame, col: str, rank_name: str, n_rows: int | None = None) -> DataFrame:
+def dense_rank_desc(df: DataFrame, col: str, rank_name: str, partitions: int | None = None) -> DataFrame:
     """Add ``rank_name``: the dense rank of ``col`` in descending order (1 for the largest).
 
-    Rows with a null ``col`` are dropped. The input is written once as a table (under the
-    checkpoint folder) so that the distinct values, their buckets and the final join all
-    read it instead of recomputing it. ``n_rows`` is accepted for symmetry and ignored.
+    Rows with a null ``col`` are dropped. The input is written once, so that the distinct
+    values and the final join read it instead of recomputing it.
     """
     values, _ = materialize(df.where(F.col(col).isNotNull()), "rank-input")
-    distinct, stats = materialize(values.select(col).distinct(), "rank-values", {"n": F.count(F.lit(1))})
-    n_distinct = stats.get("n") or 0
-    bounds = _boundaries(distinct.select(F.col(col).cast("double").alias(col)), col, n_distinct)
-    if not bounds:
-        # At most ROWS_PER_BUCKET distinct values (counted above): one ordered task suffices.
-        ranked = distinct.select(col, F.row_number().over(Window.orderBy(F.col(col).desc())).cast("int").alias(rank_name))
-        return values.join(ranked, col, "inner")
-    # Descending ranks: bucket 0 holds the largest values.
-    bucketed = distinct.withColumn("_bucket", F.lit(len(bounds)) - bucket_of(F.col(col).cast("double"), bounds))
-    local = bucketed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(col).desc()))
-    )
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = _bucket_offsets(sizes, "_size")
-    ranked = local.join(F.broadcast(offsets), "_bucket").select(
-        col, (F.col("_offset") + F.col("_local")).cast("int").alias(rank_name)
-    )
-    return values.join(ranked, col, "inner")
+    ranged = _in_ranges(values.select(col).distinct(), F.col(col).desc(), partitions)
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(F.col(col).desc()))
+    ranked = ranged.withColumn("_local", local).join(F.broadcast(_offsets(ranged, F.count(F.lit(1)))), "_range")
+    return values.join(ranked.select(col, (F.col("_offset") + F.col("_local")).cast("int").alias(rank_name)), col)
 
 
-def running_count(df: DataFrame, order_col: str, flag: Column, name: str, n_rows: int | None = None) -> DataFrame:
+def running_count(df: DataFrame, order_col: str, flag: Column, name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name``: how many rows with ``order_col`` at or before this row's have ``flag`` true.
 
-    ``order_col`` must be unique. The offsets table has one row per bucket, a size that
-    depends only on the bucket count, so broadcasting it is bounded.
+    ``order_col`` must be unique. The table of offsets has one row per partition, so
+    broadcasting it is bounded.
     """
-    if n_rows is None:
-        n_rows = df.count()
-    bounds = _boundaries(df.select(F.col(order_col).cast("double").alias(order_col)), order_col, n_rows)
-    flagged = df.withColumn("_flag", F.when(flag, 1).otherwise(0))
-    if not bounds:
-        # At most ROWS_PER_BUCKET rows (counted above): one ordered task suffices.
-        w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return flagged.withColumn(name, F.sum("_flag").over(w).cast("bigint")).drop("_flag")
-    tagged = flagged.withColumn("_bucket", bucket_of(F.col(order_col).cast("double"), bounds))
-    local = tagged.withColumn(
-        "_local",
-        F.sum("_flag").over(
-            Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    sizes = tagged.groupBy("_bucket").agg(F.sum("_flag").alias("_size"))
-    offsets = _bucket_offsets(sizes, "_size")
-    out = local.join(F.broadcast(offsets), "_bucket").withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-    return out.drop("_bucket", "_flag", "_local", "_offset")
+    ranged = _in_ranges(df.withColumn("_flag", F.when(flag, 1).otherwise(0)), F.col(order_col).asc(), partitions)
+    so_far = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = ranged.withColumn("_local", F.sum("_flag").over(so_far)).join(F.broadcast(_offsets(ranged, F.sum("_flag"))), "_range")
+    return counted.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_range", "_flag", "_local", "_offset")

@@ -24,7 +24,8 @@ from kestrel.operators import graph
 from kestrel.operators.relational import count_by_key, int_mean_by_key, lookup_join, money_sum_by_key, ordered, top_k
 from kestrel.plans.heroes import DEFAULT_BOUND, DEFAULT_START, DEFAULT_TARGET
 from kestrel.plans.ratings import movie_titles, rating_histogram
-from kestrel.sources.report import report_lines
+from kestrel.session import scratch_location
+from kestrel.sources.report import write_text_report
 from kestrel.sources.tables import read_table
 
 
@@ -157,8 +158,10 @@ def run_bfs_target_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_write_text_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(value)``: the rating histogram rendered as '<rating>=<n>' lines in report order."""
-    return report_lines(rating_histogram(read_table(spark, base_dir, "ratings", ["rating"])), "%s=%d", "rating", "n")
+    """``(value)``: the rating histogram written as a text report of '<rating>=<n>' lines, and read back."""
+    path = scratch_location(spark, "text-report")
+    write_text_report(rating_histogram(read_table(spark, base_dir, "ratings", ["rating"])), path, "%s=%d", "rating", "n")
+    return spark.read.text(path)
 
 
 _WS = r"[ \t\n\x0B\f\r]"

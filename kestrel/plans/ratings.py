@@ -206,7 +206,7 @@ def genre_monthly_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def item_rating_drift(ratings: DataFrame) -> DataFrame:
     """Per movie and UTC calendar quarter of ``rated_at``: valid ratings, mean valid score
-    and its change from the movie's previous quarter with ratings, to spot movies whose
+    and its change from the movie's last earlier quarter with a mean, to spot movies whose
     reception shifts.
 
     Rows without a time are left out; a quarter with no valid score has a null mean and
@@ -218,7 +218,8 @@ def item_rating_drift(ratings: DataFrame) -> DataFrame:
     per_quarter = timed.groupBy("item_id", "quarter_start").agg(
         F.count("_score").alias("n_valid"), F.avg("_score").alias("mean_rating")
     )
-    previous = F.lag("mean_rating").over(Window.partitionBy("item_id").orderBy("quarter_start"))
+    earlier = Window.partitionBy("item_id").orderBy("quarter_start").rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last("mean_rating", ignorenulls=True).over(earlier)
     return per_quarter.select("item_id", "quarter_start", "n_valid", "mean_rating", (F.col("mean_rating") - previous).alias("change"))
 
 
@@ -478,7 +479,7 @@ WITH t AS (
   SELECT item_id, quarter_start, COUNT(s)::BIGINT AS n_valid, AVG(s) AS mean_rating FROM t GROUP BY 1, 2
 )
 SELECT item_id, quarter_start, n_valid, mean_rating,
-       mean_rating - LAG(mean_rating) OVER (PARTITION BY item_id ORDER BY quarter_start) AS change
+       mean_rating - LAG(mean_rating IGNORE NULLS) OVER (PARTITION BY item_id ORDER BY quarter_start) AS change
 FROM p
 """
 

@@ -8,6 +8,7 @@ from Spark ML's alternating least squares, and item-item sums are block-matrix p
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.numeric import valid_score
 from kestrel.operators.materialize import materialize
+from kestrel.operators.ordering import dense_rank_desc
 from kestrel.operators.relational import lookup_join, unique_lookup
 from kestrel.session import scratch_location
 from kestrel.sources.tables import read_table
@@ -24,35 +26,21 @@ from kestrel.sources.tables import read_table
 HOLDOUT_START = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
 # Shrinkage of user and movie biases toward zero, in pseudo-ratings.
 BIAS_SHRINKAGE = 10.0
-# Spark ML's ALS stores ids as 32-bit integers.
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+# Spark ML's ALS stores ids as 32-bit integers, so ids become positions; this one stays free.
+UNKNOWN = 2**31 - 1
 
 
-def id_indexes(df: DataFrame, cols: list[str]) -> list[DataFrame | None]:
-    """Per column of ``cols``: ``(col, _idx)`` mapping 64-bit ids to dense 32-bit positions,
-    or ``None`` when every id already fits a 32-bit integer (the id is its own position).
-    The id ranges of all columns come from one aggregate pass."""
-    from kestrel.operators.ordering import dense_rank_desc
+def id_index(df: DataFrame, col: str) -> DataFrame:
+    """``(col, _idx)``: the 64-bit ids of ``col`` as dense 32-bit positions."""
+    ranked = dense_rank_desc(df.select(col).distinct(), col, "_rank")
+    return ranked.select(col, (F.col("_rank") - 1).cast("int").alias("_idx"))
 
-    bounds = df.agg(*[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols]).first()
-    out = []
-    for c in cols:
-        lo, hi = bounds[f"lo_{c}"], bounds[f"hi_{c}"]
-        if lo is None or (lo >= INT_MIN and hi <= INT_MAX):
-            out.append(None)
-            continue
-        ranked = dense_rank_desc(df.select(c).distinct(), c, "_rank")
-        out.append(ranked.select(c, (F.col("_rank") - 1).cast("int").alias("_idx")))
-    return out
 
-
-def with_position(df: DataFrame, col: str, index: DataFrame | None, out: str) -> DataFrame:
+def with_position(df: DataFrame, col: str, index: DataFrame, out: str) -> DataFrame:
     """``df`` plus column ``out``: the 32-bit position of ``col``. Ids unknown to the index
-    get ``INT_MAX``, a position no model row has, so they are scored as unknown."""
-    if index is None:
-        return df.withColumn(out, F.col(col).cast("int"))
+    get ``UNKNOWN``, a position no model row has, so they are scored as unknown."""
     positioned = df.join(index.withColumnRenamed("_idx", out), col, "left")
-    return positioned.withColumn(out, F.coalesce(F.col(out), F.lit(INT_MAX)))
+    return positioned.withColumn(out, F.coalesce(F.col(out), F.lit(UNKNOWN)))
 
 
 def scored_ratings(ratings: DataFrame) -> DataFrame:
@@ -86,8 +74,8 @@ class RatingModel:
     user_bias: DataFrame  # (user_id, bu)
     item_bias: DataFrame  # (item_id, bi)
     factors: object  # pyspark.ml.recommendation.ALSModel over bias residuals, on positions _u, _i
-    user_index: DataFrame | None = None  # (user_id, _idx) when user ids exceed 32 bits
-    item_index: DataFrame | None = None  # (item_id, _idx) when item ids exceed 32 bits
+    user_index: DataFrame  # (user_id, _idx)
+    item_index: DataFrame  # (item_id, _idx)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a ``prediction`` column."""
@@ -108,8 +96,7 @@ class RatingModel:
         self.item_bias.write.mode("overwrite").parquet(os.path.join(path, "item_bias"))
         self.factors.write().overwrite().save(os.path.join(path, "factors"))
         for name, index in (("user_index", self.user_index), ("item_index", self.item_index)):
-            if index is not None:
-                index.write.mode("overwrite").parquet(os.path.join(path, name))
+            index.write.mode("overwrite").parquet(os.path.join(path, name))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "RatingModel":
@@ -117,17 +104,13 @@ class RatingModel:
 
         mean = spark.read.parquet(os.path.join(path, "mean")).first()["mean"]
 
-        def optional(name):
-            where = os.path.join(path, name)
-            return spark.read.parquet(where) if os.path.exists(where) else None
-
         return RatingModel(
             mean,
             spark.read.parquet(os.path.join(path, "user_bias")),
             spark.read.parquet(os.path.join(path, "item_bias")),
             ALSModel.load(os.path.join(path, "factors")),
-            optional("user_index"),
-            optional("item_index"),
+            spark.read.parquet(os.path.join(path, "user_index")),
+            spark.read.parquet(os.path.join(path, "item_index")),
         )
 
 
@@ -141,7 +124,7 @@ def fit_rating_model(train: DataFrame, rank: int = 10, reg: float = 0.3, iterati
     after_user = centred.join(user_bias, "user_id").select("user_id", "item_id", (F.col("_r") - F.col("bu")).alias("_r"))
     item_bias = after_user.groupBy("item_id").agg((F.sum("_r") / (F.count(F.lit(1)) + F.lit(BIAS_SHRINKAGE))).alias("bi"))
     residual = after_user.join(item_bias, "item_id").select("user_id", "item_id", (F.col("_r") - F.col("bi")).alias("residual"))
-    users, items = id_indexes(train, ["user_id", "item_id"])
+    users, items = id_index(train, "user_id"), id_index(train, "item_id")
     positioned = with_position(with_position(residual, "user_id", users, "_u"), "item_id", items, "_i")
     als = ALS(
         rank=rank, regParam=reg, maxIter=iterations, seed=seed,
@@ -167,7 +150,7 @@ def rmse(predictions: DataFrame) -> float:
 
 def item_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10, rank: int = 10, reg: float = 0.1, seed: int = 1) -> DataFrame:
     """``(user_id, rank, item_id, title, score)``: the ``k`` best-scored catalogued movies
-    each user has not scored, from ALS factors of the latest valid scores.
+    each user has not rated, from ALS factors of the latest valid scores.
 
     ALS ranks every movie for a user. A user's top ``k + s`` movies contain at least ``k``
     unseen ones when the user has seen at most ``s`` movies, so users are served in tiers
@@ -178,23 +161,23 @@ def item_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10, ran
 
     titles = unique_lookup(movies.select("item_id", "title"), "item_id", ["title"], "movies")
     seen = latest_scores(ratings).join(titles.select("item_id"), "item_id", "left_semi").persist()
-    users, items = id_indexes(seen, ["user_id", "item_id"])
+    users, items = id_index(seen, "user_id"), id_index(seen, "item_id")
+    # What a user rated is known to them, also where the score cannot be used.
+    rated = ratings.select("user_id", "item_id").distinct().join(titles.select("item_id"), "item_id", "left_semi").persist()
     positioned = with_position(with_position(seen, "user_id", users, "_u"), "item_id", items, "_i")
     model = ALS(rank=rank, regParam=reg, maxIter=10, seed=seed, userCol="_u", itemCol="_i", ratingCol="rating").fit(positioned)
 
-    def back_to_ids(df: DataFrame, col: str, index: DataFrame | None, pos: str) -> DataFrame:
-        if index is None:
-            return df.withColumn(col, F.col(pos).cast("bigint"))
+    def back_to_ids(df: DataFrame, index: DataFrame, pos: str) -> DataFrame:
         return df.join(index.withColumnRenamed("_idx", pos), pos, "inner")
 
     def unseen_top(recs: DataFrame) -> DataFrame:
         flat = recs.select("_u", F.explode("recommendations").alias("_r")).select(
             "_u", F.col("_r._i").alias("_i"), F.col("_r.rating").cast("double").alias("score")
         )
-        named = back_to_ids(back_to_ids(flat, "user_id", users, "_u"), "item_id", items, "_i")
-        return named.select("user_id", "item_id", "score").join(seen.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+        named = back_to_ids(back_to_ids(flat, users, "_u"), items, "_i")
+        return named.select("user_id", "item_id", "score").join(rated, ["user_id", "item_id"], "left_anti")
 
-    counts = with_position(seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen")), "user_id", users, "_u")
+    counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen")).join(users.withColumnRenamed("_idx", "_u"), "user_id")
     counts = counts.persist()
     # Any cut points keep the result exact (each tier uses its own bound), so approximate
     # quantiles suffice; their summary stays small however many users there are.
@@ -216,6 +199,7 @@ def item_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10, ran
     named = lookup_join(ranked, titles, "item_id").select("user_id", "rank", "item_id", "title", "score")
     table, _ = materialize(named, "item-recommendations")
     counts.unpersist()
+    rated.unpersist()
     seen.unpersist()
     return table
 
@@ -305,31 +289,32 @@ def item_similarity(
     elementwise, the pair sums are matrix products: sum(x*y) = (X^T X)[a,b], co-raters =
     (I^T I)[a,b], sum(x*x) over co-raters = (S^T I)[a,b] and sum(y*y) = (I^T S)[a,b].
     They are computed block by block: movies get dense positions (in id order) cut into
-    blocks of ``items_per_block``, users are cut into blocks of ``users_per_block`` ids, and
+    blocks of ``items_per_block``, users are dealt to blocks of about ``users_per_block``, and
     each score is sent to every (user block, movie block pair) it takes part in. Every
     group is bounded by the block shape whatever a user's or movie's activity; inside it
     the pair sums accumulate in a fixed grid of cells and only cells with co-raters are
     emitted, so a user's pairs never become Spark rows. A partially aggregated sum over
     user blocks then gives the totals.
     """
-    from kestrel.operators.ordering import dense_rank_desc
-
     scores = latest_scores(ratings).select("user_id", "item_id", F.col("rating").cast("double").alias("x"))
     items = scores.select("item_id").distinct().withColumn("_neg", -F.col("item_id"))
     n_items = items.count()
     if n_items < 2:
         return ratings.sparkSession.createDataFrame([], "item_a bigint, item_b bigint, co_raters bigint, similarity double")
-    positions = dense_rank_desc(items, "_neg", "_pos", n_items).select("item_id", (F.col("_pos") - 1).alias("_pos"))
-    n_blocks = (n_items + items_per_block - 1) // items_per_block
+    positions = dense_rank_desc(items, "_neg", "_pos").select("item_id", (F.col("_pos") - 1).alias("_pos"))
+    # Users are dealt to blocks by a hash of their id, so blocks are full however ids are spread.
+    user_blocks = math.ceil(scores.select("user_id").distinct().count() / users_per_block)
     placed = scores.join(positions, "item_id").select(
         "item_id",
         "x",
-        F.floor(F.col("user_id") / users_per_block).alias("ub"),
-        F.pmod(F.col("user_id"), F.lit(users_per_block)).cast("int").alias("lu"),
+        F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).alias("ub"),
+        F.col("user_id").alias("lu"),
         (F.col("_pos") / items_per_block).cast("int").alias("ib"),
         F.pmod(F.col("_pos"), F.lit(items_per_block)).cast("int").alias("li"),
     )
-    partners = placed.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    # A score meets only the movie blocks in which its user has scores.
+    met = placed.withColumn("_met", F.collect_set("ib").over(Window.partitionBy("lu")))
+    partners = met.withColumn("_k", F.explode("_met"))
     keyed = partners.select(
         "ub", F.least("ib", "_k").alias("ba"), F.greatest("ib", "_k").alias("bb"), "ib", "lu", "li", "x", "item_id"
     )

@@ -62,7 +62,9 @@ def project_typed_fields(lines: DataFrame, separator: str, fields: list[tuple[in
     parts = F.split(F.col(line_col), separator, -1)
     needed = max(pos for pos, _, _ in fields) + 1
     short = F.raise_error(F.concat(F.lit(f"record with fewer than {needed} fields: '"), F.col(line_col), F.lit("'")))
-    checked = lines.select(F.when(F.size(parts) >= needed, parts).otherwise(short.cast("array<string>")).alias("_f"))
+    # A filter runs whichever columns are read later, so a short line always fails.
+    complete = F.when(F.size(parts) >= needed, F.lit(True)).otherwise(short.cast("boolean"))
+    checked = lines.where(complete).select(parts.alias("_f"))
     cols = []
     for pos, name, kind in fields:
         raw = F.col("_f")[pos]
@@ -151,3 +153,32 @@ def adjacency_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def array_tail_ids(tokens: Column) -> Column:
     """Every token but the first, as 64-bit ids (empty when there is only a head)."""
     return F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))).cast("array<bigint>")
+
+
+def read_text_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The columns that reports need of table ``name``, from the text files ``<base_dir>/<name>.txt``.
+
+    * ``ratings``: user, movie and score separated by white space; ``movies``: ``id|title|...``
+    * ``friends``: ``id,name,age,friends``; ``purchases``: ``customer,item,amount``
+    * ``weather``: ``station,date,type,value,...``; ``book_lines``: prose
+    * ``hero_links``: a character's id and those listed after it; ``hero_names``: id and quoted name
+    """
+    path = f"{base_dir}/{name}.txt"
+    if name == "ratings":
+        return scan_whitespace_delimited(spark, path)
+    if name == "movies":
+        return scan_pipe_lookup(spark, path).select(F.col("id").alias("item_id"), F.col("name").alias("title"))
+    if name == "friends":
+        return scan_comma_delimited(spark, path)
+    if name == "purchases":
+        return project_typed_fields(scan_text_lines(spark, path), ",", [(0, "customer_id", "bigint"), (1, "item_id", "bigint"), (2, "amount", "double")])
+    if name == "weather":
+        return project_typed_fields(scan_text_lines(spark, path), ",", [(0, "station_id", "string"), (2, "entry_type", "string"), (3, "value", "int")])
+    if name == "book_lines":
+        return scan_text_lines(spark, path)
+    if name == "hero_links":
+        return scan_adjacency(spark, path)
+    if name == "hero_names":
+        parts = F.split(F.col("line"), WHITESPACE_CLASS + "+", 2)
+        return latin1_lines(spark, path).select(_checked_integer(parts[0], "hero_id").alias("hero_id"), F.get(parts, 1).alias("label"))
+    raise ValueError(f"no text layout for table {name!r}")

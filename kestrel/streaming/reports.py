@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kestrel.functions.numeric import MONEY, cents
 from kestrel.plans.prose import words
 from kestrel.sources.tables import TABLE_SCHEMAS
+from kestrel.sources.versions import read_latest
 from kestrel.streaming.sinks import current_rows, write_snapshot, write_upserts
 
 # Inactivity that ends a rating session.
@@ -157,7 +158,7 @@ def start_user_sessions(spark, source, checkpoint, output, glob=None, max_files=
 
 
 def user_sessions_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output)
+    return read_latest(spark, output)
 
 
 def start_ratings_dedup(spark, source, checkpoint, output, glob=None, max_files=None, available_now=True, interval="1 minute"):

@@ -19,45 +19,51 @@ def _locations(spark: SparkSession, label: str) -> tuple[str, str]:
     return f"{root}/checkpoint", f"{root}/table"
 
 
+def _files(base_dir: str, table: str) -> str:
+    """The files of a table that is one file or a folder of them. A stream takes a single file only
+    through a pattern, and this pattern matches just the table's own name."""
+    return f"{base_dir}/{table}.parque[t]"
+
+
 def run_rating_histogram_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     ck, out = _locations(spark, "rating-histogram-stream")
-    reports.wait(reports.start_rating_histogram(spark, base_dir, ck, out, glob="ratings.parquet"))
+    reports.wait(reports.start_rating_histogram(spark, _files(base_dir, "ratings"), ck, out))
     return ordered(reports.rating_histogram_table(spark, out), "rating")
 
 
 def run_word_frequency_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     ck, out = _locations(spark, "word-frequency-stream")
-    reports.wait(reports.start_word_frequency(spark, base_dir, ck, out, glob="book_lines.parquet"))
+    reports.wait(reports.start_word_frequency(spark, _files(base_dir, "book_lines"), ck, out))
     return reports.word_frequency_table(spark, out)
 
 
 def run_customer_spend_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     ck, out = _locations(spark, "customer-spend-stream")
-    reports.wait(reports.start_customer_spend(spark, base_dir, ck, out, glob="purchases.parquet"))
+    reports.wait(reports.start_customer_spend(spark, _files(base_dir, "purchases"), ck, out))
     return reports.customer_spend_table(spark, out)
 
 
 def run_hourly_item_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     ck, out = _locations(spark, "hourly-item-counts-stream")
-    reports.wait(reports.start_hourly_item_counts(spark, base_dir, ck, out, glob="ratings.parquet"))
+    reports.wait(reports.start_hourly_item_counts(spark, _files(base_dir, "ratings"), ck, out))
     return reports.hourly_item_counts_table(spark, out)
 
 
 def run_monthly_min_temperature_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     ck, out = _locations(spark, "monthly-min-temperature-stream")
-    reports.wait(reports.start_monthly_min_temperature(spark, base_dir, ck, out, glob="weather.parquet"))
+    reports.wait(reports.start_monthly_min_temperature(spark, _files(base_dir, "weather"), ck, out))
     return reports.monthly_min_temperature_table(spark, out)
 
 
 def run_user_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     ck, out = _locations(spark, "user-sessions-stream")
-    reports.wait(reports.start_user_sessions(spark, base_dir, ck, out, glob="ratings.parquet"))
+    reports.wait(reports.start_user_sessions(spark, _files(base_dir, "ratings"), ck, out))
     return reports.user_sessions_table(spark, out)
 
 
 def run_ratings_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     ck, out = _locations(spark, "ratings-dedup-stream")
-    reports.wait(reports.start_ratings_dedup(spark, base_dir, ck, out, glob="ratings.parquet"))
+    reports.wait(reports.start_ratings_dedup(spark, _files(base_dir, "ratings"), ck, out))
     return reports.ratings_dedup_table(spark, out)
 
 

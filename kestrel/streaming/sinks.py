@@ -3,8 +3,8 @@
 ``write_upserts`` appends the rows a micro-batch changed as partition ``epoch=<batch id>``
 using dynamic partition overwrite. Re-running a batch after a failure rewrites exactly
 its own partition, so delivery is idempotent. ``current_rows`` reads the table as it
-stands: per key, the row of the latest epoch. ``write_snapshot`` replaces the whole table
-(used where the engine emits the full result every batch).
+stands: per key, the row of the latest epoch. ``write_snapshot`` publishes the
+whole table as a new version (used where the engine emits the full result every batch).
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.sources.versions import publish
+
 EPOCH = "epoch"
 
 
@@ -35,4 +37,4 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str], values: Se
 
 
 def write_snapshot(batch: DataFrame, epoch_id: int, path: str) -> None:
-    batch.write.mode("overwrite").parquet(path)
+    publish(batch, path)

@@ -11,6 +11,7 @@ from kestrel.functions.text import quoted_name
 from kestrel.operators import graph
 from kestrel.plans import friends, heroes, lookups, prose, purchases, ratings, weather
 from kestrel.sources import text
+from kestrel.streaming import runs
 
 
 def write_lines(folder, lines, encoding="utf-8"):
@@ -215,3 +216,17 @@ def test_degrees_of_separation(spark, rows, start, target, expected):
     row = verdict.first()
     assert (row["start_id"], row["target_id"]) == (start, target)
     assert (row["distance"], row["hits"]) == expected
+
+
+def test_drift_compares_with_the_last_quarter_that_has_a_mean(spark):
+    when = [f"2026-{month:02d}-05 00:00:00" for month in (1, 4, 7)]
+    rows = spark.createDataFrame(list(zip([1, 1, 1], ["2", "x", "5"], when)), "item_id bigint, rating string, rated_at string")
+    found = ratings.item_rating_drift(rows.withColumn("rated_at", F.col("rated_at").cast("timestamp"))).orderBy("quarter_start").collect()
+    assert [(r.mean_rating, r.change) for r in found] == [(2.0, None), (None, None), (5.0, 3.0)]
+
+
+def test_streams_read_tables_of_several_files(spark, scratch):
+    rows = spark.createDataFrame([(i, 1, str(i % 3), None) for i in range(30)], "user_id bigint, item_id bigint, rating string, rated_at timestamp")
+    rows.repartition(4).write.parquet(f"{scratch}/ratings.parquet")
+    found = runs.run_rating_histogram_stream(spark, scratch).collect()
+    assert {r.rating: r.n for r in found} == {"0": 10, "1": 10, "2": 10}

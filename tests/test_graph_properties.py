@@ -9,8 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kestrel.operators import graph, materialize
-from kestrel.operators.materialize import bucketed_table, drop_table
+from kestrel.operators import graph
 from kestrel.plans import heroes
 
 # Random adjacency rows: a head id and its listed ids (repeats and self-links allowed).
@@ -53,9 +52,8 @@ def test_search_matches_queue_search(spark, rows, bound):
     assert got == python_bfs(rows, start, bound)
 
 
-def test_search_with_bucketed_layout(spark):
-    # A chain with a shortcut and a branch; "-1" turns broadcasting off, so the edges and
-    # frontiers are written as bucketed tables.
+def test_search_without_broadcasts(spark):
+    # A chain with a shortcut and a branch; "-1" turns broadcasting off.
     rows = [(i, [i + 1]) for i in range(1, 12)] + [(1, [5, 5]), (5, [20]), (20, [21, 1])]
     with broadcast_threshold(spark, "-1"):
         found = graph.breadth_first_search(graph.weighted_edges(links_df(spark, rows)), 1, 10, 21)
@@ -100,11 +98,8 @@ def test_components_match_union_find(spark, rows):
     assert got == union_find_components(rows)
 
 
-def test_components_with_bucketed_layout(spark, monkeypatch):
-    # A long chain needs several rounds; "-1" turns broadcasting off, so the edges and
-    # labels are written as bucketed tables, and four rows per bucket asks for more
-    # buckets than there are shuffle partitions.
-    monkeypatch.setattr(materialize, "ROWS_PER_BUCKET", 4)
+def test_components_without_broadcasts(spark):
+    # A long chain needs several rounds; "-1" turns broadcasting off.
     rows = [(i, [i - 1]) for i in range(30, 0, -1)] + [(40, [41, 41]), (42, [])]
     with broadcast_threshold(spark, "-1"):
         got = {r.node: r.component for r in graph.connected_components(links_df(spark, rows)).collect()}
@@ -156,23 +151,30 @@ def test_pagerank_matches_linear_solve(spark, threshold):
     exact = np.linalg.solve(np.eye(n) - m.T, np.full(n, 0.15 / n))
     with broadcast_threshold(spark, threshold):
         got = {r.node: r.rank for r in graph.pagerank(links_df(spark, rows)).collect()}
-    # The round tables' catalog entries are gone once the result is returned.
-    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("kestrel_")]
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v in nodes:
         assert abs(got[v] - exact[idx[v]]) / exact[idx[v]] < 1e-7
 
 
-def test_bucketed_tables_join_without_moving_either_side(spark):
+def test_links_stay_in_place_and_hubs_are_spread(spark):
+    # One node holds nearly all links.
+    edges = spark.range(0, 4000).select(F.when(F.col("id") < 3900, 1).otherwise(F.col("id")).alias("src"), F.col("id").alias("dst"))
+    links = graph.Links(edges)
     with broadcast_threshold(spark, "-1"):
-        big = spark.range(0, 2000).select((F.col("id") % 50).alias("src"), (F.col("id") % 7).alias("dst"))
-        small = spark.range(0, 50).select(F.col("id").alias("node"), F.lit(1.0).alias("rank"))
-        left, _, left_name, _ = bucketed_table(big, "src", 4, "test-links")
-        right, stats, right_name, _ = bucketed_table(small, "node", 4, "test-ranks", {"n": F.count(F.lit(1))})
-        joined = left.join(right.select(F.col("node").alias("src"), "rank"), "src")
+        joined = links.follow(spark.range(0, 5000).select(F.col("id").alias("node")))
+        assert joined.count() == 4000
         plan = joined._jdf.queryExecution().executedPlan().toString()
-        assert stats["n"] == 50
-        assert joined.count() == 2000
-        assert "Exchange" not in plan
-        drop_table(spark, left_name)
-        drop_table(spark, right_name)
+        assert plan.count("ENSURE_REQUIREMENTS") == 1  # the state's exchange
+    filled = links.table.where("src = 1").groupBy(F.spark_partition_id()).count().count()
+    assert filled >= 3
+    links.close()
+
+
+def test_a_long_chain_is_one_component(spark):
+    rows = [(i, [i + 1]) for i in range(100)]
+    assert {r.component for r in graph.connected_components(links_df(spark, rows)).collect()} == {0}
+
+
+def test_pagerank_refuses_full_damping(spark):
+    with pytest.raises(ValueError):
+        graph.pagerank(links_df(spark, [(1, [2])]), damping=1.0)

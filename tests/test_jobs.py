@@ -2,6 +2,7 @@
 
 import glob
 import os
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 
 from kestrel import jobs
 from kestrel.sources.tables import SchemaMismatch, read_table
+from kestrel.sources.versions import read_latest
 
 
 def report(folder):
@@ -49,14 +51,20 @@ def test_validation_job_splits_every_row(spark, data_root, scratch):
     assert clean + bad == read_table(spark, base, "purchases").count()
 
 
-def test_merge_job_is_idempotent(spark, data_root, scratch):
-    base = os.path.join(data_root, "sf0.001")
-    jobs.latest_rating_per_user_item(["--input", base, "--output", f"{scratch}/one"])
-    first = f"{scratch}/one/latest_ratings"
-    jobs.latest_rating_per_user_item(["--input", base, "--output", f"{scratch}/two", "--current", first])
-    a = spark.read.parquet(first)
-    b = spark.read.parquet(f"{scratch}/two/latest_ratings")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+def test_merge_job_keeps_earlier_deliveries(spark, scratch):
+    def deliver(name, rows):
+        frame = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating string, rated_at timestamp")
+        frame.write.parquet(f"{scratch}/{name}/ratings.parquet")
+        jobs.latest_rating_per_user_item(["--input", f"{scratch}/{name}", "--output", f"{scratch}/out"])
+        return {(r.user_id, r.item_id): r.rating for r in read_latest(spark, f"{scratch}/out/latest_ratings").collect()}
+
+    early, late = datetime(2026, 1, 1), datetime(2026, 2, 1)
+    assert deliver("one", [(1, 1, "3", late), (1, 2, "4", early)]) == {(1, 1): "3", (1, 2): "4"}
+    expected = {(1, 1): "3", (1, 2): "5", (2, 1): "1"}
+    assert deliver("two", [(2, 1, "1", early), (1, 1, "2", early), (1, 2, "5", late)]) == expected
+    # Repeating a delivery changes nothing.
+    jobs.latest_rating_per_user_item(["--input", f"{scratch}/one", "--output", f"{scratch}/out"])
+    assert {(r.user_id, r.item_id): r.rating for r in read_latest(spark, f"{scratch}/out/latest_ratings").collect()} == expected
 
 
 def test_mistyped_column_fails_before_work(spark, scratch):
@@ -66,3 +74,35 @@ def test_mistyped_column_fails_before_work(spark, scratch):
     pq.write_table(pa.table({"item_id": [2]}), f"{scratch}/movies.parquet")
     with pytest.raises(SchemaMismatch, match="missing column 'title'"):
         read_table(spark, scratch, "movies", ["item_id", "title"])
+
+
+# Made-up input files in the layouts that the reports read.
+TEXT_INPUT = {
+    "ratings": "1\t50\t3\t881\n2\t50\t5\t882\n2\t7\t3\t883\n",
+    "movies": "50|Été (1990)|x\n7|Seven|y\n",
+    "friends": "0,Ann,33,385\n1,Bo,33,2\n2,Cy,26,4\n",
+    "purchases": "44,8602,37.19\n35,5368,65.89\n44,3391,40.64\n",
+    "weather": "ITE1,18000101,TMAX,-75,,,E,\nITE1,18000101,TMIN,-148,,,E,\n",
+    "book_lines": "The end, the End!\n",
+    "hero_links": "5306 1 2\n1 14 14\n",
+    "hero_names": "5306 \"SPIDER\"\n14 \"FOURTEEN\"\n",
+}
+
+
+@pytest.mark.parametrize("job, lines", [
+    ("rating_histogram", ["3=2", "5=1"]),
+    ("avg_friends_by_age", ["26, 4", "33, 193"]),
+    ("min_temperature_by_station", ["ITE1 minimum temperature in 1800: 5.36F"]),
+    ("customer_spend", ["(35, 65.89)", "(44, 77.83)"]),
+    ("word_frequency", ["(end, 2)", "(the, 2)"]),
+    ("item_popularity", ["Seven count: 1", "Été (1990) count: 2"]),
+    ("most_connected_node", ['"FOURTEEN" count: 2']),
+    ("degrees_of_separation", None),
+])
+def test_reports_from_text_files(spark, scratch, job, lines):
+    for name, text in TEXT_INPUT.items():
+        with open(f"{scratch}/{name}.txt", "w", encoding="latin-1" if name in ("movies", "hero_names") else "utf-8") as fh:
+            fh.write(text)
+    getattr(jobs, job)(["--input", scratch, "--output", f"{scratch}/out", "--text"])
+    found = report(f"{scratch}/out/report")
+    assert found == lines if lines else "target 14 reached from 5306 in 2 hops by 2 links" in found

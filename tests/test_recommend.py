@@ -63,7 +63,7 @@ def test_recommendations_are_unseen_catalogued_and_ten_per_user(spark, data_root
     ratings = spark.read.parquet(os.path.join(base, "ratings.parquet"))
     movies = spark.read.parquet(os.path.join(base, "movies.parquet")).select("item_id", "title")
     recs = recommend.item_recommendations(ratings, movies)
-    seen = recommend.latest_scores(ratings).select("user_id", "item_id")
+    seen = ratings.select("user_id", "item_id").distinct()  # with or without a usable score
     assert recs.join(seen, ["user_id", "item_id"]).count() == 0
     assert recs.join(movies, "item_id", "left_anti").count() == 0
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("top"))
@@ -90,3 +90,17 @@ def test_models_accept_ids_beyond_32_bits(spark, scratch):
     assert {r.user_id for r in got} == {big + u for u in range(30)} | {big + 99}
     seen = {(r[0], r[1]) for r in rows}
     assert all((r.user_id, r.item_id) not in seen and r.item_id >= big for r in got)
+
+
+def test_model_reloads_from_a_uri_and_takes_oversized_unknown_ids(spark, scratch):
+    early, late = dt.datetime(2026, 3, 1), dt.datetime(2026, 12, 1)
+    rows = [(u, i, str(1 + (u + i) % 5), early) for u in range(12) for i in range(8) if (u * i) % 3]
+    # Ids that training has not seen, one of them beyond 32 bits.
+    rows += [(1, 2, "4", late), (10**12, 3, "2", late), (2, 10**12, "3", late)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating string, rated_at timestamp")
+    where = f"file:{scratch}/model"
+    first = {(r.user_id, r.item_id): r.prediction for r in recommend.rating_prediction(ratings, where).collect()}
+    assert len(first) == 3 and all(math.isfinite(p) for p in first.values())
+    _, test = recommend.split_by_time(recommend.scored_ratings(ratings))
+    again = recommend.RatingModel.load(spark, where).predict(test).collect()
+    assert {(r.user_id, r.item_id): r.prediction for r in again} == first
