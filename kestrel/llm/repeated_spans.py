@@ -36,9 +36,11 @@ ANCHOR = 5
 def window_anchors(words: np.ndarray, window: int = WINDOW, anchor: int = ANCHOR) -> np.ndarray:
     """For each window of the word hashes ``words`` the smallest hash of a run inside it."""
     runs = window_hashes(words, anchor)
-    if len(words) < window:
-        return runs[:0]
-    return np.lib.stride_tricks.sliding_window_view(runs, window - anchor + 1).min(axis=1)
+    n = max(len(words) - window + 1, 0)
+    smallest = runs[:n].copy()
+    for i in range(1, window - anchor + 1):
+        np.minimum(smallest, runs[i:i + n], out=smallest)
+    return smallest
 
 
 def _shared(keyed: DataFrame) -> DataFrame:
