@@ -87,6 +87,13 @@ def batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 20_000) -> Ite
         yield table(schema, zip(*held))
 
 
+def slices(parts: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts exist as Python objects at a time."""
+    for part in parts:
+        for at in range(0, part.num_rows, rows):
+            yield part.slice(at, rows)
+
+
 def filter_by_text(docs: DataFrame, start: Callable[[], Callable[[list[bytes]], np.ndarray]], text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text passes, with all their columns and without a shuffle.
 
@@ -95,7 +102,7 @@ def filter_by_text(docs: DataFrame, start: Callable[[], Callable[[list[bytes]],
 
     def keep(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         test = start()
-        for part in parts:
+        for part in slices(parts):
             texts = [t or b"" for t in part.column(at).cast(pa.binary()).to_pylist()]
             yield part.filter(pa.array(test(texts), pa.bool_()))
 

@@ -54,7 +54,7 @@ class TokenCache:
     words with that space, and texts with longer runs of spaces are encoded as one chunk.
     """
 
-    def __init__(self, definition: bytes, spaced: bool, limit: int = 400_000):
+    def __init__(self, definition: bytes, spaced: bool, limit: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_buffer(definition)
         self.vocabulary_size = self._tokenizer.get_vocab_size()

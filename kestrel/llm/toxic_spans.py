@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.text import batches, filter_by_text, raw_texts, table
+from kestrel.llm.text import batches, filter_by_text, raw_texts, slices, table
 
 MAX_CUES = 50_000
 THRESHOLD = 0.7
@@ -73,7 +73,7 @@ class _Weights(dict):
         self.model, self.label = model, label
 
     def __missing__(self, word: bytes) -> float:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         value = self[word] = self.model.weight(word, self.label)
         return value
@@ -209,7 +209,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Model:
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter(), Counter()
-        for part in parts:
+        for part in slices(parts):
             for text, toxic in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 seen[toxic][b""] += 1
                 seen[toxic].update({f for word in set(text.split()) for f in features(word)})
@@ -229,7 +229,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Model:
 
     def tag(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Weights(model, 0), _Weights(model, 1)
-        for part in parts:
+        for part in slices(parts):
             rows = [(toxic, *_cues(text, known[toxic])) for text, toxic in zip(part.column(0).to_pylist(), part.column(1).to_pylist())]
             yield table(tagged, zip(*rows)) if rows else table(tagged, [[]] * 4)
 
@@ -283,7 +283,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Weights(shared.value)
-        for part in parts:
+        for part in slices(parts):
             scores, spans = _scored(part.column(1).to_pylist(), known)
             yield table(out, [part.column(0), scores, (scores >= THRESHOLD).astype(np.int32), spans])
 
