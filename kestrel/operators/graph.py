@@ -282,7 +282,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9, steps:
     outs = w.groupBy("src").agg(F.sum("w").alias("_out"))
     shares = Links(w.join(outs, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("_out")).alias("p")))
     everyone, _ = materialize(nodes(links).select("node", F.lit(1.0).alias("y")), "pagerank-nodes")
-    state, change = everyone, math.inf
+    # The values average about this much, so the iteration starts close to its end.
+    state, change = everyone.withColumn("y", F.lit(1 / (1 - damping))), math.inf
     while change > tol:
         for _ in range(steps):
             carried = shares.follow(state.select("node", "y")).select(F.col("dst").alias("node"), (F.col("y") * F.col("p")).alias("y"))
