@@ -1,8 +1,9 @@
 import numpy as np
 
 from made_up import prose
-from kestrel.llm.jaccard_join import keep_one_per_group, near_duplicates, similar_links
+from kestrel.llm.jaccard_join import _node, keep_one_per_group, near_duplicates, shingle_set, similar_links
 from kestrel.llm.similar_vectors import similar_vectors
+from kestrel.llm.text import WordHashes, window_hashes
 
 
 def _edited(text: str, *places: int) -> str:
@@ -42,7 +43,7 @@ def test_groups_equal_brute_force(documents):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(rows)
 
 
-def test_blocks_and_longer_prefixes_change_nothing(documents):
+def test_blocks_change_nothing(documents):
     base = prose(3, 600)
     rows = [(k, _edited(base, *range(k, 600, 150))) for k in range(40)] + [(100 + k, prose(50 + k, 300)) for k in range(5)]
     for block in (4_000_000, 3_000):
@@ -50,6 +51,30 @@ def test_blocks_and_longer_prefixes_change_nothing(documents):
         assert {r.doc_id: r.component_id for r in found} == {k: c for k, (_, c) in _components(rows).items()}
 
 
+def test_pairs_made_of_shared_passages_are_found(documents):
+    """Every run of shingles that the two share also stands in a document of its own, a different one each time."""
+    def sets(text):
+        return shingle_set(text.encode().split(), WordHashes())
+
+    def runs(text):
+        return window_hashes(sets(text)[:128], 4)
+
+    seed = next(k for k in range(1000) if min(_node(sets(prose(k, 300))), _node(sets(_edited(prose(k, 300), 150)))) > 1 << 62)
+    pair = [prose(seed, 300), _edited(prose(seed, 300), 150)]
+    words, lowest = pair[0].split(), min(_node(sets(t)) for t in pair)
+    places = {int(h): i for i, h in enumerate(window_hashes(WordHashes().of(pair[0].encode().split()), 5))}
+    order = [places[int(h)] for h in sets(pair[0])]
+    others = []
+    for run, key in enumerate(runs(pair[0])):
+        passages = [" ".join(words[at:at + 5]) for at in order[run:run + 4]]
+        # Made-up filling, chosen so that this document comes before the two in their bucket.
+        texts = (f" cut{run}x{k} ".join(passages) + "".join(f" fill{run}x{k}x{i}" for i in range(80)) for k in range(1000))
+        others.append(next(t for t in texts if _node(sets(t)) < lowest and key in runs(t)))
+    rows = list(enumerate(pair + others))
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(rows)).collect()}
+    assert found == {k: 0 if k == 1 else k for k, _ in rows}
+
+
 def test_one_document_of_each_group_stays(documents):
     text = prose(4, 80)
     rows = [(3, text), (7, _edited(text, 5)), (9, "else"), (9, "else"), (None, text), (11, None)]
