@@ -5,7 +5,7 @@
    host. Containers with equal vectors form an equivalence class.
 2. A class is valid if its containers occur at most once a page, on a fair share of the pages.
    Valid classes, nested by their paths, are the host's template; everything else fills its slots.
-   Text that most pages of a host repeat in the same place belongs to the template too.
+   Text counts as the article's however many pages repeat it: headings recur, and so do whole articles.
 3. The slot that holds most of the host's text is the article's. Its text is returned without
    the parts whose tag or name marks them as menus, adverts, comments and the like.
 
@@ -96,14 +96,9 @@ def read_blocks(page: str) -> tuple[list[str], list[Block]]:
     return paths, blocks
 
 
-def _text_key(block: Block) -> str:
-    return "=" + xxhash.xxh3_64_hexdigest(f"{block.path}={block.text}".encode())
-
-
 def occurrences(pages: DataFrame) -> DataFrame:
-    """``(host, token, n_pages, most, vector, chars)`` for containers (by path) and blocks of text
-    (by a hash): on how many pages, how often at most on one, the checksum of the occurrence vector,
-    and the article text directly inside."""
+    """``(host, token, n_pages, most, vector, chars)`` for containers, by path: on how many pages, how
+    often at most on one, the checksum of the occurrence vector, and the article text directly inside."""
     out = pa.schema([("host", pa.string()), ("token", pa.string()), ("most", pa.int32()), ("vector", pa.int64()), ("chars", pa.int64())])
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +108,7 @@ def occurrences(pages: DataFrame) -> DataFrame:
                     paths, blocks = read_blocks(page)
                     place = xxhash.xxh3_64_intdigest(page.encode())
                     times, chars = defaultdict(int), defaultdict(int)
-                    for token in (*paths, *map(_text_key, blocks)):
+                    for token in paths:
                         times[token] += 1
                     for block in blocks:
                         chars[block.path] += 0 if block.aside else len(block.text)
@@ -128,18 +123,16 @@ def occurrences(pages: DataFrame) -> DataFrame:
     )
 
 
-def article_slot(tokens: list[tuple[str, int, int, int, int]]) -> tuple[str, list[str]]:
-    """The path of the container that holds the host's articles, and the texts of its template."""
+def article_slot(tokens: list[tuple[str, int, int, int, int]]) -> str:
+    """The path of the container that holds the host's articles."""
     pages = max((n for _, n, *_ in tokens), default=0)
     classes = defaultdict(list)
     for token, n, most, vector, _ in tokens:
-        if token[0] != "=":
-            classes[vector, n].append((token, most))
+        classes[vector, n].append((token, most))
     template = {
         token for (_, n), members in classes.items() for token, _ in members
         if n >= 0.1 * pages and all(most == 1 for _, most in members)
     }
-    texts = [token for token, n, *_ in tokens if token[0] == "=" and pages >= 10 and n > 0.6 * pages]
     slots = defaultdict(int)
     for token, _, _, _, chars in tokens:
         if chars:
@@ -151,31 +144,29 @@ def article_slot(tokens: list[tuple[str, int, int, int, int]]) -> tuple[str, lis
     steps = best.split("/")
     for depth, step in enumerate(steps):
         if re.match(r"(article|main)\b", step):
-            return "/".join(steps[:depth + 1]), texts
-    return best, texts
+            return "/".join(steps[:depth + 1])
+    return best
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``(host, slot, texts)``: one row per host of ``pages (host, html)``."""
+    """``(host, slot)``: one row per host of ``pages (host, html)``."""
     tokens = occurrences(pages)
-    out = pa.schema([("host", pa.string()), ("slot", pa.string()), ("texts", pa.list_(pa.string()))])
+    out = pa.schema([("host", pa.string()), ("slot", pa.string())])
 
     def deduce(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            rows = [(host, *article_slot([tuple(t.values()) for t in own])) for host, own in zip(*(c.to_pylist() for c in part.columns))]
-            yield table(out, zip(*rows)) if rows else table(out, [[]] * 3)
+            rows = [(host, article_slot([tuple(t.values()) for t in own])) for host, own in zip(*(c.to_pylist() for c in part.columns))]
+            yield table(out, zip(*rows)) if rows else table(out, [[]] * 2)
 
-    # A block of text on one page alone says nothing about the template.
-    shared = tokens.where(~F.startswith("token", F.lit("=")) | (F.col("n_pages") >= 6))
-    grouped = shared.groupBy("host").agg(F.collect_list(F.struct("token", "n_pages", "most", "vector", "chars")).alias("tokens"))
-    return grouped.mapInArrow(deduce, "host string, slot string, texts array<string>")
+    grouped = tokens.groupBy("host").agg(F.collect_list(F.struct("token", "n_pages", "most", "vector", "chars")).alias("tokens"))
+    return grouped.mapInArrow(deduce, "host string, slot string")
 
 
-def main_text(page: str, slot: str, texts: set[str]) -> str:
+def main_text(page: str, slot: str) -> str:
     """Text of the blocks in ``slot`` that belong to the article. A page without that slot, or with
     nothing in it, gives all its text outside menus and the like."""
     _, blocks = read_blocks(page)
-    own = [b for b in blocks if not b.aside and _text_key(b) not in texts] if texts else [b for b in blocks if not b.aside]
+    own = [b for b in blocks if not b.aside]
     inside = [b for b in own if (b.path + "/").startswith(slot + "/")] if slot else own
     return " ".join(b.text for b in inside or own)
 
@@ -194,10 +185,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def extract(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            texts = [main_text(page, slot or "", set(known or ())) for page, slot, known in zip(*(part.column(i).to_pylist() for i in (2, 3, 4)))]
+            texts = [main_text(page, slot or "") for page, slot in zip(part.column(2).to_pylist(), part.column(3).to_pylist())]
             yield table(out, [part.column(0), part.column(1), texts, [len(t) for t in texts]])
 
-    joined = pages.join(templates, "host", "left").select("page_id", "url", "html", "slot", "texts")
+    joined = pages.join(templates, "host", "left").select("page_id", "url", "html", "slot")
     return joined.mapInArrow(extract, "page_id bigint, url string, text string, n_chars bigint")
 
 

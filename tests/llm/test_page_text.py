@@ -20,6 +20,18 @@ def test_the_article_alone_is_extracted(spark):
     assert [found[k].text for k in (100, 101, 102, None)] == ["Only text", "", "", "a < b c"]
 
 
+def _texts(spark, pages):
+    """Extracted texts of pages of one host, in order."""
+    rows = [(i, f"https://c.example/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_repeated_text_of_articles_stays(spark):
+    own = [prose(1, 50)] * 9 + [prose(k, 50) for k in (2, 3, 4)]
+    pages = [f"<nav>Home</nav><article><h2>Summary</h2><p>{text}</p></article>" for text in own]
+    assert _texts(spark, pages) == [f"Summary {text}" for text in own]
+
+
 def test_unclosed_and_stray_tags():
     paths, blocks = read_blocks("</div><div class='x1'><p>a<p>b</section></div><script>never closed <p>no")
     assert paths == ["/div[x#]"] and [b.text for b in blocks] == ["a", "b"]
