@@ -6,8 +6,10 @@
 2. A class is valid if its containers occur at most once a page, on a fair share of the pages.
    Valid classes, nested by their paths, are the host's template; everything else fills its slots.
    Text counts as the article's however many pages repeat it: headings recur, and so do whole articles.
-3. The slot that holds most of the host's text is the article's. Its text is returned without
-   the parts whose tag or name marks them as menus, adverts, comments and the like.
+3. The slot that holds most of the host's text is the article's, with all others of its ``article``
+   or ``main`` element. Without such an element title, lead and body may have a slot each, and all
+   slots count. Their text is returned in page order without the parts whose tag or name marks them
+   as menus, adverts, comments and the like.
 
 Vectors are never collected: equal vectors have equal checksums, which are summed up by Spark.
 The template of a host is small, so a host with a third of all pages needs no special care.
@@ -124,7 +126,7 @@ def occurrences(pages: DataFrame) -> DataFrame:
 
 
 def article_slot(tokens: list[tuple[str, int, int, int, int]]) -> str:
-    """The path of the container that holds the host's articles."""
+    """The path of the element that holds the host's articles, empty if they have none of their own."""
     pages = max((n for _, n, *_ in tokens), default=0)
     classes = defaultdict(list)
     for token, n, most, vector, _ in tokens:
@@ -145,7 +147,7 @@ def article_slot(tokens: list[tuple[str, int, int, int, int]]) -> str:
     for depth, step in enumerate(steps):
         if re.match(r"(article|main)\b", step):
             return "/".join(steps[:depth + 1])
-    return best
+    return ""
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:

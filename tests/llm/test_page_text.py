@@ -32,6 +32,11 @@ def test_repeated_text_of_articles_stays(spark):
     assert _texts(spark, pages) == [f"Summary {text}" for text in own]
 
 
+def test_articles_split_over_containers_stay_whole(spark):
+    page = "<div class=menu>Home</div><div class=post><h2>Title {0}</h2><div class=lead>Lead {0}</div><div class=body>{1}</div></div>"
+    assert _texts(spark, [page.format(k, prose(k, 50)) for k in range(12)]) == [f"Title {k} Lead {k} {prose(k, 50)}" for k in range(12)]
+
+
 def test_unclosed_and_stray_tags():
     paths, blocks = read_blocks("</div><div class='x1'><p>a<p>b</section></div><script>never closed <p>no")
     assert paths == ["/div[x#]"] and [b.text for b in blocks] == ["a", "b"]
