@@ -34,11 +34,14 @@ from kestrel.session import scratch_location
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|object|head)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<hidden>script|style|title|noscript|template|textarea|select|svg|iframe|object)\b(?P<own>(?:[^>\"']|\"[^\"]*\"|'[^']*')*>)?"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?][^>]*>",
     re.I | re.S,
 )
+# Where elements end whose content is no text of the page. HTML elements end a drawing left open.
+_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in "script style title noscript template textarea select iframe object".split()}
+_ENDS["svg"] = re.compile(r"</svg\s*>|(?=</?(?:article|blockquote|body|br|dd|div|dl|dt|em|h[1-6]|hr|img|li|main|ol|p|pre|section|span|strong|table|ul)\b)", re.I)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CONTAINERS = frozenset("html body main article section div nav aside header footer form ul ol dl table dialog menu details figure".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -65,6 +68,7 @@ def read_blocks(page: str) -> tuple[list[str], list[Block]]:
     decoded and white space is single. Unclosed and stray tags are tolerated."""
     opened: list[tuple[str, str, bool]] = [("", "", False)]
     paths, blocks, held, done = [], [], [], 0
+    endless = set()  # hidden elements with no further end tag
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -72,9 +76,22 @@ def read_blocks(page: str) -> tuple[list[str], list[Block]]:
         if text:
             blocks.append(Block(text, opened[-1][1], opened[-1][2]))
 
-    for mark in _MARKUP.finditer(page):
+    while mark := _MARKUP.search(page, done):
         held.append(page[done:mark.start()])
         done = mark.end()
+        if mark["hidden"]:
+            hidden = mark["hidden"].lower()
+            code = hidden in ("script", "style")
+            if hidden not in endless and (code or not (mark["own"] or "").endswith("/>")):
+                end = _ENDS[hidden].search(page, done)
+                if end:
+                    done = end.end()
+                elif code:
+                    done = len(page)
+                else:
+                    # Left open: what follows is the page's own text.
+                    endless.add(hidden)
+            continue
         tag = (mark["tag"] or "").lower()
         if not tag or tag in _INLINE:
             continue

@@ -44,3 +44,14 @@ def test_unclosed_and_stray_tags():
 
 def test_no_pages(spark):
     assert extract_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
+def test_omitted_end_tags_hide_no_text():
+    def text(page):
+        return " ".join(b.text for b in read_blocks(page)[1])
+
+    assert text("<html><head><title>T</title><script>'<p>no'</script><body><p>all</body>") == "all"
+    assert text("<head><meta charset=utf-8><title>T</title><p>all") == "all"
+    assert text("<p>a <svg class='i' /> b<p>c <svg><path d=''/></svg> d") == "a b c d"
+    assert text("<p>a <svg><text>no</text><p>b <svg></svg> c") == "a b c"
+    assert text("<p>a <object data=x> b<p>c <iframe src='x'/> d") == "a b c d"
