@@ -105,25 +105,36 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     return members.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
 
 
-# A node's links are spread over this many sub-keys, so that a hub's links fill several tasks.
+# The links of a hub are spread over this many sub-keys, so that they fill several tasks.
 SUB_KEYS = 8
 
 
 class Links:
-    """The link table of an iterative job: dealt once by source and sub-key, and kept that way.
+    """The link table of an iterative job: dealt once by source, and kept that way.
 
-    Each round joins its state to it. The state is copied to every sub-key and is the only side
-    that moves; the links stay where they are, whatever the size of either."""
+    Each round joins its state to it. The state is the only side that moves; the links stay where they
+    are, whatever the size of either. Hubs, sources with more links than an average task, are also
+    dealt by sub-key, and their state is copied to each. There are fewer hubs than tasks."""
 
     def __init__(self, links: DataFrame):
         parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sub = F.pmod(F.xxhash64("dst"), F.lit(SUB_KEYS)).cast("int")
-        self.table = links.withColumn("_sub", sub).repartition(parts, "src", "_sub").persist(StorageLevel.MEMORY_AND_DISK)
+        links = links.persist(StorageLevel.MEMORY_AND_DISK)
+        per_source = links.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+        self.hubs = [row["src"] for row in per_source.where(F.col("n") > links.count() / parts).collect()]
+        self.keys = ["src", "_sub"] if self.hubs else ["src"]
+        sub = F.when(F.col("src").isin(self.hubs), F.pmod(F.xxhash64("dst"), F.lit(SUB_KEYS))).otherwise(F.lit(0)).cast("int")
+        dealt = links.withColumn("_sub", sub) if self.hubs else links
+        self.table = dealt.repartition(parts, *self.keys).persist(StorageLevel.MEMORY_AND_DISK)
+        self.table.count()
+        links.unpersist()
 
     def follow(self, state: DataFrame) -> DataFrame:
         """``state (node, ...)`` joined to the links that leave each node."""
-        spread = state.withColumnRenamed("node", "src").withColumn("_sub", F.explode(F.array(*map(F.lit, range(SUB_KEYS)))))
-        return spread.join(self.table, ["src", "_sub"]).drop("_sub")
+        state = state.withColumnRenamed("node", "src")
+        if self.hubs:
+            everywhere, once = F.array(*map(F.lit, range(SUB_KEYS))), F.array(F.lit(0))
+            state = state.withColumn("_sub", F.explode(F.when(F.col("src").isin(self.hubs), everywhere).otherwise(once)))
+        return state.join(self.table, self.keys).drop("_sub")
 
     def close(self) -> None:
         self.table.unpersist()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import quoted_name
-from kestrel.operators import graph
+from kestrel.operators import graph, neighbourhoods
 from kestrel.operators.relational import lookup_join, ordered, top_k, unique_lookup
 from kestrel.sources.tables import read_table
 
@@ -118,6 +118,18 @@ def degrees_of_separation(
     return verdict, rounds
 
 
+def separation_distribution(links: DataFrame, bound: int = DEFAULT_BOUND) -> DataFrame:
+    """How many pairs of characters are within 1, 2, ... ``bound`` hops of each other, estimated
+    from every character at once."""
+    return neighbourhoods.reach_by_hops(links, bound)
+
+
+def link_suggestions(links: DataFrame, k: int = 10) -> DataFrame:
+    """Up to ``k`` characters per character that it is not linked to, in either direction, but that
+    share most neighbours with it."""
+    return neighbourhoods.common_neighbours(graph.undirected_edges(links), k)
+
+
 def _links(spark, base):
     return read_table(spark, base, "hero_links")
 
@@ -178,6 +190,14 @@ def run_degrees_of_separation(spark: SparkSession, base_dir: str) -> DataFrame:
     return degrees_of_separation(_links(spark, base_dir))[0]
 
 
+def run_separation_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return separation_distribution(_links(spark, base_dir))
+
+
+def run_link_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return link_suggestions(_links(spark, base_dir))
+
+
 def run_connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.connected_components(_links(spark, base_dir))
 
