@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import quoted_name
-from kestrel.operators import graph, neighbourhoods
+from kestrel.operators import communities, graph, neighbourhoods
 from kestrel.operators.relational import lookup_join, ordered, top_k, unique_lookup
 from kestrel.sources.tables import read_table
 
@@ -118,6 +118,13 @@ def degrees_of_separation(
     return verdict, rounds
 
 
+def character_communities(links: DataFrame) -> DataFrame:
+    """``(node, community)``: groups of characters linked more densely among themselves than with the
+    rest, each named after its smallest id. Characters without links to others are on their own."""
+    found = communities.communities(graph.undirected_edges(links))
+    return graph.nodes(links).join(found, "node", "left").select("node", F.coalesce("community", "node").alias("community"))
+
+
 def separation_distribution(links: DataFrame, bound: int = DEFAULT_BOUND) -> DataFrame:
     """How many pairs of characters are within 1, 2, ... ``bound`` hops of each other, estimated
     from every character at once."""
@@ -190,6 +197,10 @@ def run_degrees_of_separation(spark: SparkSession, base_dir: str) -> DataFrame:
     return degrees_of_separation(_links(spark, base_dir))[0]
 
 
+def run_character_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return character_communities(_links(spark, base_dir))
+
+
 def run_separation_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return separation_distribution(_links(spark, base_dir))
 

@@ -10,7 +10,7 @@ space; each token is lower-cased and stripped of everything but ASCII letters, d
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import WHITESPACE_CLASS, line_tokens, nonempty_word_tokens, normalize_word
@@ -85,32 +85,51 @@ def word_line_index(lines: DataFrame) -> DataFrame:
     return grouped.select("word", F.size("line_ids").cast("bigint").alias("n_lines"), "line_ids")
 
 
-def chapter_word_counts(lines: DataFrame) -> DataFrame:
-    """Per chapter: heading, lines other than the heading and their tokens.
+def _with_chapters(lines: DataFrame, *columns: Column) -> DataFrame:
+    """``columns`` of every line with ``chapter``, the number of heading lines at or before it in
+    ``line_id`` order, and ``_heading``, the trimmed text of heading lines.
 
-    A line's chapter is the number of heading lines at or before it in ``line_id`` order,
-    a running count computed bucket by bucket (no single-partition window)."""
+    The running count goes range by range (no single-partition window). The result is written once, for
+    readers that use it more than once."""
     trimmed = F.regexp_replace(F.col("line"), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z", "")
-    is_heading = trimmed.rlike(HEADING_PATTERN)
-    tagged = lines.select(
-        "line_id",
-        is_heading.alias("_heading"),
-        F.when(is_heading, trimmed).alias("_trimmed"),
-        F.coalesce(F.size(line_tokens(F.col("line"))), F.lit(0)).alias("_tokens"),
-    )
-    # Written once (numbers per line, text only on heading lines) and read by both branches.
-    numbered, _ = materialize(running_count(tagged, "line_id", F.col("_heading"), "chapter"), "chapter-lines")
-    body = ~F.col("_heading")
+    tagged = lines.select("line_id", F.when(trimmed.rlike(HEADING_PATTERN), trimmed).alias("_heading"), *columns)
+    numbered, _ = materialize(running_count(tagged, "line_id", F.col("_heading").isNotNull(), "chapter"), "chapter-lines")
+    return numbered
+
+
+def chapter_word_counts(lines: DataFrame) -> DataFrame:
+    """Per chapter: heading, lines other than the heading and their tokens."""
+    # Numbers per line, and text only on heading lines.
+    numbered = _with_chapters(lines, F.coalesce(F.size(line_tokens(F.col("line"))), F.lit(0)).alias("_tokens"))
+    body = F.col("_heading").isNull()
     # Numeric totals only (a hash aggregate); each chapter's heading text comes from its
     # one heading row instead of a string aggregate over every line.
     totals = numbered.groupBy("chapter").agg(
         F.count(F.when(body, F.lit(1))).alias("n_lines"),
         F.coalesce(F.sum(F.when(body, F.col("_tokens"))), F.lit(0)).cast("bigint").alias("n_words"),
     )
-    headings = numbered.where(F.col("_heading")).select("chapter", F.col("_trimmed").alias("heading"))
+    headings = numbered.where(~body).select("chapter", F.col("_heading").alias("heading"))
     return totals.join(headings, "chapter", "left").select("chapter", "heading", "n_lines", "n_words")
 
 
+def chapter_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """``(chapter, rank, word, n, score)``: the ``k`` words that set each chapter most apart.
+
+    A word scores its occurrences in the chapter times the logarithm of the chapters with words over the
+    chapters that hold it, rounded to six decimals; words of every chapter score 0 and are left out. Chapter
+    0 is what precedes the first heading, and headings give no words."""
+    numbered = _with_chapters(lines, "line").where(F.col("_heading").isNull())
+    words = numbered.select("chapter", F.explode(nonempty_word_tokens(F.col("line"))).alias("word"))
+    counts, _ = materialize(count_by_key(words, ["chapter", "word"]), "chapter-words")
+    chapters = counts.agg(F.count_distinct("chapter")).first()[0]
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_held"))
+    score = F.round(F.col("n") * F.log(F.lit(float(chapters)) / F.col("_held")), 6)
+    scored = counts.join(spread, "word").withColumn("score", score).where(F.col("score") > 0)
+    best = Window.partitionBy("chapter").orderBy(F.col("score").desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("chapter", "rank", "word", "n", "score")
+
+
 def _lines(spark, base, cols=("line",)):
     return read_table(spark, base, "book_lines", list(cols))
 
@@ -143,6 +162,10 @@ def run_word_line_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_line_postings(_lines(spark, base_dir, ["line_id", "line"]))
 
 
+def run_chapter_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chapter_keywords(_lines(spark, base_dir, ["line_id", "line"]))
+
+
 def run_chapter_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return chapter_word_counts(_lines(spark, base_dir, ["line_id", "line"]))
 
@@ -204,3 +227,13 @@ WORD_LINE_POSTINGS_SQL = f"""
 WITH {_WORDS_CTE}
 SELECT DISTINCT line_id, word FROM words WHERE word <> ''
 """
+
+CHAPTER_KEYWORDS_SQL = f"""
+WITH {_WORDS_CTE},
+h AS (SELECT line_id, regexp_full_match(regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g'), 'CHAPTER [0-9]+') AS is_heading FROM book_lines),
+c AS (SELECT *, SUM(CASE WHEN is_heading THEN 1 ELSE 0 END) OVER (ORDER BY line_id)::BIGINT AS chapter FROM h),
+n AS (SELECT chapter, word, COUNT(*)::BIGINT AS n FROM words JOIN c USING (line_id) WHERE word <> '' AND NOT is_heading GROUP BY ALL),
+s AS (SELECT *, ROUND(n * LN((SELECT COUNT(DISTINCT chapter) FROM n)::DOUBLE / COUNT(*) OVER (PARTITION BY word)), 6) AS score FROM n)
+SELECT chapter, CAST(ROW_NUMBER() OVER (PARTITION BY chapter ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, score
+FROM s WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -100,6 +100,26 @@ def station_temperature_percentiles_approx(weather: DataFrame, accuracy: int = 1
     )
 
 
+def daily_temperature_series(weather: DataFrame) -> DataFrame:
+    """``(station_id, entry_type, obs_date, value, filled)``: largest TMAX and smallest TMIN of every day from
+    a station's first to its last reading of that type, from readings that passed the quality check.
+
+    Days without a reading lie on the straight line between the readings before and after them. Each
+    reading generates the days up to the next one, so only the readings themselves are sorted."""
+    rows = weather.where(F.col("entry_type").isin("TMAX", "TMIN") & F.col("value").isNotNull() & F.col("q_flag").isNull())
+    extreme = F.when(F.col("entry_type") == "TMAX", F.max("value")).otherwise(F.min("value")).cast("double")
+    readings = rows.groupBy("station_id", "entry_type", "obs_date").agg(extreme.alias("reading"))
+    following = Window.partitionBy("station_id", "entry_type").orderBy("obs_date")
+    days = F.datediff(F.lead("obs_date").over(following), F.col("obs_date"))
+    steps = readings.select("*", F.coalesce(days, F.lit(1)).alias("days"), F.lead("reading").over(following).alias("next"))
+    every = steps.select("*", F.explode(F.sequence(F.lit(0), F.col("days") - 1)).alias("day"))
+    between = F.col("reading") + (F.col("next") - F.col("reading")) * F.col("day") / F.col("days")
+    return every.select(
+        "station_id", "entry_type", F.date_add("obs_date", F.col("day")).alias("obs_date"),
+        F.when(F.col("day") == 0, F.col("reading")).otherwise(between).alias("value"), (F.col("day") > 0).alias("filled"),
+    )
+
+
 def rolling_7day_mean_tmax(weather: DataFrame) -> DataFrame:
     """Trailing seven-calendar-day mean of TMAX in degrees Celsius per station and day.
 
@@ -178,6 +198,10 @@ def run_station_temperature_percentiles_approx(spark: SparkSession, base_dir: st
     return station_temperature_percentiles_approx(_weather(spark, base_dir, ["station_id", "entry_type", "value"]))
 
 
+def run_daily_temperature_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily_temperature_series(read_table(spark, base_dir, "weather", ["station_id", "obs_date", "entry_type", "value", "q_flag"]))
+
+
 def run_rolling_7day_mean_tmax(spark: SparkSession, base_dir: str) -> DataFrame:
     return rolling_7day_mean_tmax(_weather(spark, base_dir, ["station_id", "obs_date", "entry_type", "value"]))
 
@@ -270,3 +294,19 @@ SELECT station_id, COUNT(*)::BIGINT AS days_any,
        COALESCE(MAX(gap), 0)::INTEGER AS longest_gap_days
 FROM g GROUP BY station_id
 """
+
+DAILY_TEMPERATURE_SERIES_SQL = """
+WITH readings AS (
+  SELECT station_id, entry_type, obs_date, CASE entry_type WHEN 'TMAX' THEN MAX(value) ELSE MIN(value) END AS v
+  FROM weather WHERE entry_type IN ('TMAX', 'TMIN') AND value IS NOT NULL AND q_flag IS NULL GROUP BY ALL),
+days AS (
+  SELECT station_id, entry_type, CAST(UNNEST(generate_series(MIN(obs_date), MAX(obs_date), INTERVAL 1 DAY)) AS DATE) AS obs_date
+  FROM readings GROUP BY ALL)
+SELECT d.station_id, d.entry_type, d.obs_date,
+       CASE WHEN a.obs_date = d.obs_date THEN a.v
+            ELSE a.v + CAST(b.v - a.v AS DOUBLE) * (d.obs_date - a.obs_date) / (b.obs_date - a.obs_date) END::DOUBLE AS value,
+       a.obs_date <> d.obs_date AS filled
+FROM days d
+ASOF JOIN readings a ON d.station_id = a.station_id AND d.entry_type = a.entry_type AND d.obs_date >= a.obs_date
+ASOF JOIN readings b ON d.station_id = b.station_id AND d.entry_type = b.entry_type AND d.obs_date <= b.obs_date
+"""
