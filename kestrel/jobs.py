@@ -14,9 +14,10 @@ import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kestrel.plans.weather import REPORT_YEAR
+from kestrel.operators.relational import ordered
+from kestrel.plans import weather
+from kestrel.plans.text_reports import REPORTS, TextReport, text_files, write_text_reports
 from kestrel.session import STREAMING_CONF, build_session
 from kestrel.sources.report import write_text_report
 from kestrel.sources.tables import read_table
@@ -56,120 +57,44 @@ def _out(args, name: str) -> str:
     return os.path.join(args.output, name)
 
 
-def _report_job(job: str, description: str, build: Callable, template: str, cols: list):
+def _report_job(job: str, description: str, report: TextReport):
     """A job that computes one ordered result, saves it as Parquet and as a text report."""
 
     def main(argv: list[str] | None = None) -> None:
         args = _report_parser(job, description).parse_args(argv)
         spark = _session(args, job)
-        result: DataFrame = build(spark, args.input_kind(args.input))
-        result.write.mode("overwrite").parquet(_out(args, "result"))
+        base = args.input_kind(args.input)
+        report.build(lambda table, columns: _table(spark, base, table, columns)).write.mode("overwrite").parquet(_out(args, "result"))
         saved = spark.read.parquet(_out(args, "result"))
-        order = getattr(build, "order", None)
-        if order:
-            saved = saved.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        write_text_report(saved, _out(args, "report"), template, *cols)
+        write_text_report(ordered(saved, *report.order) if report.order else saved, _out(args, "report"), report.template, *report.arguments())
 
     main.__doc__ = description
     return main
 
 
-def _rating_histogram(spark, base):
-    from kestrel.plans.ratings import rating_histogram
-
-    return rating_histogram(_table(spark, base, "ratings", ["rating"]))
-
-
-_rating_histogram.order = ["rating"]
-
-
-def _avg_friends_by_age(spark, base):
-    from kestrel.plans.friends import avg_friends_by_age
-
-    return avg_friends_by_age(_table(spark, base, "friends", ["age", "num_friends"]))
-
-
-_avg_friends_by_age.order = ["age"]
-
-
-def _min_temperature(spark, base):
-    from kestrel.plans.weather import min_temperature_by_station
-
-    return min_temperature_by_station(_table(spark, base, "weather", ["station_id", "entry_type", "value"]))
-
-
-def _max_temperature(spark, base):
-    from kestrel.plans.weather import max_temperature_by_station
-
-    return max_temperature_by_station(_table(spark, base, "weather", ["station_id", "entry_type", "value"]))
-
-
-def _customer_spend(spark, base):
-    from kestrel.plans.purchases import customer_spend
-
-    return customer_spend(_table(spark, base, "purchases", ["customer_id", "amount"]))
-
-
-_customer_spend.order = ["total", "customer_id"]
-
-
-def _word_frequency(spark, base):
-    from kestrel.plans.prose import word_frequency
-
-    return word_frequency(_table(spark, base, "book_lines", ["line"]))
-
-
-_word_frequency.order = ["n", "word"]
-
-
-def _item_popularity(spark, base):
-    from kestrel.plans.ratings import item_popularity
-
-    return item_popularity(_table(spark, base, "ratings", ["item_id"]), _table(spark, base, "movies", ["item_id", "title"]))
-
-
-_item_popularity.order = ["n", "item_id"]
-
-
-def _most_connected(spark, base):
-    from kestrel.plans.heroes import most_connected_node
-
-    return most_connected_node(_table(spark, base, "hero_links"), _table(spark, base, "hero_names"))
-
-
-
-rating_histogram = _report_job(
-    "rating_histogram", "Rows per rating text, in rating text order.", _rating_histogram, "%s=%d", ["rating", "n"]
-)
-avg_friends_by_age = _report_job(
-    "avg_friends_by_age", "Truncated mean friend count per age.", _avg_friends_by_age, "%s, %s", ["age", "avg_friends"]
-)
-min_temperature_by_station = _report_job(
-    "min_temperature_by_station",
-    "Lowest TMIN per station in Fahrenheit.",
-    _min_temperature,
-    f"%s minimum temperature in {REPORT_YEAR}: %sF",
-    ["station_id", "min_temp_f"],
-)
+rating_histogram = _report_job("rating_histogram", "Rows per rating text, in rating text order.", REPORTS["rating_histogram"])
+avg_friends_by_age = _report_job("avg_friends_by_age", "Truncated mean friend count per age.", REPORTS["avg_friends_by_age"])
+min_temperature_by_station = _report_job("min_temperature_by_station", "Lowest TMIN per station in Fahrenheit.", REPORTS["min_temperature_by_station"])
 max_temperature_by_station = _report_job(
     "max_temperature_by_station",
     "Highest TMAX per station in Fahrenheit.",
-    _max_temperature,
-    f"%s maximum temperature in {REPORT_YEAR}: %sF",
-    ["station_id", "max_temp_f"],
-)
-customer_spend = _report_job(
-    "customer_spend", "Exact total spend per customer, smallest first.", _customer_spend, "(%s, %s)", ["customer_id", "total"]
-)
-word_frequency = _report_job(
-    "word_frequency", "Occurrences of each normalised word, rarest first.", _word_frequency, "(%s, %s)", ["word", "n"]
-)
-item_popularity = _report_job(
-    "item_popularity", "Ratings per movie with its title, least rated first.", _item_popularity, "%s count: %s", ["title", "n"]
-)
-most_connected_node = _report_job(
-    "most_connected_node", "The most listed character with its name.", _most_connected, "%s count: %s", ["name", "n"]
+    TextReport(
+        lambda read: weather.max_temperature_by_station(read("weather", ["station_id", "entry_type", "value"])),
+        f"Station ID: %s, max temp for year {weather.REPORT_YEAR}: %sF", ["station_id", "max_temp_f"], ["station_id"],
+    ),
 )
+customer_spend = _report_job("customer_spend", "Exact total spend per customer, smallest first.", REPORTS["customer_spend"])
+word_frequency = _report_job("word_frequency", "Occurrences of each normalised word, rarest first.", REPORTS["word_frequency"])
+item_popularity = _report_job("item_popularity", "Ratings per movie with its title, least rated first.", REPORTS["item_popularity"])
+most_connected_node = _report_job("most_connected_node", "The most listed character with its name.", REPORTS["most_connected_node"])
+
+
+def text_reports(argv: list[str] | None = None) -> None:
+    """Run all basic reports, or those named, from text files and write each as text lines."""
+    p = _parser("text_reports", text_reports.__doc__)
+    p.add_argument("--reports", nargs="+", choices=list(REPORTS), default=list(REPORTS), help="reports to run; all by default")
+    args = p.parse_args(argv)
+    write_text_reports(text_files(_session(args, "text_reports"), args.input), args.output, args.reports)
 
 
 def degrees_of_separation(argv: list[str] | None = None) -> None:
@@ -329,6 +254,7 @@ def jobs() -> dict[str, Callable]:
         "item_popularity": item_popularity,
         "most_connected_node": most_connected_node,
         "degrees_of_separation": degrees_of_separation,
+        "text_reports": text_reports,
         "friends_validation": friends_validation,
         "purchase_validation": purchase_validation,
         "rating_quarantine": rating_quarantine,

@@ -298,10 +298,10 @@ FROM g GROUP BY station_id
 DAILY_TEMPERATURE_SERIES_SQL = """
 WITH readings AS (
   SELECT station_id, entry_type, obs_date, CASE entry_type WHEN 'TMAX' THEN MAX(value) ELSE MIN(value) END AS v
-  FROM weather WHERE entry_type IN ('TMAX', 'TMIN') AND value IS NOT NULL AND q_flag IS NULL GROUP BY ALL),
-days AS (
-  SELECT station_id, entry_type, CAST(UNNEST(generate_series(MIN(obs_date), MAX(obs_date), INTERVAL 1 DAY)) AS DATE) AS obs_date
-  FROM readings GROUP BY ALL)
+  FROM weather WHERE entry_type IN ('TMAX', 'TMIN') AND value IS NOT NULL AND q_flag IS NULL
+  GROUP BY station_id, entry_type, obs_date),
+spans AS (SELECT station_id, entry_type, MIN(obs_date) AS lo, MAX(obs_date) AS hi FROM readings GROUP BY station_id, entry_type),
+days AS (SELECT station_id, entry_type, CAST(UNNEST(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS obs_date FROM spans)
 SELECT d.station_id, d.entry_type, d.obs_date,
        CASE WHEN a.obs_date = d.obs_date THEN a.v
             ELSE a.v + CAST(b.v - a.v AS DOUBLE) * (d.obs_date - a.obs_date) / (b.obs_date - a.obs_date) END::DOUBLE AS value,

@@ -180,5 +180,5 @@ def read_text_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
         return scan_adjacency(spark, path)
     if name == "hero_names":
         parts = F.split(F.col("line"), WHITESPACE_CLASS + "+", 2)
-        return latin1_lines(spark, path).select(_checked_integer(parts[0], "hero_id").alias("hero_id"), F.get(parts, 1).alias("label"))
+        return latin1_lines(spark, path).select(_checked_integer(parts[0], "hero_id").alias("hero_id"), F.coalesce(F.get(parts, 1), F.lit("")).alias("label"))
     raise ValueError(f"no text layout for table {name!r}")

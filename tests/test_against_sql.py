@@ -77,6 +77,8 @@ CASES = {
     "bigram_frequency": (prose.run_bigram_frequency, prose.BIGRAM_FREQUENCY_SQL, False),
     "word_line_index": (prose.run_word_line_index, prose.WORD_LINE_INDEX_SQL, False),
     "chapter_word_counts": (prose.run_chapter_word_counts, prose.CHAPTER_WORD_COUNTS_SQL, False),
+    "chapter_keywords": (prose.run_chapter_keywords, prose.CHAPTER_KEYWORDS_SQL, False),
+    "daily_temperature_series": (weather.run_daily_temperature_series, weather.DAILY_TEMPERATURE_SERIES_SQL, False),
     "most_connected_node": (heroes.run_most_connected_node, heroes.MOST_CONNECTED_NODE_SQL, False),
     "top_connected_nodes": (heroes.run_top_connected_nodes, heroes.TOP_CONNECTED_NODES_SQL, True),
     "node_popularity": (heroes.run_node_popularity, heroes.NODE_POPULARITY_SQL, True),

@@ -230,3 +230,31 @@ def test_streams_read_tables_of_several_files(spark, scratch):
     rows.repartition(4).write.parquet(f"{scratch}/ratings.parquet")
     found = runs.run_rating_histogram_stream(spark, scratch).collect()
     assert {r.rating: r.n for r in found} == {"0": 10, "1": 10, "2": 10}
+
+
+def test_days_between_readings_are_filled_in(spark):
+    rows = [
+        ("S", "1800-05-04", "TMAX", 40, None), ("S", "1800-05-01", "TMAX", 10, None), ("S", "1800-05-01", "TMAX", 5, None),
+        ("S", "1800-05-02", "TMAX", 99, "X"), ("S", "1800-05-02", "tmax", 99, None), ("S", "1800-05-03", "TMAX", None, None),
+        ("S", "1800-05-01", "TMIN", 3, None), ("S", "1800-05-01", "TMIN", -3, None),
+        ("T", "1800-01-01", "TMIN", 0, None), ("T", "1804-01-01", "TMIN", 1460, None),
+    ]
+    weather_rows = spark.createDataFrame(rows, "station_id string, day string, entry_type string, value int, q_flag string")
+    series = weather.daily_temperature_series(weather_rows.withColumn("obs_date", F.to_date("day"))).orderBy("obs_date").collect()
+    by_key = {}
+    for r in series:
+        by_key.setdefault((r.station_id, r.entry_type), []).append((str(r.obs_date), r.value, r.filled))
+    assert by_key["S", "TMAX"] == [("1800-05-01", 10.0, False), ("1800-05-02", 20.0, True), ("1800-05-03", 30.0, True), ("1800-05-04", 40.0, False)]
+    assert by_key["S", "TMIN"] == [("1800-05-01", -3.0, False)]
+    # 1800 was no leap year, so the gap has 1,460 days.
+    assert [v for _, v, _ in by_key["T", "TMIN"]] == pytest.approx(range(1461)) and len(by_key) == 3
+
+
+def test_keywords_set_chapters_apart(spark):
+    lines = ["the sea", " CHAPTER 1 ", "The cat, the cat -- a dog", "CHAPTER 2", "", "CHAPTER 3", "the hat a"]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")
+    got = [tuple(r) for r in prose.chapter_keywords(table, 2).orderBy("chapter", "rank").collect()]
+    # Three chapters have words: ln 3 = 1.098612 for a word of one, ln 1.5 = 0.405465 for a word of two.
+    assert got == [
+        (0, 1, "sea", 1, 1.098612), (1, 1, "cat", 2, 2.197225), (1, 2, "dog", 1, 1.098612), (3, 1, "hat", 1, 1.098612), (3, 2, "a", 1, 0.405465),
+    ]

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kestrel import jobs
+from kestrel.plans import text_reports
 from kestrel.sources.tables import SchemaMismatch, read_table
 from kestrel.sources.versions import read_latest
 
@@ -92,7 +93,7 @@ TEXT_INPUT = {
 @pytest.mark.parametrize("job, lines", [
     ("rating_histogram", ["3=2", "5=1"]),
     ("avg_friends_by_age", ["26, 4", "33, 193"]),
-    ("min_temperature_by_station", ["ITE1 minimum temperature in 1800: 5.36F"]),
+    ("min_temperature_by_station", ["Station ID: ITE1, min temp for year 1800: 5.36F"]),
     ("customer_spend", ["(35, 65.89)", "(44, 77.83)"]),
     ("word_frequency", ["(end, 2)", "(the, 2)"]),
     ("item_popularity", ["Seven count: 1", "Été (1990) count: 2"]),
@@ -100,9 +101,57 @@ TEXT_INPUT = {
     ("degrees_of_separation", None),
 ])
 def test_reports_from_text_files(spark, scratch, job, lines):
-    for name, text in TEXT_INPUT.items():
-        with open(f"{scratch}/{name}.txt", "w", encoding="latin-1" if name in ("movies", "hero_names") else "utf-8") as fh:
-            fh.write(text)
+    write_text_input(scratch)
     getattr(jobs, job)(["--input", scratch, "--output", f"{scratch}/out", "--text"])
     found = report(f"{scratch}/out/report")
     assert found == lines if lines else "target 14 reached from 5306 in 2 hops by 2 links" in found
+
+
+def write_text_input(folder, **changed):
+    for name, text in (TEXT_INPUT | changed).items():
+        with open(f"{folder}/{name}.txt", "w", encoding="latin-1" if name in ("movies", "hero_names") else "utf-8") as fh:
+            fh.write(text)
+
+
+ALL_REPORTS = {
+    "rating_histogram": ["3=2", "5=1"],
+    "avg_friends_by_age": ["26, 4", "33, 193"],
+    "min_temperature_by_station": ["Station ID: ITE1, min temp for year 1800: 5.36F"],
+    "customer_spend": ["(35, 65.89)", "(44, 77.83)"],
+    "word_frequency": ["(end, 2)", "(the, 2)"],
+    "item_popularity": ["Seven count: 1", "Été (1990) count: 2"],
+    "most_connected_node": ['"FOURTEEN" count: 2'],
+    "degrees_of_separation": ["Hit the target hero! From 2 different directions"],
+}
+
+
+def test_all_reports_in_one_run(spark, scratch):
+    write_text_input(scratch)
+    jobs.text_reports(["--input", scratch, "--output", f"{scratch}/out"])
+    assert {name: report(f"{scratch}/out/{name}") for name in ALL_REPORTS} == ALL_REPORTS
+    rows = text_reports.text_reports(text_reports.text_files(spark, scratch)).collect()
+    assert [tuple(r) for r in rows] == [(name, line) for name, lines in ALL_REPORTS.items() for line in lines]
+
+
+def test_a_malformed_line_fails_only_its_reports(scratch):
+    write_text_input(scratch, friends="0,Ann,33,385\n1,Bo,young,2\n", hero_links="5306 1\n")
+    with pytest.raises(RuntimeError, match="failed: avg_friends_by_age$"):
+        jobs.text_reports(["--input", scratch, "--output", f"{scratch}/out"])
+    assert report(f"{scratch}/out/word_frequency") == ALL_REPORTS["word_frequency"]
+    assert report(f"{scratch}/out/degrees_of_separation") == ["Target not reached"]
+    jobs.text_reports(["--input", scratch, "--output", f"{scratch}/two", "--reports", "customer_spend"])
+    assert os.listdir(f"{scratch}/two") == ["customer_spend"]
+
+
+def test_missing_values_print_as_null(spark, scratch):
+    write_text_input(
+        scratch, ratings="1\t99\t\t\n", friends="0,Ann,,\n", purchases="44,1,\n", weather="ITE1,18000101,TMIN,\nITE2,18000101,TMIN,-150\n", hero_names="14 \n"
+    )
+    read = text_reports.text_files(spark, scratch)
+    expected = {
+        "rating_histogram": ["null=1"], "avg_friends_by_age": ["null, null"], "customer_spend": ["(44, null)"], "item_popularity": ["null count: 1"],
+        "min_temperature_by_station": ["Station ID: ITE1, min temp for year 1800: nullF", "Station ID: ITE2, min temp for year 1800: 5.0F"],
+        "most_connected_node": [" count: 2"],
+    }
+    found = text_reports.text_reports(read, list(expected)).collect()
+    assert [tuple(r) for r in found] == [(name, line) for name, lines in expected.items() for line in lines]
