@@ -10,24 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _folder(spark: SparkSession, path: str) -> tuple:
+    """A Hadoop path and the file system that holds it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if there is no such folder."""
+    folder, files = _folder(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    folder, files = _folder(spark, path)
+    files.mkdirs(folder)
+
+
 def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
     """Version numbers under ``path``, and whether each is complete."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return {}
-    found = {}
-    for status in files.listStatus(folder):
-        name = status.getPath().getName()
-        if name.startswith("v="):
-            found[int(name[2:])] = files.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-    return found
+    return {int(name[2:]): "_SUCCESS" in children(spark, f"{path}/{name}") for name in children(spark, path) if name.startswith("v=")}
+
+
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The number of the newest complete version of the table at ``path``, 0 if there is none yet."""
+    return max((number for number, done in _versions(spark, path).items() if done), default=0)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest complete version of the table at ``path``; ``None`` if there is none yet."""
-    complete = [number for number, done in _versions(spark, path).items() if done]
-    return spark.read.parquet(f"{path}/v={max(complete)}") if complete else None
+    number = latest_version(spark, path)
+    return spark.read.parquet(f"{path}/v={number}") if number else None
 
 
 def publish(df: DataFrame, path: str) -> None:

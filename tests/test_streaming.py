@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.plans import purchases, ratings
 from kestrel.session import STREAMING_CONF
-from kestrel.streaming import reports
+from kestrel.streaming import reports, sinks
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -132,3 +132,60 @@ def test_state_on_rocksdb_resumes_without_loss_or_copies(spark, scratch):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def changed_users(spark, out):
+    """The users that the latest batch wrote."""
+    log = spark.read.parquet(f"{out}/log/after=0")
+    return {r.user_id for r in log.where(F.col("epoch") == log.agg(F.max("epoch")).first()[0]).collect()}
+
+
+def test_a_batch_rewrites_only_the_sessions_of_its_users(spark, scratch):
+    src, ck, out = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/out"
+    land_ratings(src, "a.parquet", [(u, 1, "1", minutes(m)) for u in range(20) for m in (0, 50)])
+    reports.wait(reports.start_user_sessions(spark, src, ck, out))
+    land_ratings(src, "b.parquet", [(7, 1, "1", minutes(25))])
+    reports.wait(reports.start_user_sessions(spark, src, ck, out))
+    assert changed_users(spark, out) == {7}
+    table = reports.user_sessions_table(spark, out)
+    assert [r.n for r in table.where("user_id = 7").collect()] == [3]
+    assert table.count() == 39 and table.agg(F.sum("n")).first()[0] == 41
+
+
+def test_many_batches_leave_few_files_to_read(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_AFTER", 3)
+    src = f"{scratch}/src"
+    for i in range(8):
+        land_ratings(src, f"{i}.parquet", [(i % 3, i, str(i % 2), minutes(20 * i)), (9, i, "5", minutes(-31 * i))])
+    everything = spark.read.parquet(src)
+    reports.wait(reports.start_rating_histogram(spark, src, f"{scratch}/ck1", f"{scratch}/counts", max_files=1))
+    reports.wait(reports.start_user_sessions(spark, src, f"{scratch}/ck2", f"{scratch}/sessions", max_files=1))
+    assert as_set(reports.rating_histogram_table(spark, f"{scratch}/counts")) == as_set(ratings.rating_histogram(everything))
+    assert as_set(reports.user_sessions_table(spark, f"{scratch}/sessions")) == as_set(reports._sessions(everything))
+    for table in ("counts", "sessions"):
+        versions = [name for name in os.listdir(f"{scratch}/{table}") if name.startswith("v=")]
+        newest = f"{scratch}/{table}/log/after={len(versions)}/run=1"
+        assert len(versions) == 2 and len(os.listdir(newest)) <= 3
+
+
+def test_a_new_checkpoint_wins_over_the_old_table(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    for i in range(3):
+        land_ratings(src, f"{i}.parquet", FIRST)
+    reports.wait(reports.start_rating_histogram(spark, src, f"{scratch}/one", out, max_files=1))
+    reports.wait(reports.start_user_sessions(spark, src, f"{scratch}/two", f"{out}-sessions", max_files=1))
+    os.rename(f"{src}/2.parquet", f"{scratch}/withdrawn.parquet")
+    reports.wait(reports.start_rating_histogram(spark, src, f"{scratch}/three", out))
+    reports.wait(reports.start_user_sessions(spark, src, f"{scratch}/four", f"{out}-sessions"))
+    left = spark.read.parquet(src)
+    assert as_set(reports.rating_histogram_table(spark, out)) == as_set(ratings.rating_histogram(left))
+    assert as_set(reports.user_sessions_table(spark, f"{out}-sessions")) == as_set(reports._sessions(left.where("rated_at is not null")))
+
+
+def test_a_repeated_batch_changes_nothing(spark, scratch):
+    rows = spark.createDataFrame([("a", 1)], "k string, n int")
+    for epoch, n in ((0, 1), (1, 2), (1, 2)):
+        sinks.write_upserts(rows.withColumn("n", F.lit(n)), epoch, scratch, ["k"], "q")
+        assert [tuple(r) for r in sinks.current_rows(spark, scratch, ["k"]).collect()] == [("a", n)]
+        before = sinks.rows_before(spark, 1, scratch, ["k"], "q")
+        assert [tuple(r) for r in before.collect()] == [("a", 1)]
