@@ -2,8 +2,9 @@
 
 Every three consecutive lines form a window. A window that occurs more than once in the corpus
 stays at its first occurrence, in order of ``doc_id`` and position; everywhere else its lines go,
-so longer repeated passages go as a whole through their overlapping windows. A line repeated on
-its own, like a common heading, stays.
+so longer repeated passages go as a whole through their overlapping windows. Where a document repeats
+lines of its own, the later copy never takes lines of the first with it. Blank lines are skipped when
+windows are formed. A line repeated on its own, like a common heading, stays.
 """
 
 from __future__ import annotations
@@ -63,10 +64,16 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             if own is None:
                 return None
             lines, filled, found = _windows(text.encode(), window)
-            own, gone = {bytes(x) for x in own}, set()
+            own, gone, firsts, kept = {bytes(x) for x in own}, set(), {}, set()
             for at, value in enumerate(found):
                 if at.to_bytes(4, "big") + value in own:
                     gone.update(filled[at:at + window])
+                    # A passage that this document repeats itself stays whole where it comes first.
+                    if value in firsts:
+                        kept.update(filled[firsts[value]:firsts[value] + window])
+                else:
+                    firsts.setdefault(value, at)
+            gone -= kept
             rest = [line for i, line in enumerate(lines) if i not in gone]
             return b"\n".join(rest).decode() if any(line.strip() for line in rest) or not gone else None
 

@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 from made_up import prose
 from kestrel.llm.contamination import drop_contaminated, find_contamination
@@ -48,6 +49,33 @@ def test_later_passages_of_lines_go(spark):
         1: (rows[0][1], 9), 2: ("other\n", 6), 4: (rows[3][1], 9), 5: (None, 9), 6: ("", 9), None: (notice, 9)}
 
 
+def without_later_copies(rows, window=3):
+    """The texts left, from a plain search over all lines in order."""
+    first, out = {}, {}
+    for key, text in sorted(rows):
+        lines = text.split("\n")
+        filled = [i for i, line in enumerate(lines) if line]
+        cut, stays = set(), set()
+        for at in range(len(filled) - window + 1):
+            own = filled[at:at + window]
+            home, place = first.setdefault(tuple(lines[i] for i in own), (key, own))
+            if place is not own:
+                cut.update(own)
+                stays.update(place if home == key else ())
+        left = [line for i, line in enumerate(lines) if i not in cut - stays]
+        if not cut - stays or any(left):
+            out[key] = "\n".join(left)
+    return out
+
+
+def test_first_copies_of_lines_stay(documents):
+    rows = [(1, "x\nx\nx\nx"), (2, "a\nb\na\nb\na\nb\nend")]
+    assert {r.doc_id: r.text for r in drop_repeated_lines(documents(rows)).collect()} == {1: "x\nx\nx", 2: "a\nb\na\nb\nend"}
+    rng = random.Random(2)
+    rows = [(i, "\n".join(rng.choices(["a", "b", "c", "d", ""], k=rng.randint(0, 14)))) for i in range(150)]
+    assert {r.doc_id: r.text for r in drop_repeated_lines(documents(rows)).collect()} == without_later_copies(rows)
+
+
 def test_empty_tables(documents):
     none = documents([])
     bench = documents([], "item_id bigint, text string")
