@@ -148,60 +148,123 @@ def rmse(predictions: DataFrame) -> float:
     return predictions.agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).first()[0]
 
 
+# Movies whose factors are held by a task at a time, and the share of them that a user is compared with.
+MOVIES_AT_ONCE = 200_000
+PROBED_SHARE = 0.35
+
+
+class FactorIndex:
+    """Finds the movies with the largest products of factors for many users at a time.
+
+    The movies are grouped around centres, about two per root of their number. A user is compared with the
+    movies of the most promising centres alone, those with the largest products, until these hold
+    ``share`` of all movies and enough for the user to have some left that they have not rated."""
+
+    def __init__(self, ids, factors, share: float = PROBED_SHARE, rounds: int = 10, sample: int = 20_000, seed: int = 1):
+        import numpy as np
+
+        rng = np.random.default_rng(seed)
+        factors = np.asarray(factors, np.float32)
+        fitted = factors[rng.permutation(len(factors))[:sample]]
+        centres = fitted[:max(1, int(2 * len(factors) ** 0.5))].copy()
+        for _ in range(rounds):
+            nearest = self._nearest(fitted, centres)
+            totals = np.zeros_like(centres)
+            np.add.at(totals, nearest, fitted)
+            held = np.bincount(nearest, minlength=len(centres))
+            centres[held > 0] = totals[held > 0] / held[held > 0, None]
+        nearest = self._nearest(factors, centres)
+        # Movies lie group by group, so that a group is one slice.
+        order = np.argsort(nearest, kind="stable")
+        self.ids, self.factors, self.centres, self.share = np.asarray(ids, np.int64)[order], factors[order], centres, share
+        self.sizes = np.bincount(nearest, minlength=len(centres))
+        self.ends = np.cumsum(self.sizes)
+        self.by_id = np.argsort(self.ids)
+
+    @staticmethod
+    def _nearest(rows, centres, at_once: int = 10_000):
+        import numpy as np
+
+        half = (centres**2).sum(1) / 2
+        return np.concatenate([(rows[i:i + at_once] @ centres.T - half).argmax(1) for i in range(0, len(rows), at_once)])
+
+    def best(self, users, rated: list, k: int):
+        """Per user the ids and scores of the ``k`` best movies outside ``rated``, best first, and how
+        many movies were compared. Missing movies have a score of minus infinity."""
+        import numpy as np
+
+        users = np.asarray(users, np.float32)
+        promise = np.argsort(-(users @ self.centres.T), axis=1)
+        held = self.sizes[promise]
+        needed = np.maximum(self.share * len(self.ids), [k + len(own) for own in rated])
+        probed = np.zeros(promise.shape, bool)
+        np.put_along_axis(probed, promise, np.cumsum(held, 1) - held < needed[:, None], 1)
+        scores = np.full((len(users), len(self.ids)), -np.inf, np.float32)
+        for group in np.flatnonzero(probed.any(0) & (self.sizes > 0)):
+            own, part = np.flatnonzero(probed[:, group]), slice(self.ends[group] - self.sizes[group], self.ends[group])
+            scores[own, part] = users[own] @ self.factors[part].T
+        for row, own in zip(scores, rated):
+            places = self.by_id[np.minimum(np.searchsorted(self.ids, own, sorter=self.by_id), len(self.ids) - 1)]
+            row[places[self.ids[places] == own]] = -np.inf
+        top = np.argpartition(-scores, min(k, scores.shape[1]) - 1, axis=1)[:, :k]
+        values = np.take_along_axis(scores, top, 1)
+        order = np.lexsort([self.ids[top], -values])
+        return np.take_along_axis(self.ids[top], order, 1), np.take_along_axis(values, order, 1), int((probed * self.sizes).sum())
+
+
 def item_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10, rank: int = 10, reg: float = 0.1, seed: int = 1) -> DataFrame:
-    """``(user_id, rank, item_id, title, score)``: the ``k`` best-scored catalogued movies
-    each user has not rated, from ALS factors of the latest valid scores.
-
-    ALS ranks every movie for a user. A user's top ``k + s`` movies contain at least ``k``
-    unseen ones when the user has seen at most ``s`` movies, so users are served in tiers
-    of movies seen (up to the median, the 90th and 99th percentiles, and the maximum),
-    each tier asking for ``k`` plus its upper bound: exact for every user, while light
-    users are not charged the candidates of heavy ones."""
+    """``(user_id, rank, item_id, title, score)``: the ``k`` best-scored catalogued movies that each user has
+    not rated, from ALS factors of the latest valid scores.
+
+    Users are compared with the movies that a :class:`FactorIndex` proposes, which finds more than nine in ten
+    of the best movies with a fraction of the products. The movies' factors are broadcast in blocks of
+    ``MOVIES_AT_ONCE``, so they take a bounded share of a task's memory."""
     from pyspark.ml.recommendation import ALS
 
     titles = unique_lookup(movies.select("item_id", "title"), "item_id", ["title"], "movies")
     seen = latest_scores(ratings).join(titles.select("item_id"), "item_id", "left_semi").persist()
     users, items = id_index(seen, "user_id"), id_index(seen, "item_id")
     # What a user rated is known to them, also where the score cannot be used.
-    rated = ratings.select("user_id", "item_id").distinct().join(titles.select("item_id"), "item_id", "left_semi").persist()
+    rated = ratings.select("user_id", "item_id").groupBy("user_id").agg(F.collect_set("item_id").alias("rated"))
     positioned = with_position(with_position(seen, "user_id", users, "_u"), "item_id", items, "_i")
     model = ALS(rank=rank, regParam=reg, maxIter=10, seed=seed, userCol="_u", itemCol="_i", ratingCol="rating").fit(positioned)
+    asked = model.userFactors.join(users, F.col("id") == F.col("_idx")).join(rated, "user_id").select("user_id", "features", "rated")
+    asked, _ = materialize(asked, "user-factors")
+    factors, found = materialize(model.itemFactors.join(items, F.col("id") == F.col("_idx")).select("item_id", "features"), "movie-factors", {"n": F.count(F.lit(1))})
+    seen.unpersist()
 
-    def back_to_ids(df: DataFrame, index: DataFrame, pos: str) -> DataFrame:
-        return df.join(index.withColumnRenamed("_idx", pos), pos, "inner")
-
-    def unseen_top(recs: DataFrame) -> DataFrame:
-        flat = recs.select("_u", F.explode("recommendations").alias("_r")).select(
-            "_u", F.col("_r._i").alias("_i"), F.col("_r.rating").cast("double").alias("score")
-        )
-        named = back_to_ids(back_to_ids(flat, users, "_u"), items, "_i")
-        return named.select("user_id", "item_id", "score").join(rated, ["user_id", "item_id"], "left_anti")
-
-    counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen")).join(users.withColumnRenamed("_idx", "_u"), "user_id")
-    counts = counts.persist()
-    # Any cut points keep the result exact (each tier uses its own bound), so approximate
-    # quantiles suffice; their summary stays small however many users there are.
-    cuts = counts.approxQuantile("_seen", [0.5, 0.9, 0.99], 0.01)
-    most = counts.agg(F.max("_seen")).first()[0] or 0
-    # Users are served in tiers of movies seen; a tier asks ALS for k plus its largest
-    # count, which always leaves k unseen movies (or every unseen one).
-    bounds = sorted({int(c) for c in cuts if c is not None} | {int(most)})
-    candidates = None
-    lower = -1
-    for upper in bounds:
-        tier = counts.where((F.col("_seen") > lower) & (F.col("_seen") <= upper)).select("_u")
-        found = unseen_top(model.recommendForUserSubset(tier, k + upper))
-        candidates = found if candidates is None else candidates.unionByName(found)
-        lower = upper
-    ranked = candidates.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())).cast("int")
-    ).where(F.col("rank") <= k)
+    blocks, candidates = math.ceil((found.get("n") or 0) / MOVIES_AT_ONCE), None
+    for block in range(blocks):
+        part = factors.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toPandas()
+        if len(part):
+            proposed = _propose(asked, FactorIndex(part["item_id"], part["features"].tolist()), k)
+            candidates = proposed if candidates is None else candidates.unionByName(proposed)
+    if candidates is None:
+        candidates = asked.selectExpr("user_id", "user_id item_id", "0D score").limit(0)
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
+    ranked = candidates.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
     named = lookup_join(ranked, titles, "item_id").select("user_id", "rank", "item_id", "title", "score")
-    table, _ = materialize(named, "item-recommendations")
-    counts.unpersist()
-    rated.unpersist()
-    seen.unpersist()
-    return table
+    return materialize(named, "item-recommendations")[0]
+
+
+def _propose(asked: DataFrame, index: FactorIndex, k: int) -> DataFrame:
+    """``(user_id, item_id, score)``: the ``k`` best movies of ``index`` for each user."""
+    shared = asked.sparkSession.sparkContext.broadcast(index)
+    # Users compared at a time: about 4 million scores.
+    at_once = max(1, 4_000_000 // len(index.ids))
+
+    def run(parts):
+        import numpy as np
+        import pandas as pd
+
+        for part in parts:
+            for at in range(0, len(part), at_once):
+                own = part.iloc[at:at + at_once]
+                ids, scores, _ = shared.value.best(np.stack(own["features"]), own["rated"].tolist(), k)
+                rows = pd.DataFrame({"user_id": np.repeat(own["user_id"], ids.shape[1]), "item_id": ids.ravel(), "score": scores.ravel().astype(float)})
+                yield rows[np.isfinite(rows["score"])]
+
+    return asked.mapInPandas(run, "user_id bigint, item_id bigint, score double")
 
 
 # Block shape for item-item sums: users per block and items per block. A group of the

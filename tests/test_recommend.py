@@ -6,6 +6,7 @@ import os
 import random
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from kestrel.plans import recommend
@@ -70,6 +71,35 @@ def test_recommendations_are_unseen_catalogued_and_ten_per_user(spark, data_root
     assert per_user.where((F.col("n") != 10) | (F.col("top") != 10)).count() == 0
 
 
+def test_index_finds_nearly_all_of_the_best_movies(spark, data_root):
+    from pyspark.ml.recommendation import ALS
+
+    scores = recommend.latest_scores(spark.read.parquet(os.path.join(data_root, "sf0.01", "ratings.parquet")))
+    small = scores.selectExpr("int(user_id) u", "int(item_id) i", "rating")
+    model = ALS(rank=10, regParam=0.1, seed=1, userCol="u", itemCol="i", ratingCol="rating").fit(small)
+    users, items = model.userFactors.toPandas(), model.itemFactors.toPandas()
+    rated = small.groupBy("u").agg(F.collect_set("i").alias("rated")).toPandas().set_index("u")["rated"]
+    rated = [np.array(rated[u]) for u in users["id"]]
+    index = recommend.FactorIndex(items["id"], items["features"].tolist())
+    ids, found, compared = index.best(np.stack(users["features"]), rated, 10)
+    exact = np.stack(users["features"]) @ np.stack(items["features"]).T
+    position = {item: at for at, item in enumerate(items["id"])}
+    for row, own in zip(exact, rated):
+        row[[position[i] for i in own]] = -np.inf
+    best = items["id"].to_numpy()[np.argsort(-exact, 1)[:, :10]]
+    recall = np.mean([len(set(a) & set(b)) / 10 for a, b in zip(ids.tolist(), best.tolist())])
+    assert recall >= 0.9 and compared < exact.size / 2
+    assert np.isfinite(found).all() and (np.diff(found, axis=1) <= 0).all()
+
+
+def test_a_user_who_rated_nearly_everything_gets_the_rest(spark):
+    rows = [(u, i, str(1 + (u * i) % 5), None) for u in range(6) for i in range(40) if u or i not in (3, 17)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating string, rated_at timestamp")
+    movies = spark.createDataFrame([(i, f"m{i}") for i in range(40)], "item_id bigint, title string")
+    got = recommend.item_recommendations(ratings, movies).collect()
+    assert {(r.user_id, r.item_id, r.title) for r in got} == {(0, 3, "m3"), (0, 17, "m17")}
+
+
 def test_models_accept_ids_beyond_32_bits(spark, scratch):
     rnd = random.Random(2)
     big = 10**12
