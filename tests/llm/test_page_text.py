@@ -1,3 +1,5 @@
+import time
+
 from made_up import prose
 from kestrel.llm.page_text import extract_text, read_blocks
 
@@ -55,3 +57,35 @@ def test_omitted_end_tags_hide_no_text():
     assert text("<p>a <svg class='i' /> b<p>c <svg><path d=''/></svg> d") == "a b c d"
     assert text("<p>a <svg><text>no</text><p>b <svg></svg> c") == "a b c"
     assert text("<p>a <object data=x> b<p>c <iframe src='x'/> d") == "a b c d"
+
+
+def test_quotes_count_only_in_values():
+    def text(page):
+        return [b.text for b in read_blocks(page)[1] if not b.aside]
+
+    assert text("<p title=it's>Hello there</p><p>It's late > now</p>") == ["Hello there", "It's late > now"]
+    assert text("""<p title="a > b" class = 'c>d'>one</p><p "x>two</p>""") == ["one", "two"]
+    assert text('<p>one</p><a href="never closed>two</a><p>three</p>') == ["one", "two", "three"]
+    assert text("1 < 2 <3 << <p>4") == ["1 < 2 <3 <<", "4"]
+
+
+def test_unclosed_quotes_take_linear_time():
+    start = time.process_time()
+    for end in ("", ">", '">'):
+        read_blocks('<a x="1 ' * 130_000 + end)
+    read_blocks("<!-- " * 200_000)
+    assert time.process_time() - start < 10
+
+
+def test_parts_of_an_article_are_told_by_whole_names(spark):
+    page = """<article><div class="post-header"><h1>Title {0}</h1></div><section id="side-effects"><p>{1}</p></section>
+    <p class="advert">Buy<p>More {0} <span class="ad">now</span> text<ul><li class="comment">Nice!<li>Point {0}</ul>
+    <button>Send</button><label>Name</label></article>"""
+    assert _texts(spark, [page.format(k, prose(k, 30)) for k in range(3)]) == [f"Title {k} {prose(k, 30)} More {k} text Point {k}" for k in range(3)]
+
+
+def test_boxes_that_every_page_repeats_are_template(spark):
+    page = "<div class=box>Join our club of readers</div><div class=post><h2>Title {0}</h2><div class=part>Summary</div><div class=body>{1}</div></div><div>Made in the north</div>"
+    assert _texts(spark, [page.format(k, prose(k, 50)) for k in range(12)]) == [f"Title {k} Summary {prose(k, 50)}" for k in range(12)]
+    # One page alone, or copies of one page, tell nothing apart.
+    assert _texts(spark, [page.format(1, "Same text")] * 2) == ["Join our club of readers Title 1 Summary Same text Made in the north"] * 2
