@@ -22,12 +22,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.llm.shared_keys import bitmap, marked
 from kestrel.llm.text import mix, slices, table
 from kestrel.operators.materialize import materialize
 
 MAX_WORDS = 4
 # Words held by a task at a time, and text bytes per range of quotients merged at a time: both bound memory.
-WORDS_AT_ONCE = 3_000_000
+WORDS_AT_ONCE = 2_000_000
 BYTES_PER_RANGE = 16_000_000
 # Bits of the map of frequent pairs, 8 MB. A fuller map only lets more rare phrases through to be counted.
 MAP_BITS = 26
@@ -153,6 +154,7 @@ def _count_texts(texts: DataFrame, sizes: Sequence[int], ranges: int, seed: int,
     def count(held: dict[bytes, tuple[_Ids, list[np.ndarray]]]) -> Iterator[tuple]:
         for known, parts in held.values():
             ids = np.concatenate(parts)
+            parts.clear()
             is_word = ids > 0
             if 1 in sizes:
                 # Every known word occurs here. The empty word stands for all words of its language.
@@ -168,8 +170,7 @@ def _count_texts(texts: DataFrame, sizes: Sequence[int], ranges: int, seed: int,
                 yield from filters([values[order]], counts[order], words[order])
             pairs = is_word[1:] & is_word[:-1]
             if frequent_pairs is not None:
-                bits = (permute([ids[:-1], ids[1:]])[0] >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-                pairs &= (frequent_pairs.value[bits >> 3] >> (bits & 7) & 1).astype(bool)
+                pairs &= marked(frequent_pairs.value, permute([ids[:-1], ids[1:]])[0])
             for size in (s for s in sizes if s > 1 and len(ids) >= s):
                 at = np.flatnonzero(np.logical_and.reduce([pairs[i:len(pairs) - size + 2 + i] for i in range(size - 1)]))
                 if len(at):
@@ -223,23 +224,6 @@ def _merge(filters: DataFrame, least: int) -> DataFrame:
     return filters.groupBy("size", "range").applyInArrow(merge, _COUNTS_DDL)
 
 
-def _map_of_pairs(pairs: DataFrame) -> np.ndarray:
-    """A bit per hash value that some frequent pair has, in a map of ``MAP_BITS`` for any number of pairs."""
-    chunk_bits = MAP_BITS - 6
-    at = F.shiftrightunsigned("value", 64 - MAP_BITS)
-
-    def fill(part: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << chunk_bits, bool)
-        bits[part.column("at").to_numpy() & ((1 << chunk_bits) - 1)] = True
-        return pa.table({"chunk": pa.array([part.column("chunk")[0].as_py()], pa.int64()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    chunks = pairs.select(at.alias("at"), F.shiftrightunsigned(at, chunk_bits).alias("chunk")).groupBy("chunk").applyInArrow(fill, "chunk bigint, bits binary")
-    result = np.zeros((64, 1 << chunk_bits - 3), np.uint8)
-    for row in chunks.collect():
-        result[row["chunk"]] = np.frombuffer(row["bits"], np.uint8)
-    return result.ravel()
-
-
 def count_phrases(docs: DataFrame, least: int = 30, max_words: int = MAX_WORDS) -> DataFrame:
     """Exact counts of the words and phrases of ``docs (text, lang)`` that occur at least ``least`` times in
     their language, as ``ids`` (one per word), ``n`` and, for single words, ``word``: language, space, word.
@@ -252,7 +236,7 @@ def count_phrases(docs: DataFrame, least: int = 30, max_words: int = MAX_WORDS)
         # Ids are new for each seed; two words have never been seen to share one, but it is checked.
         short, seen = materialize(_merge(_count_texts(texts, [1, 2], ranges, seed), least), "frequent-pairs", {"clash": F.max("clash")})
         clash, seed = seen.get("clash"), seed + 1
-    pairs = docs.sparkSession.sparkContext.broadcast(_map_of_pairs(short.where(F.size("ids") == 2)))
+    pairs = docs.sparkSession.sparkContext.broadcast(bitmap(short.where(F.size("ids") == 2), MAP_BITS))
     longer, _ = materialize(_merge(_count_texts(texts, range(3, max_words + 1), ranges, seed - 1, pairs), least), "frequent-phrases")
     return short.unionByName(longer).select("ids", "n", F.col("word").cast("string").alias("word"))
 
