@@ -81,9 +81,10 @@ def repetitions(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     drawn = steps.withColumn("_drawn", F.sum("_words").over(Window.partitionBy("_source").orderBy("_step")))
     off = F.abs(F.col("_drawn") - F.col("_rest"))
     last = drawn.join(planned, "_source").where(off < F.col("_rest")).groupBy("_source").agg(F.min(F.struct(off, "_step"))["_step"].alias("_last"))
-    rates = planned.join(last, "_source", "left")
     again = F.coalesce(F.col("_step") <= F.col("_last"), F.lit(False)).cast("bigint")
-    return sized.join(rates, "_source").select("doc_id", "size", "source_size", "target", (F.col("_whole") + again).alias("copies"))
+    rates = steps.join(planned.join(last, "_source", "left"), "_source").withColumn("copies", F.col("_whole") + again)
+    # Joined by source and step, which spreads the documents of a large source over many keys.
+    return sized.join(rates, ["_source", "_step"]).select("doc_id", "size", "source_size", "target", "copies")
 
 
 def mix(docs: DataFrame, **settings) -> DataFrame:
