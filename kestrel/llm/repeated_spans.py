@@ -8,12 +8,12 @@ corpus. So the search has two steps:
 
 1. Anchors: the run of five words with the smallest hash inside a window is its anchor. Equal
    windows have equal anchors, and neighbouring windows share one, so a document has one anchor
-   for about five words. Only anchors found in several documents matter.
-2. Windows: windows with such an anchor are compared by their own hashes, which finds the first
-   document of each.
+   for about five words. A map of bits marks the anchors that several documents hold.
+2. Windows: windows with a marked anchor are compared by their own hashes, which finds the first
+   document of each. They are combined by hash before they are shuffled, so passages that a third of
+   the corpus shares cost no more than others.
 
-Both steps combine the documents of a key before they shuffle them, so passages that a third of
-the corpus shares cost no more than others.
+Texts without repeats are never moved either: only documents that lose words meet their windows.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.text import WordHashes, covered, raw_texts, table, window_hashes
+from kestrel.llm.shared_keys import bitmap, marked, shared_keys
+from kestrel.llm.text import WordHashes, covered, raw_texts, slices, table, window_hashes
 from kestrel.operators.materialize import materialize
 
 WINDOW = 13
@@ -51,30 +52,38 @@ def _shared(keyed: DataFrame) -> DataFrame:
 
 
 def _keys(docs: DataFrame, find) -> DataFrame:
-    """``(key, doc_id)``, where ``find`` gives a document's keys from its word hashes and the
-    columns after ``doc_id`` and ``text``."""
+    """``(doc_id, keys)``, where ``find`` gives a document's keys from its word hashes."""
     out = pa.schema([("doc_id", pa.int64()), ("keys", pa.list_(pa.int64()))])
 
     def read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for part in parts:
-            others = [c.to_pylist() for c in part.columns[2:]]
-            keys = [np.unique(find(hashes.of(text.split()), *more)).view(np.int64) for text, *more in zip(part.column(1).to_pylist(), *others)]
+        for part in slices(parts):
+            keys = [np.unique(find(hashes.of(text.split()))).view(np.int64) for text in part.column(1).to_pylist()]
             yield table(out, [part.column(0), keys])
 
-    return docs.mapInArrow(read, "doc_id bigint, keys array<bigint>").select(F.explode("keys").alias("key"), "doc_id")
+    return docs.mapInArrow(read, "doc_id bigint, keys array<bigint>")
+
+
+def _shared_anchors(texts: DataFrame) -> np.ndarray:
+    """A map of the anchors that several documents hold."""
+    def find():
+        hashes = WordHashes()
+        return lambda part: (
+            (key % (1 << 64), np.unique(window_anchors(hashes.of(text.split())))) for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist())
+        )
+
+    return shared_keys(texts, find)
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """``(doc_id, windows)``: per document the hashes of its windows that an earlier one holds."""
-    anchored = _shared(_keys(texts, window_anchors)).groupBy("doc_id").agg(F.collect_set("key").alias("anchors"))
-    anchored, _ = materialize(anchored, "shared-anchors")
+    anchors = texts.sparkSession.sparkContext.broadcast(_shared_anchors(texts))
 
-    def windows(words: np.ndarray, anchors: list[int]) -> np.ndarray:
-        return window_hashes(words, WINDOW)[np.isin(window_anchors(words), np.array(anchors, np.int64).view(np.uint64))]
+    def windows(words: np.ndarray) -> np.ndarray:
+        return window_hashes(words, WINDOW)[marked(anchors.value, window_anchors(words))]
 
-    candidates = _keys(texts.join(anchored, "doc_id"), windows)
-    later = _shared(candidates).where(F.col("doc_id") > F.col("first"))
+    candidates, _ = materialize(_keys(texts, windows), "shared-anchors")
+    later = _shared(candidates.select(F.explode("keys").alias("key"), "doc_id")).where(F.col("doc_id") > F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_set("key").alias("windows"))
 
 
@@ -102,8 +111,21 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
                 rows.append((key, len(words), 0 if kept is None else len(words) - len(kept), hashlib.sha256(rest).hexdigest(), rest.decode("utf-8", "replace")))
             yield table(out, zip(*rows)) if rows else table(out, [[]] * 5)
 
-    joined = texts.join(found, "doc_id", "left").select("doc_id", "text", "windows")
-    return joined.mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, text string")
+    place = F.xxhash64("doc_id")
+    changed = texts.sparkSession.sparkContext.broadcast(bitmap(found.select(place.alias("value"))))
+
+    def pick(which: bool):
+        """The documents that may have repeats, or those that have none, without a shuffle."""
+        def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in parts:
+                own = marked(changed.value, part.column(2).to_numpy().view(np.uint64)) == which
+                yield part.filter(pa.array(own)).select([0, 1])
+
+        return texts.withColumn("place", place).mapInArrow(run, "doc_id bigint, text binary")
+
+    joined = pick(True).join(found, "doc_id", "left").select("doc_id", "text", "windows")
+    whole = pick(False).withColumn("windows", F.lit(None).cast("array<bigint>"))
+    return joined.unionByName(whole).mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, text string")
 
 
 def run_remove_repeated_spans(spark, base_dir: str) -> DataFrame:
