@@ -22,7 +22,7 @@ from kestrel.llm.text import mix, table
 # Bits of a map: 16 MB.
 MAP_BITS = 27
 # Keys that a task holds at a time, and text bytes per range of keys that is merged at a time.
-KEYS_AT_ONCE = 3_000_000
+KEYS_AT_ONCE = 1_500_000
 BYTES_PER_RANGE = 32_000_000
 
 _OWNER = np.uint64((1 << 24) - 1)
