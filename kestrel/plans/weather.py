@@ -9,6 +9,8 @@ converted readings is the converted extreme.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -170,6 +172,53 @@ def _weather(spark, base, cols=None):
     return read_table(spark, base, "weather", cols)
 
 
+def temperature_anomalies(weather: DataFrame, spreads: float = 3.0, least: float = 1.0, days: int = 30) -> DataFrame:
+    """Readings that stray from their station's own yearly course: by more than ``spreads`` times the
+    usual distance and at least ``least`` tenths of a degree.
+
+    The course of each station and type is the yearly sine wave closest to its readings. Repeated
+    readings count once; readings that failed a quality check and series of fewer than ``days`` days are
+    left out. Readings are summed up by day of the year before a course is fitted, so a series is at
+    most 365 rows then, however long it is.
+    """
+    series = ["station_id", "entry_type"]
+    readings = weather.where(
+        F.col("entry_type").isin("TMAX", "TMIN") & F.col("value").isNotNull() & F.col("q_flag").isNull() & F.col("obs_date").isNotNull()
+    ).select(*series, "obs_date", "value").distinct()
+    # Day 366 stands at the same point of the wave as day 1.
+    season = (F.dayofyear("obs_date") % 365).alias("season")
+    per_date = readings.groupBy(*series, "obs_date").agg(
+        F.count("value").alias("n"), F.sum("value").alias("total"), F.sum(F.col("value").cast("bigint") * F.col("value")).alias("squares")
+    )
+    points = per_date.groupBy(*series, season).agg(
+        F.count(F.lit(1)).alias("dates"), F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("squares").alias("squares")
+    )
+    own = Window.partitionBy(*series)
+    angle = F.col("season") * (2 * math.pi / 365)
+    placed = points.select(
+        "*", F.cos(angle).alias("x"), F.sin(angle).alias("y"), (F.col("total") / F.col("n")).alias("mean"),
+        F.sum("dates").over(own).alias("all_dates"), F.count(F.lit(1)).over(own).alias("seasons"), F.sum("n").over(own).alias("all_n"),
+    ).where(F.col("all_dates") >= days)
+    # Least squares around the means, which keeps short stretches of the year exact.
+    off = {c: F.col(c) - F.sum(F.col("n") * F.col(c)).over(own) / F.col("all_n") for c in ("x", "y", "mean")}
+    centred = placed.withColumns({"dx": off["x"], "dy": off["y"], "dv": off["mean"]})
+    sums = {a + b: F.sum(F.col("n") * F.col(f"d{a}") * F.col(f"d{b}")).over(own) for a, b in ("xx", "yy", "xy", "xv", "yv")}
+    solved = centred.withColumns(sums).withColumn("det", F.col("xx") * F.col("yy") - F.col("xy") * F.col("xy"))
+    wave = (
+        F.col("dx") * (F.col("xv") * F.col("yy") - F.col("yv") * F.col("xy")) + F.col("dy") * (F.col("yv") * F.col("xx") - F.col("xv") * F.col("xy"))
+    ) / F.col("det") + F.col("mean") - F.col("dv")
+    # A wave passes through the means of one or two days of the year.
+    course = solved.withColumn("expected", F.when(F.col("seasons") < 3, F.col("mean")).otherwise(wave))
+    apart = F.col("mean") - F.col("expected")
+    within = (F.col("n") * F.col("squares") - F.col("total") * F.col("total")) / F.col("n")
+    spread = F.sqrt(F.sum(within + F.col("n") * apart * apart).over(own) / F.col("all_n"))
+    expected = course.select(*series, "season", "expected", spread.alias("spread"))
+    gap = F.col("value") - F.col("expected")
+    return readings.withColumn("season", season).join(expected, [*series, "season"]).where(
+        (F.abs(gap) > spreads * F.col("spread")) & (F.abs(gap) >= least)
+    ).select(*series, "obs_date", "value", "expected", (gap / F.col("spread")).alias("deviation"))
+
+
 def run_min_temperature_by_station(spark: SparkSession, base_dir: str) -> DataFrame:
     return min_temperature_by_station(_weather(spark, base_dir, ["station_id", "entry_type", "value"]))
 
@@ -202,6 +251,10 @@ def run_daily_temperature_series(spark: SparkSession, base_dir: str) -> DataFram
     return daily_temperature_series(read_table(spark, base_dir, "weather", ["station_id", "obs_date", "entry_type", "value", "q_flag"]))
 
 
+def run_temperature_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temperature_anomalies(read_table(spark, base_dir, "weather", ["station_id", "obs_date", "entry_type", "value", "q_flag"]))
+
+
 def run_rolling_7day_mean_tmax(spark: SparkSession, base_dir: str) -> DataFrame:
     return rolling_7day_mean_tmax(_weather(spark, base_dir, ["station_id", "obs_date", "entry_type", "value"]))
 
@@ -310,3 +363,16 @@ FROM days d
 ASOF JOIN readings a ON d.station_id = a.station_id AND d.entry_type = a.entry_type AND d.obs_date >= a.obs_date
 ASOF JOIN readings b ON d.station_id = b.station_id AND d.entry_type = b.entry_type AND d.obs_date <= b.obs_date
 """
+
+TEMPERATURE_ANOMALIES_SQL = """
+WITH r AS (SELECT DISTINCT station_id, entry_type, obs_date, value, cos(2 * pi() * dayofyear(obs_date) / 365) AS x, sin(2 * pi() * dayofyear(obs_date) / 365) AS y
+           FROM weather WHERE entry_type IN ('TMAX', 'TMIN') AND value IS NOT NULL AND q_flag IS NULL),
+s AS (SELECT station_id, entry_type, AVG(x) AS mx, AVG(y) AS my, AVG(value) AS mv, var_pop(x) AS xx, var_pop(y) AS yy,
+             covar_pop(x, y) AS xy, covar_pop(x, value) AS xv, covar_pop(y, value) AS yv
+      FROM r GROUP BY ALL HAVING COUNT(DISTINCT obs_date) >= 30),
+e AS (SELECT r.*, mv + ((x - mx) * (xv * yy - yv * xy) + (y - my) * (yv * xx - xv * xy)) / (xx * yy - xy * xy) AS expected
+      FROM r JOIN s USING (station_id, entry_type)),
+d AS (SELECT *, sqrt(AVG((value - expected) ** 2) OVER (PARTITION BY station_id, entry_type)) AS spread FROM e)
+SELECT station_id, entry_type, obs_date, value, expected, (value - expected) / spread AS deviation
+FROM d WHERE abs(value - expected) > 3 * spread AND abs(value - expected) >= 1
+"""

@@ -6,7 +6,7 @@ import os
 import pytest
 from oracle import assert_same
 
-from kestrel.plans import friends, heroes, lookups, primitives, prose, purchases, ratings, recommend, weather
+from kestrel.plans import friends, heroes, history, lookups, primitives, prose, purchases, ratings, recommend, weather
 from kestrel.streaming import runs as streams
 
 # (query function, SQL stating its result, whether row order is part of the result)
@@ -63,6 +63,9 @@ CASES = {
     "weather_corrections": (weather.run_weather_corrections, weather.WEATHER_CORRECTIONS_SQL, False),
     "rolling_7day_mean_tmax": (weather.run_rolling_7day_mean_tmax, weather.ROLLING_7DAY_MEAN_TMAX_SQL, False),
     "coldest_day_per_station": (weather.run_coldest_day_per_station, weather.COLDEST_DAY_SQL, False),
+    "temperature_anomalies": (weather.run_temperature_anomalies, weather.TEMPERATURE_ANOMALIES_SQL, False),
+    "user_retention": (history.run_user_retention, history.USER_RETENTION_SQL, False),
+    "rating_history_features": (history.run_rating_history_features, history.RATING_HISTORY_FEATURES_SQL, False),
     "station_coverage": (weather.run_station_coverage, weather.STATION_COVERAGE_SQL, False),
     "customer_spend": (purchases.run_customer_spend, purchases.CUSTOMER_SPEND_SQL, True),
     "top_customers": (purchases.run_top_customers, purchases.TOP_CUSTOMERS_SQL, True),
