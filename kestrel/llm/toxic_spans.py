@@ -98,6 +98,17 @@ class Chains:
         return cls(at, weight, np.array([len(a) for a, _, _ in found], np.int64), np.array([max(n, 1) for _, _, n in found], np.int64))
 
 
+def alike(found: list[tuple[np.ndarray, np.ndarray, int]], cells: int = 250_000) -> Iterator[np.ndarray]:
+    """Positions of the documents ``found`` in groups of similar cue counts, each with at most ``cells``
+    padded cues or a single document, so that a text full of cues does not pad all others."""
+    sizes = np.array([len(at) for at, _, _ in found], np.int64)
+    order, start = np.argsort(sizes, kind="stable"), 0
+    for end in range(1, len(order) + 1):
+        if end == len(order) or (end + 1 - start) * sizes[order[end]] > cells:
+            yield order[start:end]
+            start = end
+
+
 class _Pass:
     """The forward pass over ``chains`` and what the backward pass needs from it.
 
@@ -157,18 +168,27 @@ def log_partition(chains: Chains, parameters: np.ndarray) -> np.ndarray:
     return _Pass(chains, parameters).log_sum
 
 
-def fit_chain(chains: Chains, labels: np.ndarray, steps: int = 40) -> np.ndarray:
-    """Maximum likelihood of the tags, where every cue of a toxic document is toxic and all else is not."""
+def _tag_counts(chains: Chains, labels: np.ndarray) -> np.ndarray:
+    """What the parameters weigh in the true taggings: weight and number of toxic words, spans entered and left."""
     tagged = (np.arange(chains.at.shape[1]) < chains.n_cues[:, None]) & (labels == 1)[:, None]
     joined = tagged[:, 1:] & tagged[:, :-1] & (np.diff(chains.at, axis=1) == 1)
     runs = tagged.sum() - joined.sum()
     entered = runs - (tagged[:, :1] & (chains.at[:, :1] == 0)).sum()
+    if not chains.at.shape[1]:
+        return np.zeros(4)
     last = np.take_along_axis(chains.at, np.maximum(chains.n_cues - 1, 0)[:, None], axis=1)[:, 0]
     left = runs - ((labels == 1) & (chains.n_cues > 0) & (last == chains.n_words - 1)).sum()
-    gold = np.array([(chains.weight * tagged).sum(), tagged.sum(), entered, left])
+    return np.array([(chains.weight * tagged).sum(), tagged.sum(), entered, left])
+
+
+def fit_chain(found: list[tuple[np.ndarray, np.ndarray, int]], labels: np.ndarray, steps: int = 40) -> np.ndarray:
+    """Maximum likelihood of the tags, where every cue of a toxic document is toxic and all else is not."""
+    groups = list(alike(found))
+    parts = [Chains.of([found[i] for i in own]) for own in groups]
+    gold = sum(_tag_counts(part, labels[own]) for part, own in zip(parts, groups))
 
     def loss(at: np.ndarray) -> float:
-        return (log_partition(chains, at).sum() - gold @ at) / len(labels) + 0.001 * (at @ at)
+        return (sum(log_partition(part, at).sum() for part in parts) - gold @ at) / len(labels) + 0.001 * (at @ at)
 
     at, mean, square = np.array([1.0, -4.0, -1.0, 0.0]), np.zeros(4), np.zeros(4)
     for step in range(1, steps + 1):
@@ -194,9 +214,11 @@ def fit_curve(x: np.ndarray, labels: np.ndarray, steps: int = 25) -> np.ndarray:
     return at
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000, most_cues: int = MAX_CUES) -> Model:
     """Fit on ``labels (doc_id, toxic)``, at most ``sample`` of them, chosen by a hash of the id.
 
+    The model keeps the ``most_cues`` most telling words and word parts. This binds only where more of
+    them stand in three or more toxic documents and are three times as common there as elsewhere.
     Labels other than 0 and 1 are left out; of several labels for one document the highest counts.
     Without any toxic example nothing is a cue, and all documents score alike."""
     chosen = (
@@ -221,7 +243,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Model:
     total = counts.where(F.col("feature") == F.lit(b"")).first()
     totals = (total["toxic"], total["other"]) if total else (0, 0)
     telling = counts.where((F.col("feature") != F.lit(b"")) & (F.col("toxic") >= 3) & (F.col("toxic") * (totals[1] + 1) > 3 * F.col("other") * (totals[0] + 1)))
-    cues = telling.orderBy(F.desc(F.col("toxic") / (F.col("other") + 1)), "feature").limit(MAX_CUES).collect()
+    cues = telling.orderBy(F.desc(F.col("toxic") / (F.col("other") + 1)), "feature").limit(most_cues).collect()
     model = Model({bytes(r["feature"]): (r["toxic"], r["other"]) for r in cues}, totals)
     counts.unpersist()
 
@@ -239,9 +261,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Model:
     if totals[0]:
         found, truth = [(np.array(r["at"]), np.array(r["weight"]), r["n_words"]) for r in rows], np.array([r["toxic"] for r in rows])
         # Four parameters need fewer examples than the cues do.
-        model.chain = fit_chain(Chains.of(found[:sample // 5]), truth[:sample // 5])
-        parts = [Chains.of(found[at:at + 1000]) for at in range(0, len(found), 1000)]
-        model.curve = fit_curve(np.vstack([evidence(marginals(part, model.chain), part.n_words) for part in parts]), truth)
+        model.chain = fit_chain(found[:sample // 5], truth[:sample // 5])
+        model.curve = fit_curve(_tagged(found, model.chain)[0], truth)
     return model
 
 
@@ -266,12 +287,23 @@ def _spans(text: bytes, at: np.ndarray) -> list[dict]:
     return found
 
 
+def _tagged(found: list[tuple[np.ndarray, np.ndarray, int]], parameters: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The evidence for each document, and the positions of its words that are likelier toxic than not."""
+    rests, toxic = np.zeros((len(found), 3)), [np.empty(0, np.int64)] * len(found)
+    for own in alike(found):
+        chains = Chains.of([found[i] for i in own])
+        shares = marginals(chains, parameters)
+        rests[own] = evidence(shares, chains.n_words)
+        for i, share in zip(own, shares):
+            at = found[i][0]
+            toxic[i] = at[share[:len(at)] >= 0.5]
+    return rests, toxic
+
+
 def _scored(texts: list[bytes], known: _Weights) -> tuple[np.ndarray, list[list[dict]]]:
-    found = [_cues(text, known) for text in texts]
-    chains = Chains.of(found)
-    toxic = marginals(chains, known.model.chain)
-    scores = 1 / (1 + np.exp(-np.clip(evidence(toxic, chains.n_words) @ known.model.curve, -50, 50)))
-    return scores, [_spans(text, at[p[:len(at)] >= 0.5]) for text, (at, _, _), p in zip(texts, found, toxic)]
+    rests, toxic = _tagged([_cues(text, known) for text in texts], known.model.chain)
+    scores = 1 / (1 + np.exp(-np.clip(rests @ known.model.curve, -50, 50)))
+    return scores, [_spans(text, at) for text, at in zip(texts, toxic)]
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:

@@ -45,6 +45,19 @@ def test_held_out_toxic_documents_are_found(spark):
     assert {r.doc_id for r in toxic.keep_civil(docs, model).collect()} >= {i for i, bad in labels if not bad} | {900, 901}
 
 
+def test_a_text_full_of_cues_does_not_pad_the_others():
+    rng, parameters = np.random.default_rng(2), np.array([1.1, -4.0, -0.7, 0.3])
+    found = [(np.sort(rng.choice(9 * n + 1, n, replace=False)), 3 * rng.random(n), 9 * n + 1) for n in (3, 0, 100_000, 7, 3, *[5] * 995)]
+    groups = list(toxic.alike(found))
+    assert sorted(i for own in groups for i in own) == list(range(1000))
+    assert all(len(own) * max(len(found[i][0]) for i in own) <= 250_000 for own in groups)
+    rests, marked = toxic._tagged(found, parameters)
+    for i in (0, 1, 3, 4, 999):
+        chains = toxic.Chains.of([found[i]])
+        shares = toxic.marginals(chains, parameters)
+        assert np.allclose(rests[i], toxic.evidence(shares, chains.n_words)[0]) and marked[i].tolist() == found[i][0][shares[0] >= 0.5].tolist()
+
+
 def test_without_examples_nothing_is_toxic(documents, spark):
     docs = documents([(1, "a b"), (2, None)])
     model = toxic.fit(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
