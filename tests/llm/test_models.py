@@ -1,8 +1,10 @@
 import itertools
 import math
+import os
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from made_up import prose
 from kestrel.llm import recurrent_scores as lm
@@ -69,25 +71,54 @@ def test_gradient_of_the_network():
     vocabulary = lm.Vocabulary.of(np.arange(1, 1500), np.sort(rng.integers(1, 500, 1499))[::-1], 400_000, 3_000)
     flat = lm.Network.untrained(vocabulary).flat
     flat = flat + rng.normal(0, 0.1, len(flat)).astype(np.float32)
-    docs = [rng.integers(0, lm.OUTPUTS, n).astype(np.int32) for n in (5, 9, 3, 12)]
-    lanes, net, slope = lm.Lanes.of(docs, 7), lm.Network(flat), np.zeros_like(flat)
+    docs = [rng.integers(0, vocabulary.classes**2, n).astype(np.int32) for n in (5, 9, 3, 12)]
+    lanes, net, slope = lm.Lanes.of(docs, 7), lm.Network(flat, vocabulary.classes), np.zeros_like(flat)
     (own, filled, run), = lanes.windows(net)
     back = np.zeros(run["after"].shape, np.float32)
-    _, back[filled] = net.outputs(run["after"][filled], lanes.targets[own][filled], lm.Network(slope).weights)
-    net.backward(run, lanes.keep[own], lanes.inputs[own], back, lm.Network(slope).weights)
+    _, back[filled] = net.outputs(run["after"][filled], lanes.targets[own][filled], lm.Network(slope, vocabulary.classes).weights)
+    net.backward(run, lanes.keep[own], lanes.inputs[own], back, lm.Network(slope, vocabulary.classes).weights)
     at = 0
-    for shape in lm.Network.SHAPES.values():
+    for shape in lm.Network.shapes(vocabulary.classes).values():
         part = slice(at, at + int(np.prod(shape)))
         place = part.start + int(np.abs(slope[part]).argmax())
         losses = []
         for way in (0.02, -0.02):
             moved = flat.copy()
             moved[place] += way
-            losses.append(lm.score_lanes(lm.Network(moved), docs, 7).sum() / sum(map(len, docs)))
+            losses.append(lm.score_lanes(lm.Network(moved, vocabulary.classes), docs, 7).sum())
         assert np.isclose((losses[0] - losses[1]) / 0.04, slope[place], rtol=0.05)
         at = part.stop
 
 
+def test_lanes_score_like_one_document_at_a_time():
+    rng = np.random.default_rng(4)
+    vocabulary = lm.Vocabulary.of(np.arange(1, 200), np.arange(400, 201, -1), 60_000, 199)
+    net = lm.Network.untrained(vocabulary)
+    docs = [rng.integers(0, vocabulary.classes**2, n).astype(np.int32) for n in (1, 40, 3, 9_000, *[25] * 100)]
+    lanes = lm.Lanes.of(docs, 7)
+    assert len(lanes.targets) == sum(map(len, docs))  # a long document pads nothing
+    together = lm.score_lanes(net, docs, 7)
+    for i in (0, 1, 2, 3, 50):
+        state, before, total = np.zeros((1, lm.UNITS), np.float32), 7, 0.0
+        for word in docs[i]:
+            state = net.steps(np.array([[before]]), np.ones((1, 1), np.float32), state)["after"][-1]
+            total += net.outputs(state, np.array([word]))[0][0]
+            before = word
+        assert np.isclose(together[i], total, rtol=1e-4)
+
+
+def test_the_network_grows_with_the_vocabulary():
+    sizes = [lm.Vocabulary.of(np.arange(1, n + 1), np.full(n, lm.ENOUGH), n * lm.ENOUGH, n).classes for n in (10, 1_000, 30_000, 100_000)]
+    assert sizes == [8, 32, 174, lm.MOST_CLASSES]
+
+
+def test_context_tells_on_held_out_text(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(7)) == 2
+    tokens, base, score = lm.score_documents(docs.where(held_out), docs.where(~held_out)).agg(F.sum("n_tokens"), F.sum("base_score"), F.sum("score")).first()
+    assert (score - base) / tokens > 0.12
+
+
 def test_scores_are_exact_counts_and_learn_order(spark):
     # A fixed cycle of words: counts say little about the next word, order says all.
     cycle = [f"c{i}" for i in range(40)]
