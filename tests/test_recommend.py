@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kestrel.plans import recommend
@@ -45,6 +46,14 @@ def test_item_similarity_matches_brute_force_across_blocks(spark):
         assert got[k][0] == n and abs(got[k][1] - sim) < 1e-12
 
 
+def test_final_pairs_with_few_co_raters_stay_in_their_group():
+    # Two users: movies 1 and 5 share both of them, movies 2 and 5 one.
+    rows = {"ids_a": [[1, 2], [1]], "scores_a": [[4, 3], [2]], "ids_b": [[5], [5]], "scores_b": [[1], [5]]}
+    for parts, expected in ((1, [(1, 5, 2, 14, 20, 26)]), (2, [(1, 5, 2, 14, 20, 26), (2, 5, 1, 3, 9, 1)])):
+        sums = recommend.block_pair_sums(2)(pa.table({**rows, "parts": [parts] * 2}))
+        assert [tuple(r.values()) for r in sums.to_pylist()] == expected
+
+
 def test_prediction_beats_the_mean_by_a_tenth(spark, data_root, scratch):
     ratings = spark.read.parquet(os.path.join(data_root, "sf0.01", "ratings.parquet"))
     predictions = recommend.rating_prediction(ratings, os.path.join(scratch, "model")).cache()
