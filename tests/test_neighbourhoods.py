@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from kestrel.operators.graph import Links
 from kestrel.plans import heroes
 from test_graph_properties import links_df, python_bfs
 
@@ -65,3 +66,11 @@ def test_pairs_of_tiny_graphs(spark):
     assert [(r.pairs, r.share) for r in chain] == [(3, 0.25), (5, 5 / 12), (6, 0.5), (6, 0.5), (6, 0.5)]
     assert [(r.pairs, r.share) for r in heroes.separation_distribution(links_df(spark, [(1, [1])]), 2).collect()] == [(0, None)] * 2
     assert [r.pairs for r in heroes.separation_distribution(links_df(spark, []), 2).collect()] == [0, 0]
+
+
+def test_only_sketches_that_grew_travel(spark, monkeypatch):
+    sent, follow = [], Links.follow
+    monkeypatch.setattr(Links, "follow", lambda links, state: sent.append(state.count()) or follow(links, state))
+    chain = heroes.separation_distribution(links_df(spark, [(i, [i + 1]) for i in range(1, 6)])).collect()
+    assert [r.pairs for r in chain] == [5, 9, 12, 14, 15, 15, 15, 15, 15, 15]
+    assert sent == [6, 5, 4, 3, 2, 1]
