@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.graph import component_labels
+from kestrel.operators.graph import Links, component_labels
 from kestrel.operators.materialize import materialize
 
 
@@ -18,30 +18,35 @@ def _weights(links: DataFrame) -> DataFrame:
     return links.groupBy("src").agg(F.sum("w").alias("degree"))
 
 
-def _move(links: DataFrame, groups: DataFrame, total: float, turn: int) -> tuple[DataFrame, float]:
+def _move(links: Links, groups: DataFrame, total: float, turn: int) -> tuple[DataFrame, float]:
     """Let half of the nodes choose the neighbouring group that raises modularity most.
 
     ``groups`` is ``(node, degree, community)``. Returns it after the moves, with the modularity before them.
+    ``links`` stay where they are and hold the degree of the node they lead to; groups travel along them with
+    their size, so that links from a node to a group need nothing more once they are added up.
     Which half may move changes with the ``turn``: neighbours that all moved at once could swap groups forever."""
     sizes = groups.groupBy("community").agg(F.sum("degree").alias("size"))
-    reached = links.join(groups.select(F.col("node").alias("dst"), "community"), "dst")
+    state = groups.join(sizes, "community")
     loop = F.col("src") == F.col("dst")
-    reached = reached.select(F.col("src").alias("node"), "community", F.when(~loop, F.col("w")).otherwise(0.0).alias("shared"), F.when(loop, F.col("w")).otherwise(0.0).alias("loops"))
+    reached = links.follow(state.select("node", "community", "size")).select(
+        F.col("dst").alias("node"), "community", "size", "degree",
+        F.when(~loop, F.col("w")).otherwise(0.0).alias("shared"), F.when(loop, F.col("w")).otherwise(0.0).alias("loops"), F.lit(False).alias("home"),
+    )
     # A node may always stay, also when no neighbour is left in its group.
-    stay = groups.select("node", "community", F.lit(0.0).alias("shared"), F.lit(0.0).alias("loops"))
+    stay = state.select("node", "community", "size", "degree", F.lit(0.0).alias("shared"), F.lit(0.0).alias("loops"), F.lit(True).alias("home"))
     # Links from each node to each group, combined before any node's links meet.
-    toward = reached.unionByName(stay).groupBy("node", "community").agg(F.sum("shared").alias("shared"), F.sum("loops").alias("loops"))
-    options = toward.join(groups.select("node", "degree", F.col("community").alias("home")), "node").join(sizes, "community")
-    at_home = F.col("community") == F.col("home")
-    others = F.col("size") - F.when(at_home, F.col("degree")).otherwise(0.0)
+    options = reached.unionByName(stay).groupBy("node", "community").agg(
+        F.sum("shared").alias("shared"), F.sum("loops").alias("loops"), F.max("size").alias("size"), F.max("degree").alias("degree"), F.max("home").alias("home")
+    )
+    others = F.col("size") - F.when(F.col("home"), F.col("degree")).otherwise(0.0)
     gain = F.col("shared") - F.col("degree") * others / total
     best = options.groupBy("node").agg(
         F.max("degree").alias("degree"),
-        F.max("home").alias("home"),
+        F.max(F.when(F.col("home"), F.col("community"))).alias("home"),
         F.max(F.struct(gain.alias("gain"), (-F.col("community")).alias("name"))).alias("best"),
-        F.max(F.when(at_home, gain)).alias("now"),
+        F.max(F.when(F.col("home"), gain)).alias("now"),
         # This node's part of the modularity: its links inside its group, less those expected there.
-        F.sum(F.when(at_home, F.col("shared") + F.col("loops") - F.col("degree") * F.col("size") / total).otherwise(0.0)).alias("part"),
+        F.sum(F.when(F.col("home"), F.col("shared") + F.col("loops") - F.col("degree") * F.col("size") / total).otherwise(0.0)).alias("part"),
     )
     moves = (F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0) & (F.col("best.gain") > F.col("now") + 1e-9)
     moved = best.select("node", "degree", F.when(moves, -F.col("best.name")).otherwise(F.col("home")).alias("community"), "part")
@@ -67,16 +72,18 @@ def communities(pairs: DataFrame, least_gain: float = 5e-3) -> DataFrame:
     reached, turn = -1.0, 0
     while True:
         groups, _ = materialize(_weights(links).select(F.col("src").alias("node"), "degree", F.col("src").alias("community")), "community-nodes")
+        dealt = Links(links.join(groups.select(F.col("node").alias("dst"), "degree"), "dst"))
         best, quality = groups, [-2.0]
         while True:
             turn += 1
-            after, now = _move(links, groups, total, turn)
+            after, now = _move(dealt, groups, total, turn)
             if now > max(quality):
                 best = groups
             quality.append(now)
             if len(quality) > 3 and max(quality[-2:]) < max(quality[:-2]) + least_gain:
                 break
             groups = after
+        dealt.close()
         if max(quality) < reached + least_gain:
             break
         reached = max(quality)

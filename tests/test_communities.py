@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from kestrel.operators.graph import Links
 from kestrel.plans import heroes
 from test_graph_properties import links_df, union_find_components
 
@@ -60,3 +61,12 @@ def test_random_links_with_planted_groups(spark):
 def test_no_links_give_no_groups(spark):
     assert heroes.character_communities(links_df(spark, [])).count() == 0
     assert found(spark, [(1, []), (2, [2])]) == {1: 1, 2: 2}
+
+
+def test_groups_travel_and_links_stay(spark, monkeypatch):
+    sent, follow = [], Links.follow
+    monkeypatch.setattr(Links, "follow", lambda links, state: sent.append(state.count()) or follow(links, state))
+    got = found(spark, [(8 * c + i, [8 * c + j for j in range(8)]) for c in range(3) for i in range(8)])
+    assert len(set(got.values())) == 3
+    # 84 links, but only a row per node is sent along them.
+    assert sent and max(sent) == 24
