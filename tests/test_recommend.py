@@ -143,3 +143,14 @@ def test_model_reloads_from_a_uri_and_takes_oversized_unknown_ids(spark, scratch
     _, test = recommend.split_by_time(recommend.scored_ratings(ratings))
     again = recommend.RatingModel.load(spark, where).predict(test).collect()
     assert {(r.user_id, r.item_id): r.prediction for r in again} == first
+
+
+def test_ratings_meet_their_users_and_movies_once(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALS
+
+    plans, fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda als, rows: plans.append(rows._jdf.queryExecution().analyzed().toString()) or fit(als, rows))
+    train = spark.createDataFrame([(u, i, 1 + u * i % 5) for u in range(6) for i in range(8)], "user_id bigint, item_id bigint, rating int")
+    model = recommend.fit_rating_model(train)
+    assert plans[0].count("Join ") == 2
+    assert (model.user_bias.count(), model.item_index.count()) == (6, 8)
