@@ -156,6 +156,16 @@ def test_pagerank_matches_linear_solve(spark, threshold):
         assert abs(got[v] - exact[idx[v]]) / exact[idx[v]] < 1e-7
 
 
+def test_pagerank_of_a_slow_graph_needs_few_jobs(spark, monkeypatch):
+    # Ranks swing between the centre of a star and its tips, and lose only 15% of the swing in a step.
+    rows = [(0, list(range(1, 8)))] + [(i, [0]) for i in range(1, 8)] + [(8, [0, 9]), (9, [8])]
+    jobs, run = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df, label, *metrics: jobs.append(label) or run(df, label, *metrics))
+    ranks = {r.node: r.rank for r in graph.pagerank(links_df(spark, rows)).collect()}
+    assert abs(ranks[1] - (0.15 / 10 + 0.85 * ranks[0] / 7)) < 1e-10
+    assert jobs.count("pagerank") <= 5
+
+
 def test_links_stay_in_place_and_hubs_are_spread(spark):
     # One node holds nearly all links.
     edges = spark.range(0, 4000).select(F.when(F.col("id") < 3900, 1).otherwise(F.col("id")).alias("src"), F.col("id").alias("dst"))
