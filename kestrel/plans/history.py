@@ -8,6 +8,7 @@ A late row counts at the time it carries. Rows without a time are left out every
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from kestrel.sources.tables import read_table
 FORECAST_MONTH = dt.date(2026, 12, 1)
 # What a month weighs in a forecast, against the month after it.
 MONTHLY_DECAY = 0.9
+# Ratings that a task puts in order, about; more ratings make more tasks, not larger ones.
+RATINGS_PER_TASK = 500_000
 
 
 def _month_number(day: Column) -> Column:
@@ -69,20 +72,21 @@ def item_popularity_forecast(ratings: DataFrame, month: dt.date = FORECAST_MONTH
     return per_item.join(since, "first").select("item_id", (F.col("own") / F.col("all") * F.col("usual")).alias("forecast"), "actual")
 
 
-def _with_earlier(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """``rows`` with the number and mean of the scores that the same ``key`` had strictly before.
+def _with_earlier(rows: DataFrame, scores: DataFrame, key: str, name: str, tasks: int) -> DataFrame:
+    """``rows`` with the number and mean of the ``scores`` that the same ``key`` had strictly before. Both
+    hold the same ratings.
 
     Earlier days are summed up first and only the rows of one day are put in order together, so a
     movie with a third of all ratings is spread over as many groups as it has days.
     """
     by_day = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy(key, "day").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")).select(
+    days = scores.repartition(tasks, key, "day").groupBy(key, "day").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")).repartition(tasks, key).select(
         key, "day", F.sum("n").over(by_day).alias("_n"), F.sum("total").over(by_day).alias("_total")
     )
     same_day = Window.partitionBy(key, "day").orderBy("moment").rangeBetween(Window.unboundedPreceding, -1)
     n = F.coalesce("_n", F.lit(0)) + F.count("rating").over(same_day)
     total = F.coalesce("_total", F.lit(0)) + F.coalesce(F.sum("rating").over(same_day), F.lit(0))
-    counted = rows.join(days, [key, "day"]).withColumns({f"{name}_n": n, "_sum": total})
+    counted = rows.repartition(tasks, key, "day").join(days, [key, "day"]).withColumns({f"{name}_n": n, "_sum": total})
     mean = F.when(F.col(f"{name}_n") > 0, F.col("_sum") / F.col(f"{name}_n"))
     return counted.withColumn(f"{name}_mean", mean).drop("_n", "_total", "_sum")
 
@@ -93,8 +97,10 @@ def rating_history_features(ratings: DataFrame) -> DataFrame:
     rows = ratings.select(
         "user_id", "item_id", "rated_at", valid_score("rating").cast("int").alias("rating"),
         utc_day(F.col("rated_at")).alias("day"), F.unix_micros("rated_at").alias("moment"),
-    ).where("rating is not null and rated_at is not null")
-    return _with_earlier(_with_earlier(rows, "user_id", "user"), "item_id", "item").select(
+    ).where("rating is not null and rated_at is not null and user_id is not null")
+    tasks = max(int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(ratings.count() / RATINGS_PER_TASK))
+    of_users = _with_earlier(rows, rows, "user_id", "user", tasks)
+    return _with_earlier(of_users, rows, "item_id", "item", tasks).select(
         "user_id", "item_id", "rated_at", "rating", "user_n", "user_mean", "item_n", "item_mean"
     )
 

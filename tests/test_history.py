@@ -48,6 +48,13 @@ def test_features_know_only_what_came_strictly_before(spark):
     assert [tuple(r)[3:] for r in found] == [(4, 0, None, 0, None), (4, 0, None, 0, None), (1, 0, None, 2, 4.0), (2, 2, 4.0, 0, None)]
 
 
+def test_more_ratings_make_more_tasks_for_features(spark, monkeypatch):
+    monkeypatch.setattr(history, "RATINGS_PER_TASK", 20, raising=False)
+    rows = [(i % 7, i % 5, "3", at(2026, 1, 1 + i % 28, i % 24)) for i in range(400)]
+    found = history.rating_history_features(spark.createDataFrame(rows, RATINGS))
+    assert found.count() == 400 and found.rdd.getNumPartitions() == 20
+
+
 def test_anomalies_stand_out_from_the_yearly_wave(spark):
     start = dt.date(1800, 1, 1)
     days = [start + dt.timedelta(i) for i in range(300)]
