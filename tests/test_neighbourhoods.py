@@ -5,7 +5,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from kestrel.operators.graph import Links
+from kestrel.operators.graph import Links, undirected_edges
+from kestrel.operators.neighbourhoods import common_neighbours
 from kestrel.plans import heroes
 from test_graph_properties import links_df, python_bfs
 
@@ -43,6 +44,15 @@ def test_suggestions_equal_brute_force(spark, n, links, hubs):
         assert len(got) == len(set(got)) and set(got) == brute_force_suggestions(rows, k)
 
 
+def test_nodes_with_many_paths_are_counted_in_parts(spark):
+    """More hubs than masks: their paths are counted block by block, and those of one node in parts."""
+    rows = made_up_links(5, 90, 3, list(range(6)))
+    pairs = undirected_edges(links_df(spark, rows))
+    for at_once in (10_000, 300):
+        got = {tuple(r) for r in common_neighbours(pairs, 4, masked=2, at_once=at_once).collect()}
+        assert got == brute_force_suggestions(rows, 4)
+
+
 def test_no_links_give_no_suggestions(spark):
     assert heroes.link_suggestions(links_df(spark, [(1, []), (2, [2])])).count() == 0
 
