@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -154,3 +155,24 @@ def test_ratings_meet_their_users_and_movies_once(spark, monkeypatch):
     model = recommend.fit_rating_model(train)
     assert plans[0].count("Join ") == 2
     assert (model.user_bias.count(), model.item_index.count()) == (6, 8)
+
+
+def test_comparing_users_takes_little_more_memory_than_their_scores():
+    rng = np.random.default_rng(3)
+    movies, users = rng.normal(size=(20_000, 10)), rng.normal(size=(100, 10))
+    index, rated = recommend.FactorIndex(np.arange(20_000), movies, share=1), [[7, 11]] * 100
+    tracemalloc.start()
+    ids, scores, _ = index.best(users, rated, 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * 20_000 * 100
+    exact = users @ movies.T
+    exact[:, [7, 11]] = -np.inf
+    assert (ids == np.argsort(-exact, axis=1)[:, :10]).all()
+    assert np.allclose(scores, -np.sort(-exact, axis=1)[:, :10], atol=1e-4)
+
+
+def test_few_movies_are_recommended_once():
+    index = recommend.FactorIndex([4, 5, 6], np.eye(3), share=1)
+    ids, scores, _ = index.best(np.ones((1, 3)), [[5]], 10)
+    assert sorted(ids[np.isfinite(scores)]) == [4, 6]
